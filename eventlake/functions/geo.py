@@ -15,4 +15,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    root = F.sqrt(a)
+    # Clamp rounding overshoot only: NULL stays NULL (least() would skip it) and NaN stays NaN
+    # (NaN compares greater than every number in Spark SQL).
+    clamped = F.when(F.isnan(root), root).when(root > 1.0, F.lit(1.0)).otherwise(root)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(clamped)

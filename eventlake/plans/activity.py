@@ -150,7 +150,8 @@ def event_dedup(events: DataFrame) -> DataFrame:
         F.col("event.tags").alias("tags"),
         F.col("event.datetime").alias("datetime"))
     values = ["date", "event_type", "message_from", "message_channel_to", "tags", "datetime"]
-    return first_by_order(flat, ["event_id"], ["date"], values).select("event_id", *values)
+    # Ordering by every column makes the pick deterministic even if copies ever differ.
+    return first_by_order(flat, ["event_id"], values, values).select("event_id", *values)
 
 
 def event_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,3 +179,87 @@ def preview(events: DataFrame, n: int = 10) -> DataFrame:
 
 def preview_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(_events(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, over the tables registered as views under their names).
+
+AUTHOR_DAILY_ACTIVITY_SQL = """
+WITH acts AS (
+  SELECT CASE event_type WHEN 'message' THEN event.message_from
+                         WHEN 'reaction' THEN event.reaction_from
+                         WHEN 'subscription' THEN event.subscription_user END AS user_id,
+         date, event_type, event_id
+  FROM social_events)
+SELECT user_id, date,
+       count(DISTINCT event_id) FILTER (WHERE event_type = 'message') AS messages,
+       count(DISTINCT event_id) FILTER (WHERE event_type = 'reaction') AS reactions,
+       count(DISTINCT event_id) FILTER (WHERE event_type = 'subscription') AS subscriptions
+FROM acts WHERE user_id IS NOT NULL
+GROUP BY user_id, date
+"""
+
+CHANNEL_DAILY_ACTIVITY_SQL = """
+WITH rows AS (
+  SELECT CASE event_type WHEN 'message' THEN event.message_channel_to
+                         WHEN 'subscription' THEN event.subscription_channel END AS channel_id,
+         date, event_type, event_id, event.message_from AS author
+  FROM social_events)
+SELECT channel_id, date,
+       count(DISTINCT event_id) FILTER (WHERE event_type = 'message') AS messages,
+       count(DISTINCT author) FILTER (WHERE event_type = 'message') AS authors,
+       count(DISTINCT event_id) FILTER (WHERE event_type = 'subscription') AS subscriptions
+FROM rows WHERE channel_id IS NOT NULL
+GROUP BY channel_id, date
+"""
+
+TOP_AUTHORS_DAILY_SQL = """
+WITH m AS (
+  SELECT date, event.message_from AS message_from, event_id FROM social_events
+  WHERE event_type = 'message' AND event.message_from IS NOT NULL),
+per_author AS (SELECT date, message_from, count(DISTINCT event_id) AS messages FROM m GROUP BY date, message_from),
+per_day AS (SELECT date, count(DISTINCT event_id) AS day_messages FROM m GROUP BY date),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY messages DESC, message_from ASC) AS rank FROM per_author)
+SELECT r.date, CAST(r.rank AS INTEGER) AS rank, r.message_from, r.messages,
+       CAST(r.messages AS DOUBLE) / d.day_messages AS share
+FROM ranked r JOIN per_day d USING (date) WHERE r.rank <= 10
+"""
+
+REACTION_COUNTS_SQL = """
+SELECT event.message_reacted AS message_reacted, event.reaction_type AS reaction_type,
+       count(DISTINCT event_id) AS reactions, count(DISTINCT event.reaction_from) AS distinct_users
+FROM social_events
+WHERE event_type = 'reaction' AND event.message_reacted IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CHANNEL_SUBSCRIBERS_SQL = """
+SELECT event.subscription_channel AS subscription_channel,
+       count(DISTINCT event.subscription_user) AS subscribers,
+       min(event.datetime) AS first_at, max(event.datetime) AS last_at
+FROM social_events
+WHERE event_type = 'subscription' AND event.subscription_channel IS NOT NULL
+GROUP BY 1
+"""
+
+EVENT_DEDUP_SQL = """
+SELECT event_id, min(date) AS date,
+       arg_min(event_type, date) AS event_type,
+       arg_min(event.message_from, date) AS message_from,
+       arg_min(event.message_channel_to, date) AS message_channel_to,
+       arg_min(event.tags, date) AS tags,
+       arg_min(event.datetime, date) AS datetime
+FROM social_events GROUP BY event_id
+"""
+
+LATE_EVENT_REPORT_SQL = """
+WITH l AS (
+  SELECT date, CAST(date - CAST(make_timestamp(epoch_us(event.datetime)) AS DATE) AS INTEGER) AS lag_days
+  FROM social_events WHERE event.datetime IS NOT NULL)
+SELECT date, lag_days, count(*) AS events FROM l WHERE lag_days >= 1 GROUP BY date, lag_days
+"""
+
+PREVIEW_SQL = """
+SELECT event_id, date, event_type, event.message_from AS message_from
+FROM social_events ORDER BY event_id, date LIMIT 10
+"""

@@ -55,3 +55,9 @@ def kv_dimension_put(spark: SparkSession, store_root: str, documents: DataFrame)
 def kv_dimension_put_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventlake.session import new_work_dir, read_table
     return kv_dimension_put(spark, new_work_dir(spark, "kv-store"), read_table(spark, tables_dir, "kv_documents"))
+
+
+# Reference SQL (DuckDB): parsed values keep their content, unparsable values stay as they are.
+KV_DIMENSION_PUT_SQL = """
+SELECT key, value FROM kv_documents
+"""

@@ -365,3 +365,176 @@ def order_rejects_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def order_outcomes_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_outcomes_batch(_records(spark, tables_dir), _documents(spark, tables_dir))
+
+
+# Reference SQL (DuckDB). JSON values are compared by parsed value, not as text.
+
+_ORDER_RECORDS_CTE = """
+rec AS (
+  SELECT "partition", "offset", "timestamp" AS broker_time, value, try_cast(decode(value) AS JSON) AS j
+  FROM order_messages),
+cls AS (
+  SELECT *,
+         coalesce(json_type(j) = 'NULL'
+                  OR (json_type(j) = 'OBJECT' AND len(json_keys(j)) = 0)
+                  OR (json_type(j) = 'ARRAY' AND json_array_length(j) = 0), false) AS skipped,
+         coalesce(json_type(j) = 'OBJECT', false) AS is_object,
+         coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.object_id') IN ('BIGINT', 'UBIGINT')
+                  AND json_exists(j, '$.object_type') AND json_exists(j, '$.sent_dttm')
+                  AND json_exists(j, '$.payload'), false) AS staged,
+         coalesce(json_exists(j, '$.payload.date') AND json_exists(j, '$.payload.cost')
+                  AND json_exists(j, '$.payload.payment') AND json_exists(j, '$.payload.final_status')
+                  AND json_exists(j, '$.payload.order_items') AND json_exists(j, '$.payload.user.id')
+                  AND json_exists(j, '$.payload.restaurant.id'), false) AS payload_ok
+  FROM rec),
+staged_rec AS (
+  SELECT "partition", "offset", CAST(json_extract(j, '$.object_id') AS BIGINT) AS object_id,
+         json_extract_string(j, '$.object_type') AS object_type,
+         try_cast(json_extract_string(j, '$.sent_dttm') AS TIMESTAMP) AS sent_dttm,
+         CAST(json_extract(j, '$.payload') AS VARCHAR) AS payload, j
+  FROM cls WHERE staged),
+latest AS (
+  SELECT object_id, arg_max(object_type, ("offset", "partition")) AS object_type,
+         arg_max(sent_dttm, ("offset", "partition")) AS sent_dttm, arg_max(payload, ("offset", "partition")) AS payload
+  FROM staged_rec GROUP BY object_id),
+staging AS (
+  SELECT object_id, object_type, sent_dttm, payload FROM staged_orders
+  WHERE object_id NOT IN (SELECT object_id FROM latest)
+  UNION ALL SELECT object_id, object_type, sent_dttm, payload FROM latest)
+"""
+
+_ORDER_DOCS_CTE = """
+, docs AS (SELECT key, try_cast(value AS JSON) AS d FROM kv_documents),
+users AS (SELECT key, json_extract_string(d, '$.name') AS user_name, json_extract_string(d, '$.login') AS user_login
+          FROM docs WHERE json_type(d) = 'OBJECT' AND json_exists(d, '$.name') AND json_exists(d, '$.login')),
+rests AS (SELECT key, json_extract_string(d, '$.name') AS restaurant_name
+          FROM docs WHERE json_type(d) = 'OBJECT' AND json_exists(d, '$.name')),
+judged AS (
+  SELECT c.*, json_extract_string(j, '$.payload.user.id') AS user_id,
+         json_extract_string(j, '$.payload.restaurant.id') AS restaurant_id,
+         u.user_name, u.user_login, r.restaurant_name,
+         CASE WHEN c.skipped THEN NULL
+              WHEN NOT c.is_object THEN 'not_json'
+              WHEN NOT c.staged OR NOT c.payload_ok THEN 'missing_field'
+              WHEN u.key IS NULL THEN 'unknown_user'
+              WHEN r.key IS NULL THEN 'unknown_restaurant' END AS reason
+  FROM cls c
+  LEFT JOIN users u ON u.key = json_extract_string(c.j, '$.payload.user.id')
+  LEFT JOIN rests r ON r.key = json_extract_string(c.j, '$.payload.restaurant.id'))
+"""
+
+ORDER_STAGING_SQL = "WITH " + _ORDER_RECORDS_CTE + "SELECT * FROM staging"
+
+TOPIC_BATCH_SCAN_SQL = """
+SELECT "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp" FROM order_messages
+"""
+
+ORDER_ENRICHMENT_SQL = "WITH " + _ORDER_RECORDS_CTE + _ORDER_DOCS_CTE + """
+SELECT "partition", "offset", CAST(json_extract(j, '$.object_id') AS BIGINT) AS object_id, 'order' AS object_type,
+       json_extract_string(j, '$.payload.date') AS order_date,
+       CAST(json_extract(j, '$.payload.cost') AS DOUBLE) AS cost,
+       CAST(json_extract(j, '$.payload.payment') AS DOUBLE) AS payment,
+       json_extract_string(j, '$.payload.final_status') AS status,
+       restaurant_id, restaurant_name, user_id, user_name, user_login,
+       CAST(json_extract(j, '$.payload.order_items') AS VARCHAR) AS products
+FROM judged WHERE NOT skipped AND reason IS NULL
+"""
+
+ORDER_REJECTS_SQL = "WITH " + _ORDER_RECORDS_CTE + _ORDER_DOCS_CTE + """
+SELECT "partition", "offset", decode(value) AS value, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+ORDER_MESSAGE_OUTCOMES_SQL = "WITH " + _ORDER_RECORDS_CTE + _ORDER_DOCS_CTE + """
+SELECT "partition", "offset",
+       CASE WHEN json_type(j, '$.object_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.object_id') AS BIGINT) END
+         AS object_id,
+       CASE WHEN skipped THEN 'skipped' WHEN reason IS NULL THEN 'published' ELSE 'rejected' END AS outcome,
+       staged, reason
+FROM judged
+"""
+
+REJECT_REASON_DAILY_SQL = "WITH " + _ORDER_RECORDS_CTE + _ORDER_DOCS_CTE + """
+SELECT CAST(make_timestamp(epoch_us(broker_time)) AS DATE) AS day, reason, count(*) AS rejects
+FROM judged WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_STATUS_CHANGES_SQL = "WITH " + _ORDER_RECORDS_CTE + """
+, s AS (SELECT object_id, "offset", "partition", json_extract_string(j, '$.payload.final_status') AS status
+        FROM staged_rec),
+a AS (SELECT object_id, count(*) AS versions,
+             arg_min(status, ("offset", "partition")) AS first_status,
+             arg_max(status, ("offset", "partition")) AS last_status
+      FROM s GROUP BY object_id HAVING count(*) >= 2)
+SELECT object_id, versions, first_status, last_status, first_status IS DISTINCT FROM last_status AS changed FROM a
+"""
+
+STAGING_HISTORY_SQL = "WITH " + _ORDER_RECORDS_CTE + """
+, v AS (
+  SELECT object_id, object_type, sent_dttm, payload, -1 AS "offset", -1 AS "partition", 0 AS base FROM staged_orders
+  UNION ALL
+  SELECT object_id, object_type, sent_dttm, payload, "offset", "partition", 1 FROM staged_rec),
+n AS (SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY "offset", "partition") AS rn,
+             count(*) OVER (PARTITION BY object_id) AS cnt,
+             max(CASE WHEN base = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY object_id) AS has_base
+      FROM v)
+SELECT object_id, CAST(rn - has_base AS INTEGER) AS version, object_type, sent_dttm, payload, rn = cnt AS is_current
+FROM n
+"""
+
+_TYPED_CTE = """
+, typed AS (
+  SELECT object_id, object_type, sent_dttm,
+         CASE WHEN regexp_full_match(json_extract_string(p, '$.date'), '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+              THEN try_cast(json_extract_string(p, '$.date') AS TIMESTAMP) END AS order_date,
+         try_cast(json_extract(p, '$.cost') AS DOUBLE) AS cost,
+         try_cast(json_extract(p, '$.payment') AS DOUBLE) AS payment,
+         json_extract_string(p, '$.final_status') AS final_status,
+         json_extract_string(p, '$.user.id') AS user_id,
+         json_extract_string(p, '$.restaurant.id') AS restaurant_id,
+         CASE WHEN json_type(p, '$.order_items') = 'ARRAY' THEN CAST(json_array_length(p, '$.order_items') AS INTEGER) END
+           AS items
+  FROM (SELECT *, try_cast(payload AS JSON) AS p FROM staging))
+"""
+
+ORDER_TYPED_VIEW_SQL = "WITH " + _ORDER_RECORDS_CTE + _TYPED_CTE + "SELECT * FROM typed"
+
+ORDER_ITEMS_FLAT_SQL = "WITH " + _ORDER_RECORDS_CTE + """
+, arr AS (SELECT object_id, try_cast(payload AS JSON) -> '$.order_items' AS items FROM staging),
+el AS (SELECT object_id, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS i, items
+       FROM arr WHERE json_type(items) = 'ARRAY')
+SELECT object_id, CAST(i AS INTEGER) AS item_index,
+       json_extract_string(items, '$[' || i || '].id') AS item_id,
+       json_extract_string(items, '$[' || i || '].name') AS name,
+       try_cast(json_extract(items, '$[' || i || '].price') AS DOUBLE) AS price,
+       try_cast(json_extract(items, '$[' || i || '].quantity') AS BIGINT) AS quantity
+FROM el
+"""
+
+RESTAURANT_DAILY_REVENUE_SQL = "WITH " + _ORDER_RECORDS_CTE + _TYPED_CTE + """
+SELECT restaurant_id, CAST(order_date AS DATE) AS day, count(*) AS orders,
+       count(*) FILTER (WHERE final_status = 'CLOSED') AS closed_orders,
+       coalesce(sum(payment) FILTER (WHERE final_status = 'CLOSED'), 0.0) AS revenue
+FROM typed WHERE restaurant_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+USER_ORDER_STATS_SQL = "WITH " + _ORDER_RECORDS_CTE + _TYPED_CTE + """
+SELECT user_id, count(*) AS orders, count(*) FILTER (WHERE final_status = 'CLOSED') AS closed_orders,
+       coalesce(sum(payment) FILTER (WHERE final_status = 'CLOSED'), 0.0) AS paid,
+       min(order_date) AS first_order, max(order_date) AS last_order
+FROM typed WHERE user_id IS NOT NULL GROUP BY 1
+"""
+
+PRODUCT_POPULARITY_SQL = "WITH " + _ORDER_RECORDS_CTE + _TYPED_CTE + """
+, arr AS (SELECT object_id, try_cast(payload AS JSON) -> '$.order_items' AS items FROM staging),
+el AS (SELECT object_id, unnest(range(CAST(json_array_length(items) AS BIGINT))) AS i, items
+       FROM arr WHERE json_type(items) = 'ARRAY'),
+flat AS (SELECT object_id, json_extract_string(items, '$[' || i || '].id') AS item_id,
+                try_cast(json_extract(items, '$[' || i || '].quantity') AS BIGINT) AS quantity FROM el),
+sold AS (SELECT t.restaurant_id, f.item_id, sum(f.quantity) AS quantity
+         FROM flat f JOIN typed t USING (object_id)
+         WHERE t.final_status = 'CLOSED' AND t.restaurant_id IS NOT NULL AND f.item_id IS NOT NULL
+         GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY restaurant_id ORDER BY quantity DESC NULLS LAST, item_id) AS rank
+      FROM sold)
+SELECT restaurant_id, CAST(rank AS INTEGER) AS rank, item_id, quantity FROM r WHERE rank <= 10
+"""

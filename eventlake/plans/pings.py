@@ -129,10 +129,13 @@ def ping_grid_density(records: DataFrame, cell_degrees: float = 0.1) -> DataFram
     """De-duplicated pings and distinct clients per (UTC day, lat/lon grid cell)."""
     kept = first_seen_pings(decode_pings(records))
     scale = round(1 / cell_degrees)
-    cells = kept.select(
-        "client_id", utc_date("timestamp").alias("day"),
-        (F.floor(F.col("lat") * F.lit(scale)) / F.lit(scale)).alias("cell_lat"),
-        (F.floor(F.col("lon") * F.lit(scale)) / F.lit(scale)).alias("cell_lon"))
+
+    def cell(c: str):
+        # floor() returns BIGINT, which would turn NaN into 0; keep a NaN coordinate NaN.
+        return F.when(F.isnan(c), F.col(c)).otherwise(F.floor(F.col(c) * F.lit(scale)) / F.lit(scale))
+
+    cells = kept.select("client_id", utc_date("timestamp").alias("day"),
+                        cell("lat").alias("cell_lat"), cell("lon").alias("cell_lon"))
     return cells.groupBy("day", "cell_lat", "cell_lon").agg(
         F.count(F.lit(1)).alias("pings"), F.count_distinct("client_id").alias("clients"))
 
@@ -170,3 +173,93 @@ def approx_active_clients_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 def distinct_pings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_pings(decode_pings(_records(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB). Values are decoded like Spark's JSON reader: bare NaN is a
+# number, a field of the wrong JSON type is NULL alone, anything else unparsable gives
+# all-NULL fields; the epoch is truncated toward zero and kept only inside years 1-9999.
+
+_DECODED_CTE = r"""
+raw AS (
+  SELECT "partition", "offset", "timestamp" AS broker_time,
+         try_cast(regexp_replace(decode(value), '(:\s*)NaN\b', '\1"NaN"', 'g') AS JSON) AS j
+  FROM location_pings),
+typed AS (
+  SELECT "partition", "offset", broker_time,
+         CASE WHEN json_type(j, '$.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.lat') AS DOUBLE)
+              WHEN json_extract_string(j, '$.lat') = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS lat,
+         CASE WHEN json_type(j, '$.lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(j, '$.lon') AS DOUBLE)
+              WHEN json_extract_string(j, '$.lon') = 'NaN' THEN CAST('NaN' AS DOUBLE) END AS lon,
+         CASE WHEN json_type(j, '$.timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(j, '$.timestamp') AS DOUBLE) END AS epoch,
+         CASE WHEN json_type(j, '$.client_id') = 'VARCHAR' THEN json_extract_string(j, '$.client_id') END AS client_id
+  FROM raw),
+decoded AS (
+  SELECT "partition", "offset", broker_time, lat, lon, client_id,
+         CASE WHEN epoch > -62135596801 AND epoch < 253402300800
+              THEN make_timestamp(CAST(trunc(epoch) AS BIGINT) * 1000000) END AS ts
+  FROM typed)
+"""
+
+_FIRST_SEEN_CTE = """
+, kept AS (
+  SELECT client_id, ts, arg_min(lat, (broker_time, "partition", "offset")) AS lat,
+         arg_min(lon, (broker_time, "partition", "offset")) AS lon
+  FROM decoded WHERE client_id IS NOT NULL AND ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+  GROUP BY client_id, ts)
+"""
+
+LATEST_CLIENT_LOCATION_SQL = "WITH " + _DECODED_CTE + """
+SELECT client_id, arg_max(ts, (ts, broker_time, "partition", "offset")) AS "timestamp",
+       arg_max(lat, (ts, broker_time, "partition", "offset")) AS lat,
+       arg_max(lon, (ts, broker_time, "partition", "offset")) AS lon
+FROM decoded WHERE client_id IS NOT NULL AND ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY client_id
+"""
+
+CLIENT_DAILY_PINGS_SQL = "WITH " + _DECODED_CTE + """
+SELECT client_id, CAST(ts AS DATE) AS day, count(DISTINCT ts) AS pings
+FROM decoded WHERE client_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+"""
+
+PING_QUALITY_REPORT_SQL = "WITH " + _DECODED_CTE + """
+SELECT CAST(make_timestamp(epoch_us(broker_time)) AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE client_id IS NULL) AS no_client,
+       count(*) FILTER (WHERE ts IS NULL) AS no_time,
+       count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS no_position,
+       count(*) FILTER (WHERE ts IS NOT NULL AND epoch_us(broker_time) - epoch_us(ts) > 3600000000) AS late
+FROM decoded GROUP BY 1
+"""
+
+PING_LATE_ARRIVALS_SQL = "WITH " + _DECODED_CTE + """
+SELECT "partition", "offset", client_id, ts AS "timestamp", broker_time,
+       (epoch_us(broker_time) - epoch_us(ts)) // 1000000 AS lag_seconds
+FROM decoded WHERE ts IS NOT NULL AND epoch_us(broker_time) - epoch_us(ts) > 3600000000
+"""
+
+CLIENT_SESSIONS_SQL = "WITH " + _DECODED_CTE + """
+, p AS (SELECT DISTINCT client_id, ts FROM decoded WHERE client_id IS NOT NULL AND ts IS NOT NULL),
+g AS (SELECT client_id, ts, CASE WHEN lag(ts) OVER w IS NULL
+                                   OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS new_session
+      FROM p WINDOW w AS (PARTITION BY client_id ORDER BY ts)),
+s AS (SELECT client_id, ts, sum(new_session) OVER (PARTITION BY client_id ORDER BY ts) AS sid FROM g)
+SELECT client_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS pings FROM s GROUP BY client_id, sid
+"""
+
+PING_GRID_DENSITY_SQL = "WITH " + _DECODED_CTE + _FIRST_SEEN_CTE + """
+SELECT CAST(ts AS DATE) AS day, CAST(floor(lat * 10) AS DOUBLE) / 10 AS cell_lat,
+       CAST(floor(lon * 10) AS DOUBLE) / 10 AS cell_lon,
+       count(*) AS pings, count(DISTINCT client_id) AS clients
+FROM kept GROUP BY 1, 2, 3
+"""
+
+CLIENT_DAILY_DISTANCE_SQL = "WITH " + _DECODED_CTE + _FIRST_SEEN_CTE + """
+, k AS (SELECT client_id, CAST(ts AS DATE) AS day, ts, lat, lon,
+               lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
+        FROM kept WINDOW w AS (PARTITION BY client_id, CAST(ts AS DATE) ORDER BY ts)),
+h AS (SELECT *, sqrt(pow(sin(radians(lat - plat) / 2), 2)
+                     + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)) AS h FROM k)
+SELECT client_id, day, count(*) AS pings,
+       coalesce(sum(2 * 6371.0088 * asin(CASE WHEN isnan(h) THEN h WHEN h > 1 THEN 1.0 ELSE h END)), 0.0) AS km
+FROM h GROUP BY client_id, day
+"""

@@ -274,3 +274,107 @@ def tag_clusters(events: DataFrame, min_messages: int = 20) -> DataFrame:
 
 def tag_clusters_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_clusters(_events(spark, tables_dir))
+
+
+# Reference SQL (DuckDB). Candidate windows end on the greatest date; thresholds and
+# depths are the defaults above.
+
+_TAG_ROWS_CTE = """
+tag_rows AS (
+  SELECT date, event_id, message_from, unnest(tags) AS tag FROM (
+    SELECT date, event_id, event.message_from AS message_from, event.tags AS tags
+    FROM social_events WHERE event_type = 'message' AND event.message_channel_to IS NOT NULL))
+"""
+
+_WINDOW_CANDIDATES_CTE = """
+days AS (SELECT DISTINCT date FROM social_events),
+ends AS (SELECT d.date AS end_date FROM days d
+         WHERE (SELECT count(*) FROM days x WHERE x.date BETWEEN d.date - 6 AND d.date) = 7),
+windowed AS (
+  SELECT e.end_date AS date, t.tag, count(DISTINCT t.message_from) AS suggested_count
+  FROM ends e JOIN tag_rows t ON t.date BETWEEN e.end_date - 6 AND e.end_date
+  GROUP BY e.end_date, t.tag),
+candidates AS (
+  SELECT date, tag, suggested_count FROM windowed c
+  WHERE suggested_count >= 100 AND NOT EXISTS (SELECT 1 FROM verified_tags v WHERE v.tag = c.tag))
+"""
+
+ROLLING_TAG_CANDIDATES_SQL = ("WITH " + _TAG_ROWS_CTE + "," + _WINDOW_CANDIDATES_CTE
+                              + "SELECT date, tag, suggested_count FROM candidates")
+
+NEW_TAG_CANDIDATES_SQL = ("WITH " + _TAG_ROWS_CTE + "," + _WINDOW_CANDIDATES_CTE + """
+, today AS (SELECT * FROM candidates WHERE date = (SELECT max(date) FROM social_events)),
+before AS (SELECT * FROM candidates WHERE date = (SELECT max(date) FROM social_events) - 1)
+SELECT tag, suggested_count FROM today t
+WHERE NOT EXISTS (SELECT 1 FROM before b WHERE b.tag IS NOT DISTINCT FROM t.tag)
+""")
+
+TAG_AUTHOR_COUNTS_SQL = ("WITH " + _TAG_ROWS_CTE + """
+SELECT tag, count(DISTINCT message_from) AS authors, count(DISTINCT event_id) AS messages
+FROM tag_rows GROUP BY tag
+""")
+
+DAILY_TAG_AUTHORS_SQL = ("WITH " + _TAG_ROWS_CTE + """
+SELECT date, tag, count(DISTINCT message_from) AS authors FROM tag_rows GROUP BY date, tag
+""")
+
+VERIFIED_TAG_USAGE_SQL = ("WITH " + _TAG_ROWS_CTE + """
+, v AS (SELECT DISTINCT tag FROM verified_tags WHERE tag IS NOT NULL),
+d AS (SELECT max(date) AS d FROM social_events)
+SELECT v.tag,
+       (SELECT count(DISTINCT t.message_from) FROM tag_rows t, d
+         WHERE t.tag = v.tag AND t.date BETWEEN d.d - 6 AND d.d) AS authors_7d,
+       (SELECT count(DISTINCT t.message_from) FROM tag_rows t WHERE t.tag = v.tag) AS authors_all
+FROM v
+""")
+
+CHANNEL_TOP_TAGS_SQL = """
+WITH t AS (
+  SELECT message_channel_to, message_from, unnest(tags) AS tag FROM (
+    SELECT event.message_channel_to AS message_channel_to, event.message_from AS message_from, event.tags AS tags
+    FROM social_events WHERE event_type = 'message' AND event.message_channel_to IS NOT NULL)),
+c AS (SELECT message_channel_to, tag, count(DISTINCT message_from) AS authors
+      FROM t WHERE tag IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY message_channel_to ORDER BY authors DESC, tag ASC) AS rank FROM c)
+SELECT message_channel_to, CAST(rank AS INTEGER) AS rank, tag, authors FROM r WHERE rank <= 5
+"""
+
+TAG_VARIANT_GROUPS_SQL = """
+WITH t AS (
+  SELECT message_from, unnest(tags) AS tag FROM (
+    SELECT event.message_from AS message_from, event.tags AS tags FROM social_events WHERE event_type = 'message')),
+per_tag AS (
+  SELECT tag, lower(regexp_replace(tag, '^\\s+|\\s+$', '', 'g')) AS normal, count(DISTINCT message_from) AS authors
+  FROM t WHERE tag IS NOT NULL GROUP BY tag),
+shared AS (SELECT normal FROM per_tag WHERE normal <> '' GROUP BY normal HAVING count(*) >= 2)
+SELECT normal, tag, authors FROM per_tag WHERE normal IN (SELECT normal FROM shared)
+"""
+
+TAG_COOCCURRENCE_SQL = """
+WITH s AS (
+  SELECT DISTINCT event_id, tag FROM (
+    SELECT event_id, unnest(event.tags) AS tag FROM social_events
+    WHERE event_type = 'message' AND event.message_channel_to IS NOT NULL)
+  WHERE tag IS NOT NULL)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS messages
+FROM s a JOIN s b ON a.event_id = b.event_id AND a.tag < b.tag
+GROUP BY 1, 2 HAVING count(*) >= 20
+"""
+
+TAG_CLUSTERS_SQL = """
+WITH RECURSIVE s AS (
+  SELECT DISTINCT event_id, tag FROM (
+    SELECT event_id, unnest(event.tags) AS tag FROM social_events
+    WHERE event_type = 'message' AND event.message_channel_to IS NOT NULL)
+  WHERE tag IS NOT NULL),
+pairs AS (
+  SELECT a.tag AS tag_a, b.tag AS tag_b FROM s a JOIN s b ON a.event_id = b.event_id AND a.tag < b.tag
+  GROUP BY 1, 2 HAVING count(*) >= 20),
+edges AS (SELECT tag_a AS x, tag_b AS y FROM pairs UNION SELECT tag_b, tag_a FROM pairs),
+reach(start, node) AS (
+  SELECT DISTINCT x, x FROM edges
+  UNION
+  SELECT r.start, e.y FROM reach r JOIN edges e ON e.x = r.node),
+comp AS (SELECT start AS tag, min(node) AS cluster FROM reach GROUP BY start)
+SELECT tag, cluster, count(*) OVER (PARTITION BY cluster) AS size FROM comp
+"""

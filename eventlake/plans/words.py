@@ -203,3 +203,76 @@ def text_file_dedup(lines: DataFrame) -> DataFrame:
 
 def text_file_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_file_dedup(_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB). DuckDB's string_split keeps empty pieces, like split_tokens.
+
+_TOKENS_CTE = """
+tokens AS (SELECT file_name, line_no, arrived_at, unnest(string_split(text, ',')) AS words FROM text_lines),
+known AS (SELECT DISTINCT words FROM dictionary_words WHERE id IS NOT NULL AND words IS NOT NULL)
+"""
+
+STREAM_WORD_COUNT_SQL = "WITH " + _TOKENS_CTE + "SELECT words, count(*) AS count FROM tokens GROUP BY words"
+
+STREAM_UNKNOWN_WORDS_SQL = "WITH " + _TOKENS_CTE + """
+, seen AS (SELECT DISTINCT words FROM tokens)
+SELECT s.words FROM seen s LEFT JOIN dictionary_words d ON d.words = s.words WHERE d.id IS NULL
+"""
+
+UNKNOWN_WORD_COUNTS_SQL = "WITH " + _TOKENS_CTE + """
+SELECT words, count(*) AS count FROM tokens t
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.words = t.words) GROUP BY words
+"""
+
+TOP_WORDS_SQL = "WITH " + _TOKENS_CTE + """
+, c AS (SELECT words, count(*) AS count FROM tokens GROUP BY words)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, words ASC) AS INTEGER) AS rank, words, count
+FROM c ORDER BY count DESC, words ASC LIMIT 100
+"""
+
+WORD_COUNTS_PER_FILE_SQL = "WITH " + _TOKENS_CTE + """
+SELECT t.file_name, min(t.arrived_at) AS arrived_at, count(DISTINCT t.line_no) AS lines, count(*) AS tokens,
+       count(DISTINCT t.words) AS distinct_tokens, count(*) FILTER (WHERE k.words IS NULL) AS unknown_tokens
+FROM tokens t LEFT JOIN known k ON k.words = t.words GROUP BY t.file_name
+"""
+
+WORD_COUNTS_HOURLY_SQL = "WITH " + _TOKENS_CTE + """
+SELECT make_timestamp((epoch_us(arrived_at) // 3600000000) * 3600000000) AS window_start, words, count(*) AS count
+FROM tokens GROUP BY 1, 2
+"""
+
+DICTIONARY_COVERAGE_SQL = "WITH " + _TOKENS_CTE + """
+SELECT CAST(make_timestamp(epoch_us(t.arrived_at)) AS DATE) AS day, count(*) AS tokens,
+       count(k.words) AS known, CAST(count(k.words) AS DOUBLE) / count(*) AS coverage
+FROM tokens t LEFT JOIN known k ON k.words = t.words GROUP BY 1
+"""
+
+DICTIONARY_QUALITY_SQL = """
+WITH d AS (SELECT id, words FROM dictionary_words),
+same AS (SELECT words, count(*) AS copies FROM d WHERE words IS NOT NULL GROUP BY words),
+spell AS (SELECT DISTINCT words, lower(regexp_replace(words, '^\\s+|\\s+$', '', 'g')) AS normal
+          FROM d WHERE words IS NOT NULL),
+var AS (SELECT normal FROM spell GROUP BY normal HAVING count(*) >= 2),
+flags AS (
+  SELECT d.id, d.words,
+         [CASE WHEN d.id IS NULL THEN 'null_id' END,
+          CASE WHEN d.words IS NULL OR d.words = '' THEN 'empty' END,
+          CASE WHEN regexp_matches(d.words, '^\\s|\\s$') THEN 'padded' END,
+          CASE WHEN s.copies >= 2 THEN 'repeated' END,
+          CASE WHEN sp.normal IN (SELECT normal FROM var) THEN 'variant' END] AS reasons
+  FROM d LEFT JOIN same s ON s.words = d.words LEFT JOIN spell sp ON sp.words = d.words)
+SELECT id, words, reason FROM (SELECT id, words, unnest(reasons) AS reason FROM flags) WHERE reason IS NOT NULL
+"""
+
+TEXT_FILE_DEDUP_SQL = """
+WITH f AS (
+  SELECT file_name, min(arrived_at) AS arrived_at, count(*) AS lines,
+         list(struct_pack(n := line_no, t := text) ORDER BY line_no) AS content
+  FROM text_lines GROUP BY file_name),
+pairs AS (
+  SELECT a.file_name, a.lines,
+         arg_min(b.file_name, (b.arrived_at, b.file_name)) AS duplicate_of
+  FROM f a JOIN f b ON a.content = b.content AND (b.arrived_at, b.file_name) < (a.arrived_at, a.file_name)
+  GROUP BY a.file_name, a.lines)
+SELECT file_name, duplicate_of, lines FROM pairs
+"""
