@@ -9,7 +9,7 @@ event type behind; the committer's ``_SUCCESS`` marker tells a finished day.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.time import lookback_dates, parse_date
 from eventlake.plans import tags as tag_plans
-from eventlake.session import path_exists
-from eventlake.sources.events import lake_projection
+from eventlake.session import hadoop_fs, path_exists
+from eventlake.sources.events import RAW_LINE_SCHEMA, lake_projection
 from eventlake.sources.lake import (
-    day_dir, latest_lake_date, partition_dates, read_lake, read_lake_days, read_raw_day, read_raw_tree,
+    TIMESTAMP_FORMAT, day_dir, latest_lake_date, partition_dates, read_lake, read_lake_days, read_raw_day,
+    read_raw_tree,
 )
 
 LAKE_COLUMNS = ["event_id", "date", "event_type", "message_from", "message_channel_to", "tags", "datetime"]
@@ -53,25 +54,86 @@ def partition_events(spark: SparkSession, raw_root: str, lake_root: str, date: d
     return read_lake_day(spark, lake_root, d)
 
 
-def lake_backfill(spark: SparkSession, raw_root: str, lake_root: str, parallel_days: int = 8,
-                  dates: Sequence[dt.date] | None = None) -> list[dt.date]:
-    """Convert every raw day that has no finished lake day, one directory per job.
+def mark_day_complete(spark: SparkSession, lake_root: str, date: dt.date) -> None:
+    """Create the day's ``_SUCCESS`` marker (an empty file) once all its files are committed."""
+    fs, jpath = hadoop_fs(spark, f"{day_dir(lake_root, date)}/_SUCCESS")
+    fs.create(jpath, True).close()
+
+
+def _day_groups(days: Sequence[dt.date], days_per_job: int) -> list[list[dt.date]]:
+    return [list(days[i:i + days_per_job]) for i in range(0, len(days), days_per_job)]
 
-    Finished days (with ``_SUCCESS``) are skipped, so a stopped backfill resumes
-    without duplicating them; an unfinished day is overwritten whole. Several day
-    jobs run concurrently so small days still keep the cluster busy.
-    Returns the days written by this run.
+
+def convert_days(spark: SparkSession, raw_root: str, lake_root: str, days: Sequence[dt.date],
+                 days_per_job: int = 31, parallel_days: int = 8,
+                 lines_to_lake: Callable[[DataFrame], DataFrame] | None = None,
+                 also: Callable[[DataFrame, list[dt.date]], None] | None = None) -> list[dt.date]:
+    """Write the given raw days into the lake, marking each finished day.
+
+    Days with no directory yet are written together, ``days_per_job`` per job, with
+    ``partitionBy("date", "event_type")``; their markers are created only after the job
+    commits. A day that already has a directory (left by a stopped run) is rewritten
+    alone with ``overwrite`` on its directory, so it is replaced whole.
+    ``lines_to_lake`` filters the lines that enter the lake; ``also`` receives each
+    parsed group (persisted) to write side outputs from the same parse. Rewrites of
+    single days write separate directories and may run ``parallel_days`` at a time.
     """
-    todo = [d for d in (dates or partition_dates(spark, raw_root)) if not day_complete(spark, lake_root, d)]
+    keep = lines_to_lake or (lambda df: df)
+    fresh = [d for d in days if not path_exists(spark, day_dir(lake_root, d))]
+    stale = [d for d in days if d not in fresh]
+
+    def run_group(group: list[dt.date]) -> list[dt.date]:
+        paths = [day_dir(raw_root, d) for d in group]
+        lines = (spark.read.schema(RAW_LINE_SCHEMA).option("timestampFormat", TIMESTAMP_FORMAT)
+                      .option("basePath", raw_root).json(paths))
+        if also is not None:
+            lines = lines.persist()
+        try:
+            if also is not None:
+                also(lines, group)
+            (keep(lines).select("event_id", "event", "date", "event_type")
+                 .write.mode("append").partitionBy("date", "event_type").parquet(lake_root))
+        finally:
+            if also is not None:
+                lines.unpersist()
+        for d in group:
+            mark_day_complete(spark, lake_root, d)
+        return group
 
-    def convert(d: dt.date) -> dt.date:
-        write_lake_day(read_raw_day(spark, raw_root, d), lake_root, d, "overwrite")
-        return d
+    def run_stale(d: dt.date) -> list[dt.date]:
+        lines = read_raw_day(spark, raw_root, d)
+        if also is not None:
+            lines = lines.persist()
+        try:
+            if also is not None:
+                also(lines, [d])
+            write_lake_day(keep(lines), lake_root, d, "overwrite")
+        finally:
+            if also is not None:
+                lines.unpersist()
+        return [d]
 
-    if parallel_days <= 1:
-        return [convert(d) for d in todo]
-    with ThreadPoolExecutor(max_workers=parallel_days) as pool:
-        return list(pool.map(convert, todo))
+    # Group jobs append under the lake root and would share its committer's temporary
+    # folder, so they run one after another; each is already as wide as its days.
+    done = [day for g in _day_groups(fresh, days_per_job) for day in run_group(g)]
+    if parallel_days <= 1 or len(stale) <= 1:
+        done += [day for d in stale for day in run_stale(d)]
+    else:
+        with ThreadPoolExecutor(max_workers=parallel_days) as pool:
+            done += [day for days_done in pool.map(run_stale, stale) for day in days_done]
+    return sorted(done)
+
+
+def lake_backfill(spark: SparkSession, raw_root: str, lake_root: str, parallel_days: int = 8,
+                  dates: Sequence[dt.date] | None = None, days_per_job: int = 31) -> list[dt.date]:
+    """Convert every raw day that has no finished lake day.
+
+    Finished days (with their ``_SUCCESS`` marker) are skipped, so a stopped backfill
+    resumes without duplicating them; an unfinished day is replaced whole. Returns
+    the days written by this run.
+    """
+    todo = [d for d in (dates or partition_dates(spark, raw_root)) if not day_complete(spark, lake_root, d)]
+    return convert_days(spark, raw_root, lake_root, todo, days_per_job, parallel_days)
 
 
 def read_lake_rows(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -87,28 +149,27 @@ def quarantine_reason():
 
 
 def event_quarantine(spark: SparkSession, raw_root: str, lake_root: str, quarantine_root: str,
-                     parallel_days: int = 8) -> DataFrame:
-    """Validate each raw day: good lines to the lake, bad lines with a reason to quarantine.
+                     parallel_days: int = 8, days_per_job: int = 31) -> DataFrame:
+    """Validate raw days: good lines to the lake, bad lines with a reason to quarantine.
 
-    Each day is parsed once and persisted while both outputs are written.
+    Each group of days is parsed once and persisted while both outputs are written;
+    quarantine days are overwritten per day, so a rerun never duplicates them.
     Returns the quarantine table.
     """
     todo = [d for d in partition_dates(spark, raw_root) if not day_complete(spark, lake_root, d)]
 
-    def run(d: dt.date) -> None:
-        lines = read_raw_day(spark, raw_root, d)
-        checked = lines.withColumn("reason", quarantine_reason()).persist()
-        try:
-            (checked.where(F.col("reason").isNotNull())
-                    .select("event_id", "event_type", "reason")
-                    .write.mode("overwrite").parquet(day_dir(quarantine_root, d)))
-            write_lake_day(checked.where(F.col("reason").isNull()), lake_root, d, "overwrite")
-        finally:
-            checked.unpersist()
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_days)) as pool:
-        list(pool.map(run, todo))
-    return (spark.read.option("basePath", quarantine_root).parquet(quarantine_root)
+    def set_aside(lines: DataFrame, days: list[dt.date]) -> None:
+        (lines.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+              .select("event_id", "event_type", "reason", "date")
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("date").parquet(quarantine_root))
+
+    convert_days(spark, raw_root, lake_root, todo, days_per_job, parallel_days=1,
+                 lines_to_lake=lambda lines: lines.where(quarantine_reason().isNull()), also=set_aside)
+    schema = "event_id BIGINT, event_type STRING, reason STRING, date DATE"
+    if not path_exists(spark, quarantine_root):
+        return spark.createDataFrame([], schema).select("event_id", "date", "event_type", "reason")
+    return (spark.read.schema(schema).option("basePath", quarantine_root).parquet(quarantine_root)
                  .select("event_id", "date", "event_type", "reason"))
 
 
