@@ -169,3 +169,27 @@ def test_approx_counts_stay_within_bounds(spark):
     exact = {r["g"]: r["n"] for r in df.groupBy("g").agg(F.count_distinct("v").alias("n")).collect()}
     approx = {r["g"]: r["n"] for r in df.groupBy("g").agg(F.approx_count_distinct("v", 0.02).alias("n")).collect()}
     assert all(abs(approx[g] - exact[g]) / exact[g] < 0.10 for g in exact)
+
+
+def test_tag_scoring_separates_held_out_tags(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from eventlake.plans.tag_scoring import fit_scorer, labelled_features, tag_verification_scoring
+
+    # Made-up usage: "v*" tags are verified and widely used, "u*" tags are niche.
+    rows, i = [], 0
+    for t in range(40):
+        verified_like = t % 2 == 0
+        for a in range(30 if verified_like else 3):
+            i += 1
+            rows.append((i, D("2024-01-01") + dt.timedelta(days=a % 5), "message",
+                         event(a + (t % 3), 1 + a % 4, [f"{'v' if verified_like else 'u'}{t}"])))
+    ev = events_frame(spark, rows)
+    verified = spark.createDataFrame([(f"v{t}",) for t in range(0, 40, 2) if t % 4 == 0], "tag STRING")
+    data = labelled_features(ev, verified)
+    train, test = data.randomSplit([0.7, 0.3], seed=3)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(fit_scorer(train).transform(test))
+    assert auc > 0.5
+    scored = tag_verification_scoring(ev, verified)
+    assert scored.where("tag LIKE 'v%'").agg(F.avg("score")).first()[0] > \
+        scored.where("tag LIKE 'u%'").agg(F.avg("score")).first()[0]
