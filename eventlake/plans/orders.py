@@ -132,14 +132,34 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def classify_orders(decoded: DataFrame, documents: DataFrame) -> DataFrame:
+def needed_documents(keys: DataFrame, documents: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+    """Documents whose key is in ``keys`` (one column ``key``), before any JSON is parsed.
+
+    When the caller has checked that ``keys`` holds at most ``broadcast_limit`` rows (a
+    micro-batch under a per-trigger cap), the key set is broadcast so the document
+    snapshot is filtered where it is read; otherwise Spark plans the semi join by size.
+    """
+    k = keys.where(F.col("key").isNotNull()).distinct()
+    if broadcast_limit is not None:
+        k = F.broadcast(k)
+    return documents.join(k, "key", "left_semi")
+
+
+def referenced_keys(decoded: DataFrame) -> DataFrame:
+    """User and restaurant ids referenced by the payloads of decoded records."""
+    users = decoded.select(F.try_variant_get("payload", "$.user.id", "string").alias("key"))
+    rests = decoded.select(F.try_variant_get("payload", "$.restaurant.id", "string").alias("key"))
+    return users.unionByName(rests)
+
+
+def classify_orders(decoded: DataFrame, documents: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
     """Adds user/restaurant lookups, ``outcome`` and ``reason`` to decoded records.
 
-    The documents are projected to their few needed fields before the two left
-    joins; Spark chooses broadcast or sort-merge by their size, and adaptive skew
-    handling splits a hot restaurant's partition.
+    Only the documents the records reference are parsed, and they are projected to
+    their few needed fields before the two left joins; Spark chooses broadcast or
+    sort-merge by size, and adaptive skew handling splits a hot restaurant's partition.
     """
-    docs = parse_documents(documents)
+    docs = parse_documents(needed_documents(referenced_keys(decoded), documents, broadcast_limit))
     users = docs.select(F.col("key").alias("user_key"), F.col("name").alias("user_name"),
                         F.col("login").alias("user_login"),
                         (F.col("has_name") & F.col("has_login")).alias("user_ok"))

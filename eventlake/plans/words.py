@@ -161,12 +161,11 @@ def heavy_hitter_words(lines: DataFrame, share: float = 0.001, counters: int = 5
     token at ``share`` and never one below ``share - 2 / (counters + 1)``.
     """
     toks = line_tokens(lines)
-    summary = misra_gries(toks, "words", counters)
-    total = toks.agg(F.count(F.lit(1)).alias("n"))
+    total = toks.agg(F.count(F.lit(1))).first()[0]
     slack = 1.0 / (counters + 1)
-    return (summary.crossJoin(F.broadcast(total))
-                   .where(F.col("approx_count") >= F.col("n") * F.lit(share - slack))
-                   .select(F.col("item").alias("words"), "approx_count"))
+    return (misra_gries(toks, "words", counters)
+            .where(F.col("approx_count") >= F.lit(total * (share - slack)))
+            .select(F.col("item").alias("words"), "approx_count"))
 
 
 def heavy_hitter_words_query(spark: SparkSession, tables_dir: str) -> DataFrame:

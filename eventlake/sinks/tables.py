@@ -1,64 +1,128 @@
-"""Versioned Parquet tables for keyed upserts without a table format.
+"""Keyed Parquet tables for upserts without a table format.
 
-A table is a folder of snapshots ``v=000000N``; each committed snapshot holds the
-whole table and the committer's ``_SUCCESS`` marker. Readers take the newest
-committed snapshot, so they never see a half-written upsert. An upsert writes the
-next snapshot from the previous one (rows whose key is absent from the update set)
-plus the update set; applying the same update set twice gives the same content, so
-a retried micro-batch is harmless. Writing each snapshot also cuts the lineage.
+Rows are spread over ``num_buckets`` hash buckets of the key. Version ``N`` of a table
+writes only the buckets its update set touches, under ``v=N/b=<bucket>/``; a manifest
+``_manifests/N.json`` (written last, by rename) maps every bucket to the version that
+holds its current rows. Readers take the newest manifest, so they never see a
+half-written upsert, and an upsert that stops before its manifest leaves the table as it
+was. Applying the same update set twice gives the same content, so a retried
+micro-batch is harmless. Each upsert reads and rewrites only its touched buckets: a
+small batch touches a small share of a large table.
 
-For very large tables a relational target with ``MERGE`` (see
-:func:`eventlake.sinks.jdbc.merge_statement`) avoids rewriting the table per batch.
+For targets that need transactions across tables, a relational database with one
+``MERGE`` per batch (see :mod:`eventlake.sinks.jdbc`) is the alternative.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.session import list_dir_names, path_exists
+from eventlake.session import hadoop_fs, list_dir_names
+
+BUCKET_COL = "b"
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], schema: T.StructType,
+                 num_buckets: int = 256):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key_cols = list(key_cols)
         self.schema = schema
+        self.num_buckets = num_buckets
+
+    # -- manifests -----------------------------------------------------------------------
 
-    def _dir(self, version: int) -> str:
-        return f"{self.root}/v={version:010d}"
+    def _manifest_dir(self) -> str:
+        return f"{self.root}/_manifests"
 
     def versions(self) -> list[int]:
-        out = []
-        for name in list_dir_names(self.spark, self.root):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+        fs, jpath = hadoop_fs(self.spark, self._manifest_dir())
+        if not fs.exists(jpath):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def latest_version(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
-    def read(self) -> DataFrame:
-        v = self.latest_version()
-        if v is None:
+    def _manifest(self, version: int | None) -> dict[int, int]:
+        if version is None:
+            return {}
+        fs, jpath = hadoop_fs(self.spark, f"{self._manifest_dir()}/{version:010d}.json")
+        stream = fs.open(jpath)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            text = reader.readLine()
+        finally:
+            stream.close()
+        return {int(k): int(v) for k, v in json.loads(text).items()}
+
+    def _write_manifest(self, version: int, manifest: dict[int, int]) -> None:
+        final = f"{self._manifest_dir()}/{version:010d}.json"
+        tmp = f"{self._manifest_dir()}/.{version:010d}.json.tmp"
+        fs, jtmp = hadoop_fs(self.spark, tmp)
+        out = fs.create(jtmp, True)
+        try:
+            out.write(bytearray(json.dumps({str(k): v for k, v in sorted(manifest.items())}).encode()))
+        finally:
+            out.close()
+        _, jfinal = hadoop_fs(self.spark, final)
+        if not fs.rename(jtmp, jfinal):
+            raise RuntimeError(f"could not commit manifest {final}")
+
+    def _next_version(self) -> int:
+        used = [int(n[2:]) for n in list_dir_names(self.spark, self.root) if n.startswith("v=")]
+        return max(used + self.versions() + [-1]) + 1
+
+    # -- reading and writing ------------------------------------------------------------------
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.num_buckets)).cast("int")
+
+    def _read_buckets(self, manifest: dict[int, int], buckets: Sequence[int] | None = None) -> DataFrame:
+        chosen = sorted(manifest) if buckets is None else sorted(b for b in buckets if b in manifest)
+        paths = [f"{self.root}/v={manifest[b]:010d}/{BUCKET_COL}={b}" for b in chosen]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._dir(v))
+        return (self.spark.read.schema(self.schema).parquet(*paths)).select(*self.schema.names)
+
+    def read(self) -> DataFrame:
+        return self._read_buckets(self._manifest(self.latest_version()))
+
+    def _commit(self, rows: DataFrame, base: dict[int, int]) -> int:
+        version = self._next_version()
+        target = f"{self.root}/v={version:010d}"
+        with_bucket = rows.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket())
+        with_bucket.repartition(BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(target)
+        written = [int(n.split("=")[1]) for n in list_dir_names(self.spark, target) if n.startswith(f"{BUCKET_COL}=")]
+        manifest = dict(base)
+        manifest.update({b: version for b in written})
+        self._write_manifest(version, manifest)
+        return version
 
     def initialize(self, rows: DataFrame) -> None:
-        """Write ``rows`` as the first snapshot unless the table already has one."""
+        """Write ``rows`` as the first version unless the table already has one."""
         if self.latest_version() is None:
-            rows.select(*self.schema.names).write.mode("overwrite").parquet(self._dir(0))
+            self._commit(rows, {})
 
     def upsert(self, updates: DataFrame) -> int:
-        """Replace rows by key with ``updates`` (one row per key) and commit a new snapshot."""
-        base = self.latest_version()
-        current = self.read()
-        keys = updates.select(*self.key_cols)
-        merged = current.join(keys, self.key_cols, "left_anti").unionByName(updates.select(*self.schema.names))
-        target = 0 if base is None else base + 1
-        merged.write.mode("overwrite").parquet(self._dir(target))
-        return target
+        """Replace rows by key with ``updates`` (one row per key); only touched buckets are rewritten."""
+        base = self._manifest(self.latest_version())
+        keyed = updates.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket()).persist()
+        try:
+            touched = [r[0] for r in keyed.select(BUCKET_COL).distinct().collect()]
+            current = self._read_buckets(base, touched)
+            kept = current.join(keyed.select(*self.key_cols), self.key_cols, "left_anti")
+            merged = kept.unionByName(keyed.drop(BUCKET_COL))
+            return self._commit(merged, base)
+        finally:
+            keyed.unpersist()
+

@@ -53,6 +53,8 @@ class OrderService:
     kafka_options: dict[str, str] | None = None
     enriched: str | None = None
     run_tag: str = field(default="run")
+    # Largest set of referenced document keys that is broadcast to filter the documents.
+    broadcast_keys: int = 1_000_000
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"{self.run_tag}-{batch_id:010d}"
@@ -60,7 +62,9 @@ class OrderService:
         try:
             latest = order_plans.latest_staged(decoded)
             staging_table(self.spark, self.staging_root).upsert(latest)
-            classified = order_plans.classify_orders(decoded, self.load_documents()).persist()
+            keys = order_plans.referenced_keys(decoded).where("key IS NOT NULL").distinct().count()
+            limit = self.broadcast_keys if keys <= self.broadcast_keys else None
+            classified = order_plans.classify_orders(decoded, self.load_documents(), limit).persist()
             try:
                 enriched = order_plans.enriched_orders(classified)
                 publish_messages(order_plans.enriched_message(enriched), self.published, self.kafka_options, tag)
