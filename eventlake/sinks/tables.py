@@ -1,6 +1,8 @@
 """Keyed Parquet tables for upserts without a table format.
 
-Rows are spread over ``num_buckets`` hash buckets of the key. Version ``N`` of a table
+Rows are spread over hash buckets of the key; their number is fixed when the table is
+first written (given, or about one bucket per ``rows_per_bucket`` initial rows) and is
+recorded in every manifest. Version ``N`` of a table
 writes only the buckets its update set touches, under ``v=N/b=<bucket>/``; a manifest
 ``_manifests/N.json`` (written last, by rename) maps every bucket to the version that
 holds its current rows. Readers take the newest manifest, so they never see a
@@ -29,12 +31,14 @@ BUCKET_COL = "b"
 
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], schema: T.StructType,
-                 num_buckets: int = 256):
+                 num_buckets: int | None = None, rows_per_bucket: int = 1_000_000, max_buckets: int = 8192):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key_cols = list(key_cols)
         self.schema = schema
-        self.num_buckets = num_buckets
+        self.requested_buckets = num_buckets
+        self.rows_per_bucket = rows_per_bucket
+        self.max_buckets = max_buckets
 
     # -- manifests -----------------------------------------------------------------------
 
@@ -52,9 +56,10 @@ class SnapshotTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def _manifest(self, version: int | None) -> dict[int, int]:
+    def _manifest(self, version: int | None) -> tuple[int, dict[int, int]]:
+        """``(num_buckets, bucket -> version)`` of a committed version."""
         if version is None:
-            return {}
+            return 0, {}
         fs, jpath = hadoop_fs(self.spark, f"{self._manifest_dir()}/{version:010d}.json")
         stream = fs.open(jpath)
         try:
@@ -63,15 +68,17 @@ class SnapshotTable:
             text = reader.readLine()
         finally:
             stream.close()
-        return {int(k): int(v) for k, v in json.loads(text).items()}
+        doc = json.loads(text)
+        return int(doc["num_buckets"]), {int(k): int(v) for k, v in doc["buckets"].items()}
 
-    def _write_manifest(self, version: int, manifest: dict[int, int]) -> None:
+    def _write_manifest(self, version: int, num_buckets: int, manifest: dict[int, int]) -> None:
         final = f"{self._manifest_dir()}/{version:010d}.json"
         tmp = f"{self._manifest_dir()}/.{version:010d}.json.tmp"
         fs, jtmp = hadoop_fs(self.spark, tmp)
         out = fs.create(jtmp, True)
         try:
-            out.write(bytearray(json.dumps({str(k): v for k, v in sorted(manifest.items())}).encode()))
+            doc = {"num_buckets": num_buckets, "buckets": {str(k): v for k, v in sorted(manifest.items())}}
+            out.write(bytearray(json.dumps(doc).encode()))
         finally:
             out.close()
         _, jfinal = hadoop_fs(self.spark, final)
@@ -84,8 +91,8 @@ class SnapshotTable:
 
     # -- reading and writing ------------------------------------------------------------------
 
-    def bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(self.num_buckets)).cast("int")
+    def bucket(self, num_buckets: int) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(num_buckets)).cast("int")
 
     def _read_buckets(self, manifest: dict[int, int], buckets: Sequence[int] | None = None) -> DataFrame:
         chosen = sorted(manifest) if buckets is None else sorted(b for b in buckets if b in manifest)
@@ -95,34 +102,40 @@ class SnapshotTable:
         return (self.spark.read.schema(self.schema).parquet(*paths)).select(*self.schema.names)
 
     def read(self) -> DataFrame:
-        return self._read_buckets(self._manifest(self.latest_version()))
+        return self._read_buckets(self._manifest(self.latest_version())[1])
 
-    def _commit(self, rows: DataFrame, base: dict[int, int]) -> int:
+    def _commit(self, rows: DataFrame, num_buckets: int, base: dict[int, int]) -> int:
         version = self._next_version()
         target = f"{self.root}/v={version:010d}"
-        with_bucket = rows.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket())
+        with_bucket = rows.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket(num_buckets))
         with_bucket.repartition(BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(target)
         written = [int(n.split("=")[1]) for n in list_dir_names(self.spark, target) if n.startswith(f"{BUCKET_COL}=")]
         manifest = dict(base)
         manifest.update({b: version for b in written})
-        self._write_manifest(version, manifest)
+        self._write_manifest(version, num_buckets, manifest)
         return version
 
     def initialize(self, rows: DataFrame) -> None:
         """Write ``rows`` as the first version unless the table already has one."""
         if self.latest_version() is None:
-            self._commit(rows, {})
+            n = self.requested_buckets
+            if n is None:
+                count = rows.count()
+                n = max(1, min(self.max_buckets, -(-count // self.rows_per_bucket)))
+            self._commit(rows, n, {})
 
     def upsert(self, updates: DataFrame) -> int:
         """Replace rows by key with ``updates`` (one row per key); only touched buckets are rewritten."""
-        base = self._manifest(self.latest_version())
-        keyed = updates.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket()).persist()
+        num_buckets, base = self._manifest(self.latest_version())
+        if not num_buckets:
+            num_buckets = self.requested_buckets or 1
+        keyed = updates.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket(num_buckets)).persist()
         try:
             touched = [r[0] for r in keyed.select(BUCKET_COL).distinct().collect()]
             current = self._read_buckets(base, touched)
             kept = current.join(keyed.select(*self.key_cols), self.key_cols, "left_anti")
             merged = kept.unionByName(keyed.drop(BUCKET_COL))
-            return self._commit(merged, base)
+            return self._commit(merged, num_buckets, base)
         finally:
             keyed.unpersist()
 

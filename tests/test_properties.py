@@ -193,3 +193,13 @@ def test_tag_scoring_separates_held_out_tags(spark):
     scored = tag_verification_scoring(ev, verified)
     assert scored.where("tag LIKE 'v%'").agg(F.avg("score")).first()[0] > \
         scored.where("tag LIKE 'u%'").agg(F.avg("score")).first()[0]
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "t"), ["object_id"], STAGING_SCHEMA, num_buckets=16)
+    table.initialize(spark.createDataFrame([(i, "order", None, "{}") for i in range(200)], STAGING_SCHEMA))
+    v = table.upsert(spark.createDataFrame([(5, "order_update", None, "{}")], STAGING_SCHEMA))
+    written = [p.name for p in (tmp_path / "t" / f"v={v:010d}").iterdir() if p.name.startswith("b=")]
+    assert len(written) == 1
+    rows = {r["object_id"]: r["object_type"] for r in table.read().collect()}
+    assert len(rows) == 200 and rows[5] == "order_update" and rows[6] == "order"
