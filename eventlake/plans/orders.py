@@ -460,6 +460,21 @@ SELECT "partition", "offset", CAST(json_extract(j, '$.object_id') AS BIGINT) AS
 FROM judged WHERE NOT skipped AND reason IS NULL
 """
 
+PUBLISHED_ORDER_MESSAGES_SQL = "WITH " + _ORDER_RECORDS_CTE + _ORDER_DOCS_CTE + """
+SELECT "partition", "offset", NULL AS key,
+       json_object('object_id', CAST(json_extract(j, '$.object_id') AS BIGINT), 'object_type', 'order',
+                   'payload', json_object(
+                       'id', CAST(json_extract(j, '$.object_id') AS BIGINT),
+                       'date', json_extract_string(j, '$.payload.date'),
+                       'cost', CAST(json_extract(j, '$.payload.cost') AS DOUBLE),
+                       'payment', CAST(json_extract(j, '$.payload.payment') AS DOUBLE),
+                       'status', json_extract_string(j, '$.payload.final_status'),
+                       'restaurant', json_object('id', restaurant_id, 'name', restaurant_name),
+                       'user', json_object('id', user_id, 'name', user_name, 'login', user_login),
+                       'products', json_extract(j, '$.payload.order_items'))) AS value
+FROM judged WHERE NOT skipped AND reason IS NULL
+"""
+
 ORDER_REJECTS_SQL = "WITH " + _ORDER_RECORDS_CTE + _ORDER_DOCS_CTE + """
 SELECT "partition", "offset", decode(value) AS value, reason FROM judged WHERE reason IS NOT NULL
 """

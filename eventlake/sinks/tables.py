@@ -129,13 +129,17 @@ class SnapshotTable:
         num_buckets, base = self._manifest(self.latest_version())
         if not num_buckets:
             num_buckets = self.requested_buckets or 1
-        keyed = updates.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket(num_buckets)).persist()
+        keyed = updates.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket(num_buckets))
+        if num_buckets > 1:
+            keyed = keyed.persist()
         try:
-            touched = [r[0] for r in keyed.select(BUCKET_COL).distinct().collect()]
+            touched = ([0] if num_buckets == 1
+                       else [r[0] for r in keyed.select(BUCKET_COL).distinct().collect()])
             current = self._read_buckets(base, touched)
             kept = current.join(keyed.select(*self.key_cols), self.key_cols, "left_anti")
             merged = kept.unionByName(keyed.drop(BUCKET_COL))
             return self._commit(merged, num_buckets, base)
         finally:
-            keyed.unpersist()
+            if num_buckets > 1:
+                keyed.unpersist()
 

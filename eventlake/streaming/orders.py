@@ -62,8 +62,10 @@ class OrderService:
         try:
             latest = order_plans.latest_staged(decoded)
             staging_table(self.spark, self.staging_root).upsert(latest)
-            keys = order_plans.referenced_keys(decoded).where("key IS NOT NULL").distinct().count()
-            limit = self.broadcast_keys if keys <= self.broadcast_keys else None
+            # Each record references at most two documents, so the record count bounds the
+            # key set; counting also materialises the persisted batch.
+            records = decoded.count()
+            limit = self.broadcast_keys if 2 * records <= self.broadcast_keys else None
             classified = order_plans.classify_orders(decoded, self.load_documents(), limit).persist()
             try:
                 enriched = order_plans.enriched_orders(classified)
