@@ -60,19 +60,39 @@ def mark_day_complete(spark: SparkSession, lake_root: str, date: dt.date) -> Non
     fs.create(jpath, True).close()
 
 
-def _day_groups(days: Sequence[dt.date], days_per_job: int) -> list[list[dt.date]]:
-    return [list(days[i:i + days_per_job]) for i in range(0, len(days), days_per_job)]
+def raw_day_bytes(spark: SparkSession, raw_root: str, date: dt.date) -> int:
+    """Bytes under one raw day directory (file-system metadata, no data read)."""
+    fs, jpath = hadoop_fs(spark, day_dir(raw_root, date))
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def day_groups(sizes: Sequence[tuple[dt.date, int]], max_bytes: int, max_days: int) -> list[list[dt.date]]:
+    """Consecutive days packed into groups of at most ``max_bytes`` (a larger day stands
+    alone) and at most ``max_days``, so one job's work, and what a failure repeats, stays
+    bounded at any scale."""
+    groups: list[list[dt.date]] = []
+    current: list[dt.date] = []
+    used = 0
+    for d, size in sizes:
+        if current and (used + size > max_bytes or len(current) >= max_days):
+            groups.append(current)
+            current, used = [], 0
+        current.append(d)
+        used += size
+    if current:
+        groups.append(current)
+    return groups
 
 
 def convert_days(spark: SparkSession, raw_root: str, lake_root: str, days: Sequence[dt.date],
-                 days_per_job: int = 31, parallel_days: int = 8,
+                 days_per_job: int = 92, parallel_days: int = 8, max_bytes_per_job: int = 256 << 30,
                  lines_to_lake: Callable[[DataFrame], DataFrame] | None = None,
                  also: Callable[[DataFrame, list[dt.date]], None] | None = None) -> list[dt.date]:
     """Write the given raw days into the lake, marking each finished day.
 
-    Days with no directory yet are written together, ``days_per_job`` per job, with
-    ``partitionBy("date", "event_type")``; their markers are created only after the job
-    commits. A day that already has a directory (left by a stopped run) is rewritten
+    Days with no directory yet are written together, up to ``days_per_job`` days and
+    ``max_bytes_per_job`` raw bytes per job, with ``partitionBy("date", "event_type")``;
+    their markers are created only after the job commits. A day that already has a directory (left by a stopped run) is rewritten
     alone with ``overwrite`` on its directory, so it is replaced whole.
     ``lines_to_lake`` filters the lines that enter the lake; ``also`` receives each
     parsed group (persisted) to write side outputs from the same parse. Rewrites of
@@ -115,7 +135,8 @@ def convert_days(spark: SparkSession, raw_root: str, lake_root: str, days: Seque
 
     # Group jobs append under the lake root and would share its committer's temporary
     # folder, so they run one after another; each is already as wide as its days.
-    done = [day for g in _day_groups(fresh, days_per_job) for day in run_group(g)]
+    sizes = [(d, raw_day_bytes(spark, raw_root, d)) for d in fresh]
+    done = [day for g in day_groups(sizes, max_bytes_per_job, days_per_job) for day in run_group(g)]
     if parallel_days <= 1 or len(stale) <= 1:
         done += [day for d in stale for day in run_stale(d)]
     else:
@@ -125,7 +146,7 @@ def convert_days(spark: SparkSession, raw_root: str, lake_root: str, days: Seque
 
 
 def lake_backfill(spark: SparkSession, raw_root: str, lake_root: str, parallel_days: int = 8,
-                  dates: Sequence[dt.date] | None = None, days_per_job: int = 31) -> list[dt.date]:
+                  dates: Sequence[dt.date] | None = None, days_per_job: int = 92) -> list[dt.date]:
     """Convert every raw day that has no finished lake day.
 
     Finished days (with their ``_SUCCESS`` marker) are skipped, so a stopped backfill
@@ -149,7 +170,7 @@ def quarantine_reason():
 
 
 def event_quarantine(spark: SparkSession, raw_root: str, lake_root: str, quarantine_root: str,
-                     parallel_days: int = 8, days_per_job: int = 31) -> DataFrame:
+                     parallel_days: int = 8, days_per_job: int = 92) -> DataFrame:
     """Validate raw days: good lines to the lake, bad lines with a reason to quarantine.
 
     Each group of days is parsed once and persisted while both outputs are written;

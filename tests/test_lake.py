@@ -105,3 +105,9 @@ def test_streamed_candidates_equal_rolling_candidates(spark, scratch):
     got = rows(tag_stream.read_streamed_candidates(spark, out).collect())
     expected = rows(tag_plans.rolling_tag_candidates(events_frame(spark, LINES), verified, 2, 1).collect())
     assert got == expected
+
+
+def test_day_groups_bound_bytes_and_days():
+    days = [(D("2024-01-01") + dt.timedelta(days=i), size) for i, size in enumerate([5, 5, 20, 1, 1, 1, 1])]
+    groups = lake_plans.day_groups(days, max_bytes=10, max_days=3)
+    assert [len(g) for g in groups] == [2, 1, 3, 1]
