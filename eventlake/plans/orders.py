@@ -16,7 +16,7 @@ versions of an order share a partition), whatever its ``sent_dttm``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.json import as_array, as_object, decode_utf8, has_key
@@ -266,7 +266,6 @@ def staging_history(records: DataFrame, staged: DataFrame) -> DataFrame:
     records by offset; ``is_current`` marks the highest version."""
     base = staged.select(*STAGING_COLUMNS, F.lit(-1).cast("long").alias("offset"), F.lit(-1).alias("partition"))
     recs = staged_records(decode_orders(records)).select(*STAGING_COLUMNS, "offset", "partition")
-    from pyspark.sql import Window
     w = Window.partitionBy("object_id").orderBy("offset", "partition")
     has_base = base.select("object_id", F.lit(1).alias("_b"))
     allv = base.unionByName(recs)

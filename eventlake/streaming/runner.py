@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -24,8 +26,6 @@ def run_paced(writer: DataStreamWriter, interval: str, idle_batches_to_stop: int
               timeout_seconds: float | None = None) -> StreamingQuery:
     """Run with a processing-time trigger (one micro-batch per ``interval``) until a
     trigger finds no new data, then stop."""
-    import time
-
     q = writer.trigger(processingTime=interval).start()
     started = time.monotonic()
     try:

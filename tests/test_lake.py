@@ -35,7 +35,8 @@ def test_partition_day_round_trip_rerun_and_overwrite(spark, scratch):
     _raw(spark, raw, LINES)
     got = lake_plans.partition_events(spark, raw, lake, "2024-01-28")
     expected = events_frame(spark, LINES).where("date = '2024-01-28'")
-    assert rows(got.collect()) == rows(lake_plans.LAKE_COLUMNS and [
+    assert got.columns == lake_plans.LAKE_COLUMNS
+    assert rows(got.collect()) == rows([
         (r["event_id"], r["date"], r["event_type"], r["event"]["message_from"], r["event"]["message_channel_to"],
          r["event"]["tags"], r["event"]["datetime"]) for r in expected.collect()])
     assert os.path.isdir(os.path.join(lake, "date=2024-01-28", "event_type=__HIVE_DEFAULT_PARTITION__"))

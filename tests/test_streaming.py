@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from eventlake.plans import orders, tags
+from eventlake.plans import orders
 from eventlake.sources.text import text_file_stream
 from eventlake.sources.topic import RECORD_SCHEMA, record_file_stream
 from eventlake.streaming import orders as order_stream
