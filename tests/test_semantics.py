@@ -250,3 +250,38 @@ def test_top_authors_share_and_ties(spark):
     rows = [(i, D("2024-01-01"), "message", event(a, 1)) for i, a in enumerate([5, 5, 3, 3, 4], start=1)]
     got = [tuple(r) for r in activity.top_authors_daily(events_frame(spark, rows), k=2).orderBy("rank").collect()]
     assert got == [(D("2024-01-01"), 1, 3, 2, 0.4), (D("2024-01-01"), 2, 5, 2, 0.4)]
+
+
+def _python_ping(raw: bytes | None):
+    """Brute-force decoding of one ping value, field by field."""
+    import math
+
+    if raw is None:
+        return (None, None, None, None)
+    try:
+        v = json.loads(raw.decode("utf-8"))
+    except ValueError:
+        return (None, None, None, None)
+    if not isinstance(v, dict):
+        return (None, None, None, None)
+
+    def num(x):
+        return float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+
+    lat, lon, ts = num(v.get("lat")), num(v.get("lon")), num(v.get("timestamp"))
+    client = v.get("client_id") if isinstance(v.get("client_id"), str) else None
+    second = int(ts) if ts is not None and not math.isnan(ts) and -62135596801 < ts < 253402300800 else None
+    return (lat, lon, second, client)
+
+
+def test_ping_decoding_matches_brute_force_on_odd_rows(spark, odd_tables):
+    import math
+
+    records = spark.read.parquet(f"{odd_tables}/location_pings.parquet")
+    got = {(r[0], r[1]): tuple(r[2:]) for r in pings.decode_pings(records).select(
+        "partition", "offset", "lat", "lon", F.unix_seconds("timestamp"), "client_id").collect()}
+    for r in records.select("partition", "offset", "value").collect():
+        expected = _python_ping(r["value"])
+        actual = got[(r["partition"], r["offset"])]
+        for a, e in zip(actual, expected):
+            assert (a is None and e is None) or a == e or (math.isnan(a) and math.isnan(e))
