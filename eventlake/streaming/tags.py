@@ -11,10 +11,16 @@ from eventlake.functions.time import lookback_dates
 from eventlake.plans.tags import windowed_tag_authors
 from eventlake.sources.lake import partition_dates
 from eventlake.operators.relational import remove_matching
-from eventlake.session import path_exists
+from eventlake.session import hadoop_fs, path_exists
 from eventlake.sources.events import EVENT_STRUCT, channel_messages, tag_rows
 from eventlake.streaming.runner import drain
 
+PAIRS_SCHEMA = T.StructType([
+    T.StructField("tag", T.StringType()),
+    T.StructField("message_from", T.LongType()),
+    T.StructField("date", T.DateType()),
+])
+
 LAKE_FILE_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("event", EVENT_STRUCT),
@@ -46,12 +52,16 @@ def stream_tag_candidates(spark: SparkSession, messages: DataFrame, verified: Da
                    .select("date", "tag", "message_from").distinct())
         triples.write.mode("append").partitionBy("date").parquet(pairs_root)
         arrived = sorted(r[0] for r in batch.select("date").distinct().collect())
+        for d in arrived:
+            # A day counts as present even when none of its messages carries a tag.
+            fs, jpath = hadoop_fs(spark, f"{pairs_root}/date={d.isoformat()}")
+            fs.mkdirs(jpath)
         have = set(partition_dates(spark, pairs_root))
         ends = [d for d in arrived if all(x in have for x in lookback_dates(d, depth))]
         if not ends:
             return
         needed = sorted({x for d in ends for x in lookback_dates(d, depth)})
-        window = spark.read.option("basePath", pairs_root).parquet(
+        window = spark.read.schema(PAIRS_SCHEMA).option("basePath", pairs_root).parquet(
             *[f"{pairs_root}/date={x.isoformat()}" for x in needed])
         counts = (windowed_tag_authors(window.withColumn("tags", F.array("tag")), depth, ends)
                   .where(F.col("suggested_count") >= F.lit(int(threshold))))
