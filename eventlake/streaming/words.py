@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.text import split_tokens
 from eventlake.functions.time import utc_hour
+from eventlake.session import list_dir_names, path_exists
 from eventlake.streaming.runner import drain
 
 
@@ -24,22 +25,38 @@ def hourly_counts(lines: DataFrame) -> DataFrame:
                  .groupBy("window_start", "words").count())
 
 
-def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
+def batch_dir(output: str, batch_id: int) -> str:
+    return f"{output.rstrip('/')}/batch={batch_id:010d}"
+
+
+def _complete(path: str) -> Callable[[DataFrame, int], None]:
+    """Each micro-batch's complete result goes to its own folder under ``path``; a retried
+    batch rewrites only its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(batch_dir(path, batch_id))
     return write
 
 
+def read_complete_output(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The newest committed complete result written under ``output``."""
+    done = [n for n in list_dir_names(spark, output)
+            if n.startswith("batch=") and path_exists(spark, f"{output.rstrip('/')}/{n}/_SUCCESS")]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{output.rstrip('/')}/{max(done)}")
+
+
 def stream_word_count(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Complete counts, rewritten to ``output`` after each micro-batch; state in ``checkpoint``."""
+    """Complete counts after each micro-batch under ``output`` (read the newest with
+    :func:`read_complete_output`); state in ``checkpoint``."""
     w = (running_counts(lines).writeStream.outputMode("complete")
-         .foreachBatch(_overwrite(output)).option("checkpointLocation", checkpoint))
+         .foreachBatch(_complete(output)).option("checkpointLocation", checkpoint))
     return drain(w)
 
 
 def stream_word_counts_hourly(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     w = (hourly_counts(lines).writeStream.outputMode("complete")
-         .foreachBatch(_overwrite(output)).option("checkpointLocation", checkpoint))
+         .foreachBatch(_complete(output)).option("checkpointLocation", checkpoint))
     return drain(w)
 
 
@@ -63,7 +80,7 @@ def stream_unknown_words(lines: DataFrame, load_dictionary: Callable[[], DataFra
     production), so each batch sees the dictionary as it is then.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        unknown_words(batch, load_dictionary()).write.mode("overwrite").parquet(output)
+        unknown_words(batch, load_dictionary()).write.mode("overwrite").parquet(batch_dir(output, batch_id))
 
     w = (running_counts(lines).writeStream.outputMode("complete")
          .foreachBatch(write).option("checkpointLocation", checkpoint))

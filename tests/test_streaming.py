@@ -29,11 +29,12 @@ def test_word_count_across_batches_and_restart(spark, scratch):
     _write_text(f"{src}/f1.txt", ["a,b,a"], 1_700_000_000)
     _write_text(f"{src}/f2.txt", ["c, b,"], 1_700_000_100)
     word_stream.stream_word_count(text_file_stream(spark, src, 1), out, ck)
-    first = {r["words"]: r["count"] for r in spark.read.parquet(out).collect()}
+    schema = "words STRING, count BIGINT"
+    first = {r["words"]: r["count"] for r in word_stream.read_complete_output(spark, out, schema).collect()}
     assert first == {"a": 2, "b": 1, "c": 1, " b": 1, "": 1}
     _write_text(f"{src}/f3.txt", ["d,a"], 1_700_000_200)
     word_stream.stream_word_count(text_file_stream(spark, src, 1), out, ck)
-    final = {r["words"]: r["count"] for r in spark.read.parquet(out).collect()}
+    final = {r["words"]: r["count"] for r in word_stream.read_complete_output(spark, out, schema).collect()}
     assert final == {"a": 3, "b": 1, "c": 1, " b": 1, "": 1, "d": 1}
 
 
@@ -42,12 +43,14 @@ def test_unknown_words_read_dictionary_each_batch(spark, scratch):
     spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id BIGINT, words STRING").write.parquet(dict_path)
     _write_text(f"{src}/f1.txt", ["a,b,a", "c, b,"], 1_700_000_000)
     word_stream.stream_unknown_words(text_file_stream(spark, src, 1), lambda: spark.read.parquet(dict_path), out, ck)
-    assert sorted(r[0] for r in spark.read.parquet(out).collect()) == ["", " b", "c"]
+    assert sorted(r[0] for r in word_stream.read_complete_output(spark, out, "words STRING").collect()) == \
+        ["", " b", "c"]
     spark.createDataFrame([(3, "c"), (4, "d")], "id BIGINT, words STRING").write.mode("append").parquet(dict_path)
     _write_text(f"{src}/f2.txt", ["d,a"], 1_700_000_100)
     word_stream.stream_unknown_words(text_file_stream(spark, src, 1), lambda: spark.read.parquet(dict_path), out, ck)
     # "c" still has its NULL-id entry; "d" is known now.
-    assert sorted(r[0] for r in spark.read.parquet(out).collect()) == ["", " b", "c"]
+    assert sorted(r[0] for r in word_stream.read_complete_output(spark, out, "words STRING").collect()) == \
+        ["", " b", "c"]
 
 
 def _record_file(spark, path: str, values: list[str | None], first_offset: int, mtime: int) -> None:
