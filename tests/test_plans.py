@@ -63,3 +63,38 @@ def test_lake_reader_lists_only_requested_partitions(spark, scratch):
     assert files and all(("date=2024-01-27/event_type=message" in f) or ("date=2024-01-28/event_type=message" in f)
                          for f in files)
     assert {r["date"] for r in df.select("date").distinct().collect()} == {D("2024-01-27"), D("2024-01-28")}
+
+
+def _first_exchange_input(text: str) -> str:
+    """The plan text below the first (deepest-listed last) shuffle exchange."""
+    return text[text.rfind("Exchange hashpartitioning"):]
+
+
+def test_distinct_author_counts_combine_before_the_shuffle(spark):
+    from tests.events_data import event
+
+    # Made-up skew: one tag carries a third of all rows.
+    rows = [(i, D("2024-01-01"), "message", event(i % 50, 1, ["hot"] if i % 3 == 0 else [f"t{i % 40}"]))
+            for i in range(3000)]
+    df = tags.tag_author_counts(events_frame(spark, rows))
+    text = plan(df)
+    below = _first_exchange_input(text)
+    assert "HashAggregate" in below, "values must be combined map-side before the first shuffle"
+    counts = {r["tag"]: r["authors"] for r in df.collect()}
+    assert counts["hot"] == 50
+
+
+def test_per_client_windows_are_split_by_time_bucket(spark):
+    import datetime as dt
+
+    from eventlake.operators.sessions import sessionize
+
+    # Made-up skew: one client sends a third of all pings.
+    pts = [("gateway" if i % 3 == 0 else f"c{i % 20}",
+            dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=37 * i)) for i in range(3000)]
+    df = spark.createDataFrame(pts, "client STRING, ts TIMESTAMP")
+    out = sessionize(df, "client", "ts", 1800)
+    text = plan(out)
+    first_window = text[text.rfind("Window ["):]
+    assert "_bucket" in first_window.split("\n")[0]
+    assert out.where("client = 'gateway'").count() == 1
