@@ -32,7 +32,7 @@ BUCKET_COL = "b"
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], schema: T.StructType,
                  num_buckets: int | None = None, rows_per_bucket: int = 1_000_000, max_buckets: int = 8192,
-                 writers: int = 64):
+                 writers_per_bucket: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key_cols = list(key_cols)
@@ -40,7 +40,7 @@ class SnapshotTable:
         self.requested_buckets = num_buckets
         self.rows_per_bucket = rows_per_bucket
         self.max_buckets = max_buckets
-        self.writers = writers
+        self.writers_per_bucket = writers_per_bucket
 
     # -- manifests -----------------------------------------------------------------------
 
@@ -110,11 +110,15 @@ class SnapshotTable:
         version = self._next_version()
         target = f"{self.root}/v={version:010d}"
         with_bucket = rows.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket(num_buckets))
-        # Several writers per bucket when buckets are few, split by a second, deterministic
-        # hash of the key, so a table that outgrew its bucket count is still written in parallel.
-        splits = max(1, self.writers // num_buckets)
-        sub = F.pmod(F.xxhash64(F.lit("split"), *[F.col(c) for c in self.key_cols]), F.lit(splits))
-        with_bucket.repartition(BUCKET_COL, sub).write.partitionBy(BUCKET_COL).parquet(target)
+        # ``writers_per_bucket`` > 1 splits each bucket by a second, deterministic hash of the
+        # key, so a table that outgrew its bucket count is still written in parallel.
+        if self.writers_per_bucket > 1:
+            sub = F.pmod(F.xxhash64(F.lit("split"), *[F.col(c) for c in self.key_cols]),
+                         F.lit(self.writers_per_bucket))
+            with_bucket = with_bucket.repartition(BUCKET_COL, sub)
+        else:
+            with_bucket = with_bucket.repartition(BUCKET_COL)
+        with_bucket.write.partitionBy(BUCKET_COL).parquet(target)
         written = [int(n.split("=")[1]) for n in list_dir_names(self.spark, target) if n.startswith(f"{BUCKET_COL}=")]
         manifest = dict(base)
         manifest.update({b: version for b in written})
