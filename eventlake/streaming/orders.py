@@ -55,6 +55,8 @@ class OrderService:
     run_tag: str = field(default="run")
     # Largest set of referenced document keys that is broadcast to filter the documents.
     broadcast_keys: int = 1_000_000
+    # Shuffle partitions of each micro-batch's jobs (None: the session's setting).
+    partitions: int | None = None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"{self.run_tag}-{batch_id:010d}"
@@ -84,12 +86,12 @@ class OrderService:
 
     def run(self, records: DataFrame, checkpoint: str) -> StreamingQuery:
         """Consume everything available, then stop."""
-        return drain(self.writer(records, checkpoint))
+        return drain(self.writer(records, checkpoint), self.spark, self.partitions)
 
     def run_paced(self, records: DataFrame, checkpoint: str, interval: str = "25 seconds") -> StreamingQuery:
         """One micro-batch per ``interval``; the per-batch record cap comes from the
         source (``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``)."""
-        return run_paced(self.writer(records, checkpoint), interval)
+        return run_paced(self.writer(records, checkpoint), interval, spark=self.spark, partitions=self.partitions)
 
     def staging(self) -> DataFrame:
         return staging_table(self.spark, self.staging_root).read()

@@ -30,16 +30,17 @@ def dedup_pings_bounded(records: DataFrame, lateness: str = "1 hour") -> DataFra
     return decoded.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["client_id", "timestamp"])
 
 
-def stream_location_pings(records: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def stream_location_pings(records: DataFrame, output: str, checkpoint: str,
+                          partitions: int | None = None) -> StreamingQuery:
     """Append each new distinct ping once to Parquet at ``output``; exactly once with the
     checkpoint, also across restarts."""
     w = (dedup_pings(records).writeStream.outputMode("append").format("parquet")
          .option("path", output).option("checkpointLocation", checkpoint))
-    return drain(w)
+    return drain(w, records.sparkSession, partitions)
 
 
 def stream_location_pings_bounded(records: DataFrame, output: str, checkpoint: str,
-                                  lateness: str = "1 hour") -> StreamingQuery:
+                                  lateness: str = "1 hour", partitions: int | None = None) -> StreamingQuery:
     w = (dedup_pings_bounded(records, lateness).writeStream.outputMode("append").format("parquet")
          .option("path", output).option("checkpointLocation", checkpoint))
-    return drain(w)
+    return drain(w, records.sparkSession, partitions)

@@ -3,29 +3,57 @@
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def drain(writer: DataStreamWriter) -> StreamingQuery:
+@contextmanager
+def shuffle_partitions(spark: SparkSession | None, n: int | None):
+    """Run a query with ``n`` shuffle partitions (the state partitions of a stateful stream,
+    fixed by its first run), restoring the session's value afterwards."""
+    if spark is None or n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def drain(writer: DataStreamWriter, spark: SparkSession | None = None,
+          partitions: int | None = None) -> StreamingQuery:
     """Process everything available now (respecting per-trigger limits), then stop.
 
-    Raises the query's exception if a micro-batch failed.
+    With ``partitions``, the query (and its state, on a first run) uses that many
+    shuffle partitions. Raises the query's exception if a micro-batch failed.
     """
-    q = writer.trigger(availableNow=True).start()
-    try:
-        q.awaitTermination()
-    finally:
-        q.stop()
+    with shuffle_partitions(spark, partitions):
+        q = writer.trigger(availableNow=True).start()
+        try:
+            q.awaitTermination()
+        finally:
+            q.stop()
     if q.exception() is not None:
         raise q.exception()
     return q
 
 
 def run_paced(writer: DataStreamWriter, interval: str, idle_batches_to_stop: int = 1,
-              timeout_seconds: float | None = None) -> StreamingQuery:
+              timeout_seconds: float | None = None, spark: SparkSession | None = None,
+              partitions: int | None = None) -> StreamingQuery:
     """Run with a processing-time trigger (one micro-batch per ``interval``) until a
     trigger finds no new data, then stop."""
+    with shuffle_partitions(spark, partitions):
+        return _run_paced(writer, interval, idle_batches_to_stop, timeout_seconds)
+
+
+def _run_paced(writer: DataStreamWriter, interval: str, idle_batches_to_stop: int,
+               timeout_seconds: float | None) -> StreamingQuery:
     q = writer.trigger(processingTime=interval).start()
     started = time.monotonic()
     try:

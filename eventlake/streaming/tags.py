@@ -38,7 +38,8 @@ def lake_message_stream(spark: SparkSession, lake_root: str, max_files_per_trigg
 
 
 def stream_tag_candidates(spark: SparkSession, messages: DataFrame, verified: DataFrame, pairs_root: str,
-                          output: str, checkpoint: str, depth: int = 7, threshold: int = 100) -> StreamingQuery:
+                          output: str, checkpoint: str, depth: int = 7, threshold: int = 100,
+                          partitions: int | None = None) -> StreamingQuery:
     """Candidates for each arriving day D over D-depth+1..D, written to ``output/date=D``.
 
     Each micro-batch appends the distinct (day, tag, author) triples it brings to
@@ -69,7 +70,8 @@ def stream_tag_candidates(spark: SparkSession, messages: DataFrame, verified: Da
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("date").parquet(output))
 
-    return drain(messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
+    return drain(messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint),
+                 spark, partitions)
 
 
 def read_streamed_candidates(spark: SparkSession, output: str) -> DataFrame:
@@ -101,8 +103,8 @@ def tag_trend_windows(messages: DataFrame, lateness: str = "1 day", window: str
 
 
 def stream_tag_trend_windows(messages: DataFrame, output: str, checkpoint: str,
-                             lateness: str = "1 day") -> StreamingQuery:
+                             lateness: str = "1 day", partitions: int | None = None) -> StreamingQuery:
     w = (tag_trend_windows(messages, lateness).writeStream.outputMode("append").format("parquet")
          .option("path", output).option("checkpointLocation", checkpoint))
-    return drain(w)
+    return drain(w, messages.sparkSession, partitions)
 

@@ -46,18 +46,20 @@ def read_complete_output(spark: SparkSession, output: str, schema: str) -> DataF
     return spark.read.schema(schema).parquet(f"{output.rstrip('/')}/{max(done)}")
 
 
-def stream_word_count(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def stream_word_count(lines: DataFrame, output: str, checkpoint: str,
+                      partitions: int | None = None) -> StreamingQuery:
     """Complete counts after each micro-batch under ``output`` (read the newest with
     :func:`read_complete_output`); state in ``checkpoint``."""
     w = (running_counts(lines).writeStream.outputMode("complete")
          .foreachBatch(_complete(output)).option("checkpointLocation", checkpoint))
-    return drain(w)
+    return drain(w, lines.sparkSession, partitions)
 
 
-def stream_word_counts_hourly(lines: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def stream_word_counts_hourly(lines: DataFrame, output: str, checkpoint: str,
+                              partitions: int | None = None) -> StreamingQuery:
     w = (hourly_counts(lines).writeStream.outputMode("complete")
          .foreachBatch(_complete(output)).option("checkpointLocation", checkpoint))
-    return drain(w)
+    return drain(w, lines.sparkSession, partitions)
 
 
 def unknown_words(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def unknown_words(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def stream_unknown_words(lines: DataFrame, load_dictionary: Callable[[], DataFrame], output: str,
-                         checkpoint: str) -> StreamingQuery:
+                         checkpoint: str, partitions: int | None = None) -> StreamingQuery:
     """Complete list of unknown tokens after each micro-batch.
 
     ``load_dictionary`` is called inside every micro-batch (a JDBC read in
@@ -84,4 +86,4 @@ def stream_unknown_words(lines: DataFrame, load_dictionary: Callable[[], DataFra
 
     w = (running_counts(lines).writeStream.outputMode("complete")
          .foreachBatch(write).option("checkpointLocation", checkpoint))
-    return drain(w)
+    return drain(w, lines.sparkSession, partitions)

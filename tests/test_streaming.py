@@ -122,3 +122,13 @@ def test_order_service_retry_and_replay_converge(spark, scratch):
     outcomes = spark.read.parquet(f"{base}/outcomes").where("batch LIKE 'run-%'")
     assert outcomes.count() == 5
     assert orders.STAGING_COLUMNS == svc.staging().columns
+
+
+def test_stream_state_partitions_are_set_per_query(spark, scratch):
+    src, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    _write_text(f"{src}/f1.txt", ["a,b,a"], 1_700_000_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    word_stream.stream_word_count(text_file_stream(spark, src, 1), out, ck, partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = os.path.join(ck, "state", "0")
+    assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
