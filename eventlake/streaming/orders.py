@@ -57,6 +57,8 @@ class OrderService:
     broadcast_keys: int = 1_000_000
     # Shuffle partitions of each micro-batch's jobs (None: the session's setting).
     partitions: int | None = None
+    # "reject" sets failing records aside; "fail" stops the batch (after staging) instead.
+    on_error: str = "reject"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"{self.run_tag}-{batch_id:010d}"
@@ -70,6 +72,10 @@ class OrderService:
             limit = self.broadcast_keys if 2 * records <= self.broadcast_keys else None
             classified = order_plans.classify_orders(decoded, self.load_documents(), limit).persist()
             try:
+                if self.on_error == "fail":
+                    bad = classified.where("outcome = 'rejected'").select("partition", "offset", "reason").first()
+                    if bad is not None:
+                        raise ValueError(f"order record {bad['partition']}/{bad['offset']} rejected: {bad['reason']}")
                 enriched = order_plans.enriched_orders(classified)
                 publish_messages(order_plans.enriched_message(enriched), self.published, self.kafka_options, tag)
                 if self.enriched is not None:

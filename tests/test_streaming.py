@@ -132,3 +132,20 @@ def test_stream_state_partitions_are_set_per_query(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = os.path.join(ck, "state", "0")
     assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
+
+
+def test_order_service_can_stop_on_the_first_reject(spark, scratch):
+    import pytest
+
+    first, second = _order_values()
+    src = os.path.join(scratch, "topic")
+    _record_file(spark, src, first, 0, 1_700_000_000)
+    docs = spark.createDataFrame([("u1", '{"name":"U","login":"u"}'), ("r1", '{"name":"R"}')],
+                                 "key STRING, value STRING")
+    base = os.path.join(scratch, "svc")
+    svc = order_stream.OrderService(spark, f"{base}/staging", lambda: docs, f"{base}/published",
+                                    f"{base}/rejects", f"{base}/outcomes", on_error="fail")
+    with pytest.raises(Exception, match="unknown_user"):
+        svc.run(record_file_stream(spark, src, 1), f"{base}/ck")
+    # Staging precedes the lookups, so the batch's orders were staged before it stopped.
+    assert {r["object_id"] for r in svc.staging().collect()} == {1, 2}
