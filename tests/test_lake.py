@@ -112,3 +112,27 @@ def test_day_groups_bound_bytes_and_days():
     days = [(D("2024-01-01") + dt.timedelta(days=i), size) for i, size in enumerate([5, 5, 20, 1, 1, 1, 1])]
     groups = lake_plans.day_groups(days, max_bytes=10, max_days=3)
     assert [len(g) for g in groups] == [2, 1, 3, 1]
+
+
+def test_tag_trend_windows_match_exact_counts_for_closed_days(spark, scratch):
+    raw, lake, out, ck = (os.path.join(scratch, n) for n in ("raw", "lake", "out", "ck"))
+    utc = dt.timezone.utc
+    rows = []
+    for i in range(60):
+        day = i % 3
+        when = dt.datetime(2024, 1, 1 + day, 10, i, tzinfo=utc)
+        rows.append((i, D("2024-01-01") + dt.timedelta(days=day), "message",
+                     event(i % 7, 1, ["x", "y"] if i % 2 else ["x"], when=when)))
+    _raw(spark, raw, rows)
+    for d in [D("2024-01-01"), D("2024-01-02"), D("2024-01-03")]:
+        lake_plans.lake_backfill(spark, raw, lake, parallel_days=1, dates=[d])
+    tag_stream.stream_tag_trend_windows(tag_stream.lake_message_stream(spark, lake, 1), out, ck, "1 hour", 2)
+    got = {(r["window_start"].date(), r["tag"]): r["authors"]
+           for r in spark.read.parquet(out).collect()}
+    expected: dict = {}
+    for _, _, _, ev in rows:
+        key_day = ev[11].date()
+        for tag in ev[5]:
+            expected.setdefault((key_day, tag), set()).add(ev[1])
+    closed = {k: len(v) for k, v in expected.items() if k[0] < dt.date(2024, 1, 3)}
+    assert got == closed
