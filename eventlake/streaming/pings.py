@@ -23,11 +23,13 @@ def dedup_pings(records: DataFrame) -> DataFrame:
 def dedup_pings_bounded(records: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """De-duplication whose state is evicted behind an event-time watermark.
 
-    Pings whose second is older than the watermark (the latest second seen minus
-    ``lateness``) are dropped, and so are pings without a valid second.
+    The key holds the event-time second itself, so state for a key is evicted once the
+    watermark (the latest second seen minus ``lateness``) passes it: state stays bounded
+    by the lateness window. Repeats inside the window are dropped, as are pings without
+    a valid second; a ping older than the watermark is not matched against evicted state.
     """
     decoded = decode_pings(records).select(*PING_COLUMNS).where("timestamp IS NOT NULL")
-    return decoded.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["client_id", "timestamp"])
+    return decoded.withWatermark("timestamp", lateness).dropDuplicates(["client_id", "timestamp"])
 
 
 def stream_location_pings(records: DataFrame, output: str, checkpoint: str,

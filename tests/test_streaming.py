@@ -149,3 +149,18 @@ def test_order_service_can_stop_on_the_first_reject(spark, scratch):
         svc.run(record_file_stream(spark, src, 1), f"{base}/ck")
     # Staging precedes the lookups, so the batch's orders were staged before it stopped.
     assert {r["object_id"] for r in svc.staging().collect()} == {1, 2}
+
+
+def test_bounded_ping_dedup_drops_repeats_within_the_bound(spark, scratch):
+    src, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    base = 1_700_000_000
+    _record_file(spark, src, [f'{{"client_id":"a","timestamp":{base + s},"lat":1,"lon":2}}' for s in (0, 5, 5.5, 10)],
+                 0, 1_700_000_000)
+    _record_file(spark, src, [f'{{"client_id":"a","timestamp":{base - 7200},"lat":1,"lon":2}}',
+                              f'{{"client_id":"a","timestamp":{base + 5},"lat":3,"lon":3}}',
+                              f'{{"client_id":"a","timestamp":{base + 20},"lat":1,"lon":2}}'], 4, 1_700_000_100)
+    ping_stream.stream_location_pings_bounded(record_file_stream(spark, src, 1), out, ck, "1 hour", 2)
+    got = sorted(r[0] - base for r in spark.read.parquet(out).select(F.unix_seconds("timestamp")).collect())
+    # The repeat of second 5 in the later batch is dropped; seconds are never emitted twice.
+    assert [t for t in got if t >= 0] == [0, 5, 10, 20]
+    assert len(got) == len(set(got))
