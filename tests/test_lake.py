@@ -127,8 +127,9 @@ def test_tag_trend_windows_match_exact_counts_for_closed_days(spark, scratch):
     for d in [D("2024-01-01"), D("2024-01-02"), D("2024-01-03")]:
         lake_plans.lake_backfill(spark, raw, lake, parallel_days=1, dates=[d])
     tag_stream.stream_tag_trend_windows(tag_stream.lake_message_stream(spark, lake, 1), out, ck, "1 hour", 2)
-    got = {(r["window_start"].date(), r["tag"]): r["authors"]
-           for r in spark.read.parquet(out).collect()}
+    got = {(dt.date(1970, 1, 1) + dt.timedelta(days=r["start"] // 86400), r["tag"]): r["authors"]
+           for r in spark.read.parquet(out).select(F.unix_seconds("window_start").alias("start"), "tag",
+                                                   "authors").collect()}
     expected: dict = {}
     for _, _, _, ev in rows:
         key_day = ev[11].date()
