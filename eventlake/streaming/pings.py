@@ -26,7 +26,9 @@ def dedup_pings_bounded(records: DataFrame, lateness: str = "1 hour") -> DataFra
     The key holds the event-time second itself, so state for a key is evicted once the
     watermark (the latest second seen minus ``lateness``) passes it: state stays bounded
     by the lateness window. Repeats inside the window are dropped, as are pings without
-    a valid second; a ping older than the watermark is not matched against evicted state.
+    a valid second, and pings older than the watermark: Spark checks input rows against
+    the watermark of the previous micro-batch, so the bound takes effect one batch after
+    the watermark has moved.
     """
     decoded = decode_pings(records).select(*PING_COLUMNS).where("timestamp IS NOT NULL")
     return decoded.withWatermark("timestamp", lateness).dropDuplicates(["client_id", "timestamp"])

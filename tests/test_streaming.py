@@ -151,7 +151,7 @@ def test_order_service_can_stop_on_the_first_reject(spark, scratch):
     assert {r["object_id"] for r in svc.staging().collect()} == {1, 2}
 
 
-def test_bounded_ping_dedup_drops_repeats_within_the_bound(spark, scratch):
+def test_bounded_ping_dedup_drops_repeats_and_late_pings(spark, scratch):
     src, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
     base = 1_700_000_000
     _record_file(spark, src, [f'{{"client_id":"a","timestamp":{base + s},"lat":1,"lon":2}}' for s in (0, 5, 5.5, 10)],
@@ -159,8 +159,12 @@ def test_bounded_ping_dedup_drops_repeats_within_the_bound(spark, scratch):
     _record_file(spark, src, [f'{{"client_id":"a","timestamp":{base - 7200},"lat":1,"lon":2}}',
                               f'{{"client_id":"a","timestamp":{base + 5},"lat":3,"lon":3}}',
                               f'{{"client_id":"a","timestamp":{base + 20},"lat":1,"lon":2}}'], 4, 1_700_000_100)
+    _record_file(spark, src, [f'{{"client_id":"a","timestamp":{base - 9000},"lat":1,"lon":2}}',
+                              f'{{"client_id":"a","timestamp":{base + 30},"lat":1,"lon":2}}'], 7, 1_700_000_200)
     ping_stream.stream_location_pings_bounded(record_file_stream(spark, src, 1), out, ck, "1 hour", 2)
     got = sorted(r[0] - base for r in spark.read.parquet(out).select(F.unix_seconds("timestamp")).collect())
-    # The repeat of second 5 in the later batch is dropped; seconds are never emitted twice.
-    assert [t for t in got if t >= 0] == [0, 5, 10, 20]
-    assert len(got) == len(set(got))
+    # The repeat of second 5 is dropped; the late ping of the third batch is older than the
+    # watermark Spark applies to that batch and is dropped too (the second batch's is not,
+    # since input rows are checked against the previous batch's watermark).
+    assert [t for t in got if t >= 0] == [0, 5, 10, 20, 30]
+    assert -9000 not in got and len(got) == len(set(got))
