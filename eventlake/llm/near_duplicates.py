@@ -125,17 +125,31 @@ def _version(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def _candidates(texts: DataFrame, depth: int, turn: int) -> DataFrame:
-    """Pairs of each text with the first one that has the same ``depth`` consecutive sketches.
-
-    Which one is first changes with each ``turn``.
-    """
+def _keys(texts: DataFrame, depth: int) -> DataFrame:
+    """A row for each text and run of ``depth`` consecutive sketches, counted round."""
     turned = [F.xxhash64(F.lit(i), *[F.get("sketch", F.lit((i + j) % SKETCHES)) for j in range(depth)])
               for i in range(SKETCHES)]
-    keys = texts.select("version", F.explode(F.array(*turned)).alias("key"))
-    rank = F.struct(F.xxhash64("version", F.lit(turn)).alias("rank"), F.col("version").alias("other"))
-    first = keys.groupBy("key").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return (keys.join(first.select("key", "first.other"), "key").where(F.col("version") != F.col("other"))
+    return texts.select("version", F.explode(F.array(*turned)).alias("key"))
+
+
+def _with_company(texts: DataFrame) -> DataFrame:
+    """Texts that have a sketch in common with others, and how many others over all sketches."""
+    keys = _keys(texts, 1)
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return texts.join(keys.join(shared, "key").groupBy("version").agg(F.sum("n").alias("company")), "version")
+
+
+def _candidates(leaders: DataFrame, followers: DataFrame, depth: int, turn: int) -> DataFrame:
+    """Pairs of each follower with the first leader that has the same ``depth`` consecutive sketches.
+
+    At first, leaders with most company come first: of a text and its edits that is the text,
+    which is closer to each edit than they are to each other. Later every group of equal
+    sketches has a random order of its own.
+    """
+    rank = F.xxhash64("version", "key", F.lit(turn)) if turn else -F.col("company")
+    keys = _keys(leaders, depth) if turn else _keys(leaders, depth).join(leaders.select("version", "company"), "version")
+    first = keys.groupBy("key").agg(F.min(F.struct(rank.alias("rank"), F.col("version").alias("other"))).alias("first"))
+    return (_keys(followers, depth).join(first.select("key", "first.other"), "key").where(F.col("version") != F.col("other"))
                 .select(F.least("version", "other").alias("one"), F.greatest("version", "other").alias("two")).distinct())
 
 
@@ -151,7 +165,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     columns are ignored; an empty table gives an empty table.
 
     Each text is compared with the first of every group of equal sketches, and where that
-    one proves different, with others in the later turns. Groups therefore cost
+    one proves different, with others of the group in the later turns. Groups therefore cost
     as many comparisons as they have members, whatever their size.
     """
     work_root(docs.sparkSession)
@@ -162,10 +176,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                  .select("version", "first.*").checkpoint())
     body = docs.select("version", order.alias("id"), "text").repartition("version", "id")
     links = docs.sparkSession.createDataFrame([], "one binary, two binary")
-    worded = texts.where(F.get("sketch", F.lit(0)) != 0)
-    seen = links
+    leaders = _with_company(texts.where(F.get("sketch", F.lit(0)) != 0)).checkpoint()
+    followers, seen = leaders, links
     for turn, depth in enumerate(DEPTHS):
-        pairs = _candidates(worded, depth, turn).join(seen, ["one", "two"], "left_anti")
+        pairs = _candidates(leaders, followers, depth, turn).join(seen, ["one", "two"], "left_anti")
         for side in ("one", "two"):
             known = texts.select(F.col("version").alias(side), F.col("id").alias(f"{side}_id"))
             pairs = pairs.join(known, side)
@@ -178,7 +192,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         seen = seen.union(judged.select("one", "two"))
         # Texts that differ from a group's first may still have near copies in the group.
         doubtful = judged.where(~F.col("alike")).select(F.explode(F.array("one", "two")).alias("version")).distinct()
-        worded = worded.join(doubtful, "version", "left_semi")
+        followers = followers.join(doubtful, "version", "left_semi")
     label = connected_components(links, "one", "two").withColumnRenamed("node", "version")
     labelled = texts.select("version", "id").join(label, "version", "left").select(
         "version", "id", F.coalesce("component", "version").alias("component"))

@@ -42,12 +42,16 @@ def test_classes_hold_all_links(spark):
 
 
 def test_odd_rows_keep_one_of_each_class(spark):
-    docs = documents(spark, odd_texts())
+    texts = odd_texts()
+    docs = documents(spark, texts)
     rows = near_duplicates.near_duplicates(docs).collect()
     assert len(rows) == docs.count()
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert kept.count() == len({(r["class_id"], bytes(r["version"]) if r["class_id"] is None else b"") for r in rows})
+    # The only near copies are those of the text without an id, which give way to one that has an id.
+    different = {(t[1] if isinstance(t, tuple) else t) or "" for t in texts}
+    without_id = next(t[1] for t in texts if isinstance(t, tuple) and t[0] is None)
+    assert sorted(r["text"] or "" for r in kept.collect()) == sorted(different - {without_id})
     assert near_duplicates.without_near_duplicates(documents(spark, [])).count() == 0
 
 
