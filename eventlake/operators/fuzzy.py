@@ -44,6 +44,9 @@ def nearest_words(queries: DataFrame, query_col: str, candidates: DataFrame, can
     """
     q = queries.select(F.col(query_col).alias("q")).distinct()
     c = candidates.select(F.col(cand_col).alias("c")).distinct()
+    # Longer strings can't match, and the number of variants grows with the square of the length.
+    longest = c.agg(F.max(F.char_length("c"))).first()[0] or 0
+    q = q.where(F.char_length("q") <= longest + max_distance)
     qv = q.select("q", F.explode(deletion_variants(F.col("q"), max_distance)).alias("v"))
     cv = c.select("c", F.explode(deletion_variants(F.col("c"), max_distance)).alias("v"))
     pairs = qv.join(cv, "v").select("q", "c").distinct()

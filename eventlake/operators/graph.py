@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.session import work_root
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_iterations: int = 200) -> DataFrame:
@@ -19,6 +21,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     Returns ``(node, component)``.
     """
+    work_root(edges.sparkSession)
     e = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
               .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))))
     adj = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()

@@ -44,12 +44,11 @@ def channel_daily_activity(events: DataFrame) -> DataFrame:
                 .when(F.col("event_type") == "subscription", F.col("event.subscription_channel")))
     author = F.when(F.col("event_type") == "message", F.col("event.message_from"))
     rows = (events.select(channel.alias("channel_id"), "date", "event_type", "event_id", author.alias("author"))
-                  .where(F.col("channel_id").isNotNull())
-                  .distinct())
+                  .where(F.col("channel_id").isNotNull()))
     return rows.groupBy("channel_id", "date").agg(
-        F.count(F.when(F.col("event_type") == "message", 1)).alias("messages"),
+        F.count_distinct(F.when(F.col("event_type") == "message", F.col("event_id"))).alias("messages"),
         F.count_distinct("author").alias("authors"),
-        F.count(F.when(F.col("event_type") == "subscription", 1)).alias("subscriptions"),
+        F.count_distinct(F.when(F.col("event_type") == "subscription", F.col("event_id"))).alias("subscriptions"),
     )
 
 

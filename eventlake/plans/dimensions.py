@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlake.session import new_work_dir, read_table
-from eventlake.sinks.tables import SnapshotTable
+from eventlake.sinks.tables import KeyedTable
 
 DOCUMENT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -23,7 +23,7 @@ def document_updates(documents: DataFrame) -> DataFrame:
                      .select("key", F.to_json("doc").alias("value")))
 
 
-def put_documents(store: SnapshotTable, updates: DataFrame) -> int:
+def put_documents(store: KeyedTable, updates: DataFrame) -> int:
     """Bulk put: each key's value is replaced by the update's; other keys are untouched."""
     latest = updates.groupBy("key").agg(F.last("value").alias("value"))
     return store.upsert(latest)
@@ -47,7 +47,7 @@ def renamed_users(documents: DataFrame, suffix: str) -> DataFrame:
 def kv_dimension_put(spark: SparkSession, store_root: str, documents: DataFrame) -> DataFrame:
     """Initialise the store from ``documents`` if empty, put the re-serialised update set,
     and return the store afterwards."""
-    store = SnapshotTable(spark, store_root, ["key"], DOCUMENT_SCHEMA)
+    store = KeyedTable(spark, store_root, ["key"], DOCUMENT_SCHEMA)
     store.initialize(documents)
     put_documents(store, document_updates(documents))
     return store.read()

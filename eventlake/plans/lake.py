@@ -21,7 +21,7 @@ from eventlake.session import hadoop_fs, path_exists
 from eventlake.sources.events import RAW_LINE_SCHEMA, lake_projection
 from eventlake.sources.lake import (
     TIMESTAMP_FORMAT, day_dir, latest_lake_date, partition_dates, read_lake, read_lake_days, read_raw_day,
-    read_raw_tree,
+    read_raw_tree, with_exact_type,
 )
 
 LAKE_COLUMNS = ["event_id", "date", "event_type", "message_from", "message_channel_to", "tags", "datetime"]
@@ -33,7 +33,7 @@ def write_lake_day(lines: DataFrame, lake_root: str, date: dt.date, mode: str =
     ``errorifexists`` fails and leaves an existing day untouched; ``overwrite``
     replaces the whole day directory.
     """
-    (lines.select("event_id", "event_type", "event")
+    (with_exact_type(lines).select("event_id", "event_type", "exact_type", "event")
           .write.mode(mode).partitionBy("event_type").parquet(day_dir(lake_root, date)))
 
 
@@ -43,7 +43,7 @@ def day_complete(spark: SparkSession, lake_root: str, date: dt.date) -> bool:
 
 def read_lake_day(spark: SparkSession, lake_root: str, date: dt.date | str) -> DataFrame:
     d = parse_date(date)
-    return lake_projection(spark.read.option("basePath", lake_root).parquet(day_dir(lake_root, d))).select(*LAKE_COLUMNS)
+    return lake_projection(read_lake(spark, lake_root, d)).select(*LAKE_COLUMNS)
 
 
 def partition_events(spark: SparkSession, raw_root: str, lake_root: str, date: dt.date | str | None = None,
@@ -111,7 +111,7 @@ def convert_days(spark: SparkSession, raw_root: str, lake_root: str, days: Seque
         try:
             if also is not None:
                 also(lines, group)
-            (keep(lines).select("event_id", "event", "date", "event_type")
+            (with_exact_type(keep(lines)).select("event_id", "event", "exact_type", "date", "event_type")
                  .write.mode("append").partitionBy("date", "event_type").parquet(lake_root))
         finally:
             if also is not None:

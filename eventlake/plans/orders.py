@@ -19,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.json import as_array, as_object, decode_utf8, has_key
+from eventlake.functions.json import (
+    as_array, as_object, decode_utf8, has_key, keep_last_of_repeated_keys, parse_document, strict_utf8,
+)
 from eventlake.functions.time import utc_date
 from eventlake.operators.relational import first_by_order, top_k_per_group
 from eventlake.session import read_table
@@ -64,8 +66,12 @@ def _is_integer(doc: Column, path: str) -> Column:
 
 
 def decode_orders(records: DataFrame) -> DataFrame:
-    """Parse each record's value once into a VARIANT and derive the envelope columns."""
-    doc = F.try_parse_json(decode_utf8("value"))
+    """Parse each record's value into a VARIANT and derive the envelope columns.
+
+    A value must be valid UTF-8 and hold one JSON value and nothing else.
+    """
+    keep_last_of_repeated_keys(records.sparkSession)
+    doc = parse_document(strict_utf8("value"))
     d = records.select("partition", "offset", F.col("timestamp").alias("broker_time"), "value", doc.alias("doc"))
     obj = as_object("doc")
     arr = as_array("doc")
@@ -132,17 +138,9 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def needed_documents(keys: DataFrame, documents: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
-    """Documents whose key is in ``keys`` (one column ``key``), before any JSON is parsed.
-
-    When the caller has checked that ``keys`` holds at most ``broadcast_limit`` rows (a
-    micro-batch under a per-trigger cap), the key set is broadcast so the document
-    snapshot is filtered where it is read; otherwise Spark plans the semi join by size.
-    """
-    k = keys.where(F.col("key").isNotNull()).distinct()
-    if broadcast_limit is not None:
-        k = F.broadcast(k)
-    return documents.join(k, "key", "left_semi")
+def needed_documents(keys: DataFrame, documents: DataFrame) -> DataFrame:
+    """Documents whose key is in ``keys`` (one column ``key``), before any JSON is parsed."""
+    return documents.join(keys.where(F.col("key").isNotNull()).distinct(), "key", "left_semi")
 
 
 def referenced_keys(decoded: DataFrame) -> DataFrame:
@@ -152,14 +150,14 @@ def referenced_keys(decoded: DataFrame) -> DataFrame:
     return users.unionByName(rests)
 
 
-def classify_orders(decoded: DataFrame, documents: DataFrame, broadcast_limit: int | None = None) -> DataFrame:
+def classify_orders(decoded: DataFrame, documents: DataFrame) -> DataFrame:
     """Adds user/restaurant lookups, ``outcome`` and ``reason`` to decoded records.
 
     Only the documents the records reference are parsed, and they are projected to
     their few needed fields before the two left joins; Spark chooses broadcast or
     sort-merge by size, and adaptive skew handling splits a hot restaurant's partition.
     """
-    docs = parse_documents(needed_documents(referenced_keys(decoded), documents, broadcast_limit))
+    docs = parse_documents(needed_documents(referenced_keys(decoded), documents))
     users = docs.select(F.col("key").alias("user_key"), F.col("name").alias("user_name"),
                         F.col("login").alias("user_login"),
                         (F.col("has_name") & F.col("has_login")).alias("user_ok"))

@@ -5,21 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventlake.functions.geo import haversine_km
-from eventlake.functions.json import decode_utf8
+from eventlake.functions.json import as_number, as_text, decode_utf8, keep_last_of_repeated_keys, parse_fields
 from eventlake.functions.time import epoch_to_second, utc_date, utc_hour
 from eventlake.operators.relational import first_by_order
 from eventlake.operators.sessions import consecutive_sum, sessionize
 from eventlake.session import read_table
 
-PING_SCHEMA = T.StructType([
-    T.StructField("lat", T.DoubleType()),
-    T.StructField("lon", T.DoubleType()),
-    T.StructField("timestamp", T.DoubleType()),
-    T.StructField("client_id", T.StringType()),
-])
+PING_FIELDS = ["lat", "lon", "timestamp", "client_id"]
 APPROX_RSD = 0.02
 LATE_SECONDS = 3600
 
@@ -31,16 +25,17 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_pings(records: DataFrame) -> DataFrame:
     """Kafka-shaped ping records to ``(partition, offset, broker_time, lat, lon, timestamp, client_id)``.
 
-    The value is parsed against a fixed schema: unparsable values give all-NULL
-    fields, a wrongly typed field is NULL alone. ``timestamp`` is the epoch truncated
+    Values that are not one JSON object give all-NULL fields; a field that is no number
+    (``client_id``: no string) is NULL alone. ``timestamp`` is the epoch truncated
     toward zero to a whole second, NULL when absent, NaN or out of range.
     """
-    p = F.from_json(decode_utf8("value"), PING_SCHEMA)
+    keep_last_of_repeated_keys(records.sparkSession)
+    p = parse_fields(decode_utf8("value"), PING_FIELDS)
     return (records.select("partition", "offset", F.col("timestamp").alias("broker_time"), p.alias("p"))
                    .select("partition", "offset", "broker_time",
-                           F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"),
-                           epoch_to_second(F.col("p.timestamp")).alias("timestamp"),
-                           F.col("p.client_id").alias("client_id")))
+                           as_number(F.col("p.lat")).alias("lat"), as_number(F.col("p.lon")).alias("lon"),
+                           epoch_to_second(as_number(F.col("p.timestamp"))).alias("timestamp"),
+                           as_text(F.col("p.client_id")).alias("client_id")))
 
 
 def first_seen_pings(decoded: DataFrame) -> DataFrame:

@@ -1,15 +1,13 @@
 """Keyed Parquet tables for upserts without a table format.
 
-Rows are spread over hash buckets of the key; their number is fixed when the table is
-first written (given, or about one bucket per ``rows_per_bucket`` initial rows) and is
-recorded in every manifest. Version ``N`` of a table
-writes only the buckets its update set touches, under ``v=N/b=<bucket>/``; a manifest
-``_manifests/N.json`` (written last, by rename) maps every bucket to the version that
-holds its current rows. Readers take the newest manifest, so they never see a
-half-written upsert, and an upsert that stops before its manifest leaves the table as it
-was. Applying the same update set twice gives the same content, so a retried
-micro-batch is harmless. Each upsert reads and rewrites only its touched buckets: a
-small batch touches a small share of a large table.
+An upsert writes its own rows, and only those, to a new folder ``v=N``. Readers take, for
+each key, the row of the highest number; rows of the base folder that no upsert names
+stay as they are. A folder counts once its job has committed (its ``_SUCCESS`` marker), so
+readers never see half an upsert, and one that stopped leaves the table as it was.
+Applying the same rows twice gives the same content, so a retried micro-batch is harmless.
+
+:meth:`KeyedTable.compact` folds all upserts into a new base; run it now and then, as a job
+of its own. One job at a time may write to a table. Old folders are left in place.
 
 For targets that need transactions across tables, a relational database with one
 ``MERGE`` per batch (see :mod:`eventlake.sinks.jdbc`) is the alternative.
@@ -17,139 +15,62 @@ For targets that need transactions across tables, a relational database with one
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.session import hadoop_fs, list_dir_names
+from eventlake.operators.relational import first_by_order
+from eventlake.session import list_dir_names, path_exists
 
-BUCKET_COL = "b"
+_BASE, _UPSERT = "base=", "v="
 
 
-class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], schema: T.StructType,
-                 num_buckets: int | None = None, rows_per_bucket: int = 1_000_000, max_buckets: int = 8192,
-                 writers_per_bucket: int = 1):
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key_cols = list(key_cols)
         self.schema = schema
-        self.requested_buckets = num_buckets
-        self.rows_per_bucket = rows_per_bucket
-        self.max_buckets = max_buckets
-        self.writers_per_bucket = writers_per_bucket
-
-    # -- manifests -----------------------------------------------------------------------
-
-    def _manifest_dir(self) -> str:
-        return f"{self.root}/_manifests"
-
-    def versions(self) -> list[int]:
-        fs, jpath = hadoop_fs(self.spark, self._manifest_dir())
-        if not fs.exists(jpath):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(jpath)]
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def latest_version(self) -> int | None:
-        v = self.versions()
-        return v[-1] if v else None
-
-    def _manifest(self, version: int | None) -> tuple[int, dict[int, int]]:
-        """``(num_buckets, bucket -> version)`` of a committed version."""
-        if version is None:
-            return 0, {}
-        fs, jpath = hadoop_fs(self.spark, f"{self._manifest_dir()}/{version:010d}.json")
-        stream = fs.open(jpath)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = reader.readLine()
-        finally:
-            stream.close()
-        doc = json.loads(text)
-        return int(doc["num_buckets"]), {int(k): int(v) for k, v in doc["buckets"].items()}
-
-    def _write_manifest(self, version: int, num_buckets: int, manifest: dict[int, int]) -> None:
-        final = f"{self._manifest_dir()}/{version:010d}.json"
-        tmp = f"{self._manifest_dir()}/.{version:010d}.json.tmp"
-        fs, jtmp = hadoop_fs(self.spark, tmp)
-        out = fs.create(jtmp, True)
-        try:
-            doc = {"num_buckets": num_buckets, "buckets": {str(k): v for k, v in sorted(manifest.items())}}
-            out.write(bytearray(json.dumps(doc).encode()))
-        finally:
-            out.close()
-        _, jfinal = hadoop_fs(self.spark, final)
-        if not fs.rename(jtmp, jfinal):
-            raise RuntimeError(f"could not commit manifest {final}")
-
-    def _next_version(self) -> int:
-        used = [int(n[2:]) for n in list_dir_names(self.spark, self.root) if n.startswith("v=")]
-        return max(used + self.versions() + [-1]) + 1
-
-    # -- reading and writing ------------------------------------------------------------------
-
-    def bucket(self, num_buckets: int) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(c) for c in self.key_cols]), F.lit(num_buckets)).cast("int")
-
-    def _read_buckets(self, manifest: dict[int, int], buckets: Sequence[int] | None = None) -> DataFrame:
-        chosen = sorted(manifest) if buckets is None else sorted(b for b in buckets if b in manifest)
-        paths = [f"{self.root}/v={manifest[b]:010d}/{BUCKET_COL}={b}" for b in chosen]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.schema(self.schema).parquet(*paths)).select(*self.schema.names)
 
-    def read(self) -> DataFrame:
-        return self._read_buckets(self._manifest(self.latest_version())[1])
-
-    def _commit(self, rows: DataFrame, num_buckets: int, base: dict[int, int]) -> int:
-        version = self._next_version()
-        target = f"{self.root}/v={version:010d}"
-        with_bucket = rows.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket(num_buckets))
-        # ``writers_per_bucket`` > 1 splits each bucket by a second, deterministic hash of the
-        # key, so a table that outgrew its bucket count is still written in parallel.
-        if self.writers_per_bucket > 1:
-            sub = F.pmod(F.xxhash64(F.lit("split"), *[F.col(c) for c in self.key_cols]),
-                         F.lit(self.writers_per_bucket))
-            with_bucket = with_bucket.repartition(BUCKET_COL, sub)
-        else:
-            with_bucket = with_bucket.repartition(BUCKET_COL)
-        with_bucket.write.partitionBy(BUCKET_COL).parquet(target)
-        written = [int(n.split("=")[1]) for n in list_dir_names(self.spark, target) if n.startswith(f"{BUCKET_COL}=")]
-        manifest = dict(base)
-        manifest.update({b: version for b in written})
-        self._write_manifest(version, num_buckets, manifest)
-        return version
+    def _folders(self) -> tuple[str | None, list[str], int]:
+        """The newest base, the upserts after it, and the next free number."""
+        names = [n for n in list_dir_names(self.spark, self.root) if n.startswith((_BASE, _UPSERT))]
+        number = {n: int(n.split("=")[1]) for n in names}
+        done = [n for n in names if path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
+        base = max((n for n in done if n.startswith(_BASE)), key=number.get, default=None)
+        upserts = [n for n in done if n.startswith(_UPSERT) and (base is None or number[n] > number[base])]
+        return base, upserts, max(number.values(), default=-1) + 1
+
+    def _write(self, rows: DataFrame, kind: str) -> int:
+        number = self._folders()[2]
+        rows.select(*self.schema.names).write.parquet(f"{self.root}/{kind}{number:010d}")
+        return number
 
     def initialize(self, rows: DataFrame) -> None:
-        """Write ``rows`` as the first version unless the table already has one."""
-        if self.latest_version() is None:
-            n = self.requested_buckets
-            if n is None:
-                count = rows.count()
-                n = max(1, min(self.max_buckets, -(-count // self.rows_per_bucket)))
-            self._commit(rows, n, {})
+        """Write ``rows`` as the base unless the table already holds something."""
+        base, upserts, _ = self._folders()
+        if base is None and not upserts:
+            self._write(rows, _BASE)
 
     def upsert(self, updates: DataFrame) -> int:
-        """Replace rows by key with ``updates`` (one row per key); only touched buckets are rewritten."""
-        num_buckets, base = self._manifest(self.latest_version())
-        if not num_buckets:
-            num_buckets = self.requested_buckets or 1
-        keyed = updates.select(*self.schema.names).withColumn(BUCKET_COL, self.bucket(num_buckets))
-        if num_buckets > 1:
-            keyed = keyed.persist()
-        try:
-            touched = ([0] if num_buckets == 1
-                       else [r[0] for r in keyed.select(BUCKET_COL).distinct().collect()])
-            current = self._read_buckets(base, touched)
-            kept = current.join(keyed.select(*self.key_cols), self.key_cols, "left_anti")
-            merged = kept.unionByName(keyed.drop(BUCKET_COL))
-            return self._commit(merged, num_buckets, base)
-        finally:
-            if num_buckets > 1:
-                keyed.unpersist()
+        """Replace rows by key with ``updates`` (one row per key); returns the folder's number."""
+        return self._write(updates, _UPSERT)
 
+    def read(self) -> DataFrame:
+        base, upserts, _ = self._folders()
+        rows = (self.spark.createDataFrame([], self.schema) if base is None
+                else self.spark.read.schema(self.schema).parquet(f"{self.root}/{base}"))
+        if not upserts:
+            return rows
+        log = (self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("v", T.LongType())]))
+                   .option("basePath", self.root).parquet(*[f"{self.root}/{n}" for n in upserts]))
+        values = [n for n in self.schema.names if n not in self.key_cols]
+        latest = first_by_order(log, self.key_cols, ["v"], values, latest=True).select(*self.schema.names)
+        kept = rows.join(latest.select(*self.key_cols), self.key_cols, "left_anti").select(*self.schema.names)
+        return kept.unionByName(latest)
+
+    def compact(self) -> int:
+        """Write the current rows as a new base, so that reads need not merge older upserts."""
+        return self._write(self.read(), _BASE)

@@ -70,9 +70,19 @@ def json_scan(spark: SparkSession, raw_root: str, sampling_ratio: float = 1.0) -
     )
 
 
-def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The whole lake: ``event_id``, ``event`` plus partition columns ``date``, ``event_type``."""
-    return spark.read.option("basePath", lake_root).parquet(lake_root)
+def with_exact_type(lines: DataFrame) -> DataFrame:
+    """Lines for the lake, with the event type as a data column beside the partition column.
+
+    A directory name can't tell an empty type from a missing one.
+    """
+    return lines.withColumn("exact_type", F.col("event_type"))
+
+
+def read_lake(spark: SparkSession, lake_root: str, date: dt.date | str | None = None) -> DataFrame:
+    """The whole lake or one day of it: ``event_id``, ``event``, ``date`` and ``event_type``."""
+    path = lake_root if date is None else day_dir(lake_root, date)
+    rows = spark.read.option("basePath", lake_root).parquet(path)
+    return rows.withColumn("event_type", F.col("exact_type")).drop("exact_type")
 
 
 def read_lake_days(spark: SparkSession, lake_root: str, dates: Sequence[dt.date],

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.plans import orders as order_plans
 from eventlake.sinks.files import publish_messages
-from eventlake.sinks.tables import SnapshotTable
+from eventlake.sinks.tables import KeyedTable
 from eventlake.streaming.runner import drain, run_paced
 
 STAGING_SCHEMA = T.StructType([
@@ -36,8 +36,8 @@ STAGING_SCHEMA = T.StructType([
 ])
 
 
-def staging_table(spark: SparkSession, root: str) -> SnapshotTable:
-    return SnapshotTable(spark, root, ["object_id"], STAGING_SCHEMA)
+def staging_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, ["object_id"], STAGING_SCHEMA)
 
 
 @dataclass
@@ -53,8 +53,6 @@ class OrderService:
     kafka_options: dict[str, str] | None = None
     enriched: str | None = None
     run_tag: str = field(default="run")
-    # Largest set of referenced document keys that is broadcast to filter the documents.
-    broadcast_keys: int = 1_000_000
     # Shuffle partitions of each micro-batch's jobs (None: the session's setting).
     partitions: int | None = None
     # "reject" sets failing records aside; "fail" stops the batch (after staging) instead.
@@ -66,11 +64,7 @@ class OrderService:
         try:
             latest = order_plans.latest_staged(decoded)
             staging_table(self.spark, self.staging_root).upsert(latest)
-            # Each record references at most two documents, so the record count bounds the
-            # key set; counting also materialises the persisted batch.
-            records = decoded.count()
-            limit = self.broadcast_keys if 2 * records <= self.broadcast_keys else None
-            classified = order_plans.classify_orders(decoded, self.load_documents(), limit).persist()
+            classified = order_plans.classify_orders(decoded, self.load_documents()).persist()
             try:
                 if self.on_error == "fail":
                     bad = classified.where("outcome = 'rejected'").select("partition", "offset", "reason").first()

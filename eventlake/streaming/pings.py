@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.plans.pings import decode_pings
@@ -29,9 +30,14 @@ def dedup_pings_bounded(records: DataFrame, lateness: str = "1 hour") -> DataFra
     a valid second, and pings older than the watermark: Spark checks input rows against
     the watermark of the previous micro-batch, so the bound takes effect one batch after
     the watermark has moved.
+
+    A ping from a clock that runs ahead counts as of its broker time, so that it can't push
+    the watermark past the others; it is a repeat only within one broker second.
     """
-    decoded = decode_pings(records).select(*PING_COLUMNS).where("timestamp IS NOT NULL")
-    return decoded.withWatermark("timestamp", lateness).dropDuplicates(["client_id", "timestamp"])
+    decoded = decode_pings(records).where("timestamp IS NOT NULL").select(
+        *PING_COLUMNS, F.least("timestamp", F.date_trunc("second", "broker_time")).alias("event_time"))
+    return (decoded.withWatermark("event_time", lateness)
+                   .dropDuplicates(["client_id", "timestamp", "event_time"]).select(*PING_COLUMNS))
 
 
 def stream_location_pings(records: DataFrame, output: str, checkpoint: str,

@@ -47,7 +47,8 @@ def run_paced(writer: DataStreamWriter, interval: str, idle_batches_to_stop: int
               timeout_seconds: float | None = None, spark: SparkSession | None = None,
               partitions: int | None = None) -> StreamingQuery:
     """Run with a processing-time trigger (one micro-batch per ``interval``) until a
-    trigger finds no new data, then stop."""
+    trigger finds no new data, then stop. Raises ``TimeoutError`` if that takes longer than
+    ``timeout_seconds``; what earlier micro-batches wrote stays."""
     with shuffle_partitions(spark, partitions):
         return _run_paced(writer, interval, idle_batches_to_stop, timeout_seconds)
 
@@ -68,7 +69,7 @@ def _run_paced(writer: DataStreamWriter, interval: str, idle_batches_to_stop: in
                 if idle >= idle_batches_to_stop:
                     break
             if timeout_seconds is not None and time.monotonic() - started > timeout_seconds:
-                break
+                raise TimeoutError(f"still reading new data after {timeout_seconds} seconds")
     finally:
         q.stop()
     if q.exception() is not None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,24 +31,25 @@ LAKE_FILE_SCHEMA = T.StructType([
 ])
 
 
-def lake_message_stream(spark: SparkSession, lake_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of the lake's message partitions as a stream (``date`` from the path)."""
+def lake_stream(spark: SparkSession, lake_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files of the lake as a stream; ``date`` and ``event_type`` come from the path."""
     r = spark.readStream.schema(LAKE_FILE_SCHEMA).option("basePath", lake_root)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(f"{lake_root.rstrip('/')}/date=*/event_type=message")
+    return r.parquet(f"{lake_root.rstrip('/')}/date=*")
 
 
-def stream_tag_candidates(spark: SparkSession, messages: DataFrame, verified: DataFrame, pairs_root: str,
+def stream_tag_candidates(spark: SparkSession, events: DataFrame, verified: DataFrame, pairs_root: str,
                           output: str, checkpoint: str, depth: int = 7, threshold: int = 100,
                           partitions: int | None = None) -> StreamingQuery:
     """Candidates for each arriving day D over D-depth+1..D, written to ``output/date=D``.
 
     Each micro-batch appends the distinct (day, tag, author) triples it brings to
     ``pairs_root`` (the daily building block; duplicates from a retried batch do not
-    change distinct counts), then recomputes, in one job, every arrived day whose
-    window is complete from those triples alone and overwrites those days' output
-    partitions, so a restart never duplicates a day.
+    change distinct counts), then recomputes, in one job, every day whose window is
+    complete and holds an arrived day, from those triples alone, and overwrites those days'
+    output partitions, so a restart never duplicates a day. A day has arrived once it has
+    any event, be it no message.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         triples = (tag_rows(channel_messages(batch), "date", "message_from")
@@ -54,11 +57,12 @@ def stream_tag_candidates(spark: SparkSession, messages: DataFrame, verified: Da
         triples.write.mode("append").partitionBy("date").parquet(pairs_root)
         arrived = sorted(r[0] for r in batch.select("date").distinct().collect())
         for d in arrived:
-            # A day counts as present even when none of its messages carries a tag.
+            # A day counts as present even when it brings no tag.
             fs, jpath = hadoop_fs(spark, f"{pairs_root}/date={d.isoformat()}")
             fs.mkdirs(jpath)
         have = set(partition_dates(spark, pairs_root))
-        ends = [d for d in arrived if all(x in have for x in lookback_dates(d, depth))]
+        touched = {d + dt.timedelta(days=i) for d in arrived for i in range(depth)}
+        ends = sorted(d for d in touched if all(x in have for x in lookback_dates(d, depth)))
         if not ends:
             return
         needed = sorted({x for d in ends for x in lookback_dates(d, depth)})
@@ -70,7 +74,7 @@ def stream_tag_candidates(spark: SparkSession, messages: DataFrame, verified: Da
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("date").parquet(output))
 
-    return drain(messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint),
+    return drain(events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint),
                  spark, partitions)
 
 

@@ -99,15 +99,40 @@ def test_streamed_candidates_equal_rolling_candidates(spark, scratch):
     for d in [D("2024-01-26"), D("2024-01-27"), D("2024-01-28"), D("2024-01-29")]:
         lake_plans.lake_backfill(spark, raw, lake, parallel_days=1, dates=[d])
     verified = spark.createDataFrame([("old",)], "tag STRING")
-    stream = tag_stream.lake_message_stream(spark, lake, 1)
+    stream = tag_stream.lake_stream(spark, lake, 1)
     tag_stream.stream_tag_candidates(spark, stream, verified, pairs, out, ck, depth=2, threshold=1)
-    tag_stream.stream_tag_candidates(spark, tag_stream.lake_message_stream(spark, lake, 1), verified, pairs, out, ck,
+    tag_stream.stream_tag_candidates(spark, tag_stream.lake_stream(spark, lake, 1), verified, pairs, out, ck,
                                      depth=2, threshold=1)
     got = rows(tag_stream.read_streamed_candidates(spark, out).collect())
     expected = rows(tag_plans.rolling_tag_candidates(events_frame(spark, LINES), verified, 2, 1).collect())
     assert got == expected
 
 
+def test_streamed_candidates_count_days_without_messages(spark, scratch):
+    raw, lake, out, pairs, ck = (os.path.join(scratch, n) for n in ("raw", "lake", "out", "pairs", "ck"))
+    lines = [(1, D("2024-01-01"), "message", event(1, 1, ["a"])), (2, D("2024-01-02"), "reaction", event()),
+             (3, D("2024-01-03"), "message", event(2, 1, ["a"]))]
+    _raw(spark, raw, lines)
+    verified = spark.createDataFrame([], "tag STRING")
+    for day in ("2024-01-01", "2024-01-02", "2024-01-03"):
+        lake_plans.lake_backfill(spark, raw, lake, parallel_days=1, dates=[D(day)])
+        tag_stream.stream_tag_candidates(spark, tag_stream.lake_stream(spark, lake, 1), verified, pairs, out, ck,
+                                         depth=2, threshold=1)
+    got = rows(tag_stream.read_streamed_candidates(spark, out).collect())
+    assert got == rows(tag_plans.rolling_tag_candidates(events_frame(spark, lines), verified, 2, 1).collect())
+    assert len(got) == 2
+
+
+def test_empty_event_type_survives_the_lake(spark, scratch):
+    raw, lake = os.path.join(scratch, "raw"), os.path.join(scratch, "lake")
+    _raw(spark, raw, [(1, D("2024-01-01"), "", event(1, 1)), (2, D("2024-01-01"), None, event(1, 1)),
+                      (3, D("2024-01-01"), "message", event(1, 1))])
+    lake_plans.lake_backfill(spark, raw, lake)
+    assert {(r["event_id"], r["event_type"]) for r in lake_plans.read_lake_rows(spark, lake).collect()} == {
+        (1, ""), (2, None), (3, "message")}
+    assert all(r["matches"] for r in lake_plans.lake_partition_counts(spark, raw, lake).collect())
+
+
 def test_day_groups_bound_bytes_and_days():
     days = [(D("2024-01-01") + dt.timedelta(days=i), size) for i, size in enumerate([5, 5, 20, 1, 1, 1, 1])]
     groups = lake_plans.day_groups(days, max_bytes=10, max_days=3)
@@ -126,7 +151,7 @@ def test_tag_trend_windows_match_exact_counts_for_closed_days(spark, scratch):
     _raw(spark, raw, rows)
     for d in [D("2024-01-01"), D("2024-01-02"), D("2024-01-03")]:
         lake_plans.lake_backfill(spark, raw, lake, parallel_days=1, dates=[d])
-    tag_stream.stream_tag_trend_windows(tag_stream.lake_message_stream(spark, lake, 1), out, ck, "1 hour", 2)
+    tag_stream.stream_tag_trend_windows(tag_stream.lake_stream(spark, lake, 1), out, ck, "1 hour", 2)
     got = {(dt.date(1970, 1, 1) + dt.timedelta(days=r["start"] // 86400), r["tag"]): r["authors"]
            for r in spark.read.parquet(out).select(F.unix_seconds("window_start").alias("start"), "tag",
                                                    "authors").collect()}

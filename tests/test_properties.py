@@ -17,7 +17,7 @@ from eventlake.operators.sessions import consecutive_sum, sessionize
 from eventlake.operators.sketches import misra_gries
 from eventlake.plans import tags
 from eventlake.functions.geo import haversine_km
-from eventlake.sinks.tables import SnapshotTable
+from eventlake.sinks.tables import KeyedTable
 from eventlake.streaming.orders import STAGING_SCHEMA
 from tests.events_data import D, event, events_frame
 
@@ -134,7 +134,7 @@ def test_connected_components_match_union_find(spark, edges):
 @SETTINGS
 @given(st.lists(st.tuples(st.integers(1, 5), st.sampled_from(["x", "y", None])), min_size=1, max_size=10))
 def test_upsert_is_idempotent(spark, tmp_path_factory, updates):
-    table = SnapshotTable(spark, str(tmp_path_factory.mktemp("t")), ["object_id"], STAGING_SCHEMA)
+    table = KeyedTable(spark, str(tmp_path_factory.mktemp("t")), ["object_id"], STAGING_SCHEMA)
     table.initialize(spark.createDataFrame([(1, "a", None, "{}"), (9, "b", None, "{}")], STAGING_SCHEMA))
     latest = {k: v for k, v in updates}
     rows = spark.createDataFrame([(k, v, None, "{}") for k, v in latest.items()], STAGING_SCHEMA)
@@ -195,11 +195,26 @@ def test_tag_scoring_separates_held_out_tags(spark):
         scored.where("tag LIKE 'u%'").agg(F.avg("score")).first()[0]
 
 
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "t"), ["object_id"], STAGING_SCHEMA, num_buckets=16)
-    table.initialize(spark.createDataFrame([(i, "order", None, "{}") for i in range(200)], STAGING_SCHEMA))
+def test_upsert_writes_its_own_rows_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["object_id"], STAGING_SCHEMA)
+    table.upsert(spark.createDataFrame([(i, "order", None, "{}") for i in range(200)], STAGING_SCHEMA))
     v = table.upsert(spark.createDataFrame([(5, "order_update", None, "{}")], STAGING_SCHEMA))
-    written = [p.name for p in (tmp_path / "t" / f"v={v:010d}").iterdir() if p.name.startswith("b=")]
-    assert len(written) == 1
-    rows = {r["object_id"]: r["object_type"] for r in table.read().collect()}
-    assert len(rows) == 200 and rows[5] == "order_update" and rows[6] == "order"
+    assert spark.read.parquet(str(tmp_path / "t" / f"v={v:010d}")).count() == 1
+    # An upsert that stopped before its commit does not count.
+    spark.createDataFrame([(6, "lost", None, "{}")], STAGING_SCHEMA).write.parquet(str(tmp_path / "t" / f"v={v + 1:010d}"))
+    (tmp_path / "t" / f"v={v + 1:010d}" / "_SUCCESS").unlink()
+
+    def content():
+        return {r["object_id"]: r["object_type"] for r in table.read().collect()}
+
+    before = content()
+    assert len(before) == 200 and before[5] == "order_update" and before[6] == "order"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        base = table.compact()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "t" / f"base={base:010d}").glob("part-*"))) > 1
+    assert content() == before
+    table.upsert(spark.createDataFrame([(7, "order_update", None, "{}")], STAGING_SCHEMA))
+    assert content() == before | {7: "order_update"}
