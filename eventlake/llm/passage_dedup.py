@@ -70,10 +70,14 @@ class _Segments:
         words = arrays.word_hashes(data, starts, ends)
         return *self.segments(words, first), words
 
-    def pack(self, table, segments, chosen) -> bytes:
+    def prepare(self, table, segments, chosen) -> tuple:
         _, starts, ends, words = segments
         starts, ends = starts[chosen], ends[chosen]
-        _, at, copies = np.unique(arrays.span_hashes(words, starts, ends), return_index=True, return_counts=True)
+        return words, starts, ends, arrays.span_hashes(words, starts, ends)
+
+    def pack(self, prepared, at) -> bytes:
+        words, (starts, ends, keys) = prepared[0], (x[at] for x in prepared[1:])
+        _, at, copies = np.unique(keys, return_index=True, return_counts=True)
         head = np.empty(len(at), _SEGMENT)
         head["words"], head["copies"] = (ends - starts)[at], np.minimum(copies, 2)
         body = np.concatenate([words[a:b] for a, b in zip(starts[at], ends[at])])
@@ -161,7 +165,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 35) -> DataFrame:
                      .append_column("n_removed", pa.array(np.diff(removed), pa.int64())))
 
     grouped, count = repeats.in_groups(docs)
-    answers = repeats.answered(grouped, count, steps.cut, steps.pack, steps.solve)
+    answers = repeats.answered(grouped, count, steps.cut, steps.prepare, steps.pack, steps.solve)
     return repeats.applied(grouped, answers, cut_out, schema)
 
 

@@ -83,11 +83,13 @@ def _twice(table: pa.Table) -> pa.Table:
                      "data": pa.array([b for _, b in found], pa.binary())})
 
 
-def answered(grouped: DataFrame, count: int, cut: Callable, pack: Callable, solve: Callable) -> DataFrame:
+def answered(grouped: DataFrame, count: int, cut: Callable, prepare: Callable, pack: Callable, solve: Callable) -> DataFrame:
     """Rows ``(group, data)`` with what the shards found out about the groups' segments.
 
     ``cut(table)`` gives the segments of a group's texts, first of all their anchors'
-    hashes; ``pack(segments, chosen)`` encodes the chosen ones for one shard;
+    hashes; ``prepare(table, segments, chosen)`` does once per group what concerns all the
+    chosen ones, and ``pack(prepared, at)`` encodes those of one shard, at a cost that only
+    depends on their number;
     ``solve(groups, payloads)`` compares a shard's payloads and yields (group, answer).
     """
     shards = count // 2 + 1
@@ -106,8 +108,10 @@ def answered(grouped: DataFrame, count: int, cut: Callable, pack: Callable, solv
         wanted = np.concatenate([widened(x.as_buffer()) for x in shared["data"]])
         anchors = segments[0] & _LOW
         chosen = np.flatnonzero(np.isin(anchors, wanted))
-        return blobs(key[0].as_py(), [(s, pack(table, segments, chosen[at]))
-                                      for s, at in by_shard(anchors[chosen], shards)])
+        if not len(chosen):
+            return blobs(0, [])
+        ready = prepare(table, segments, chosen)
+        return blobs(key[0].as_py(), [(s, pack(ready, at)) for s, at in by_shard(anchors[chosen], shards)])
 
     def compare(table: pa.Table) -> pa.Table:
         found = list(solve(table[GROUP].to_pylist(), [x.as_buffer() for x in table["data"]]))

@@ -66,24 +66,25 @@ class _Suffixes:
         data, offsets = arrays.text_bytes(table["text"])
         return *self.segments(data, offsets), data, offsets
 
-    def pack(self, table, segments, chosen) -> bytes:
+    def prepare(self, table, segments, chosen) -> tuple:
         _, starts, ends, anchors, data, offsets = segments
         starts, ends, anchors = starts[chosen], ends[chosen], anchors[chosen].astype(np.int64)
         docs = self.ids(table)[np.searchsorted(offsets, starts, "right") - 1]
-        keys = arrays.span_hashes(arrays.byte_values(data[starts[0]:ends[-1]]), starts - starts[0], ends - starts[0])
+        return data.tobytes(), starts, ends, anchors, docs, arrays.span_hashes(arrays.byte_values(data), starts, ends)
+
+    def pack(self, prepared, at) -> bytes:
+        text, (starts, ends, anchors, docs, keys) = prepared[0], (x[at] for x in prepared[1:])
         by = np.lexsort((docs, keys))
         new = np.flatnonzero(np.concatenate([[True], keys[by][1:] != keys[by][:-1]]))
         one, last = by[new], by[np.append(new[1:], len(by)) - 1]
-        text = data[starts[0]:ends[-1]].tobytes()
-        strings = [text[a:b] for a, b in zip((anchors[one] - starts[0]).tolist(), (ends[one] - starts[0]).tolist())]
+        strings = [text[a:b] for a, b in zip(anchors[one].tolist(), ends[one].tolist())]
         order = sorted(range(len(strings)), key=strings.__getitem__)
         shared, rest = encode_run([strings[i] for i in order], self.window)
         one, last = one[order], last[order]
         head = np.empty(len(one), _SEGMENT)
         head["before"], head["after"] = anchors[one] - starts[one], ends[one] - anchors[one]
         head["doc"], head["several"], head["key"] = docs[one], docs[last] != docs[one], keys[one]
-        left = b"".join([text[a:b] for a, b in zip((starts[one] - starts[0]).tolist(),
-                                                   (anchors[one] - starts[0]).tolist())])
+        left = b"".join([text[a:b] for a, b in zip(starts[one].tolist(), anchors[one].tolist())])
         return np.array([len(one), len(rest)]).tobytes() + head.tobytes() + shared + rest + left
 
     def solve(self, groups, payloads):
@@ -182,7 +183,7 @@ def held_earlier(docs: DataFrame, length: int = 50) -> DataFrame:
                          "n_spans": np.diff(spans), "rest": rest.cast(pa.binary())})
 
     grouped, count = repeats.in_groups(docs.select("doc_id", "text"))
-    answers = repeats.answered(grouped, count, steps.cut, steps.pack, steps.solve)
+    answers = repeats.answered(grouped, count, steps.cut, steps.prepare, steps.pack, steps.solve)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return repeats.applied(grouped, answers, cut_out,
                            f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, rest binary")
