@@ -124,7 +124,8 @@ def mix_sources(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, most
                            positions.alias("positions"))
                    .select(*docs.columns, "size", "source_size", "target", "taken",
                            F.get("positions", F.lit(0)).alias("position"), "positions"))
-    return mixed.orderBy(F.col("position").asc_nulls_last())
+    # The second key spreads the documents that are never read, which have no position.
+    return mixed.orderBy(F.col("position").asc_nulls_last(), F.xxhash64("doc_id"))
 
 
 def mix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
