@@ -16,11 +16,29 @@ from eventlake.session import read_table
 TRAINING_BYTES = 6000
 
 
+def one_of_each(words: Words) -> np.ndarray:
+    """Numbers of the texts to learn from: one of those whose least pair of words, by hash, is the same.
+
+    Near copies share that pair. Left in, they would make every word of theirs look telling.
+    """
+    word = words.hashes[words.which]
+    pair = arrays.mix(word[:-1] * np.uint64(3) + word[1:])
+    key = np.arange(len(words.first) - 1, dtype=np.uint64)
+    for text in np.flatnonzero(np.diff(words.first) > 1):
+        key[text] = pair[words.first[text]:words.first[text + 1] - 1].min()
+    return np.sort(np.unique(key, return_index=True)[1])
+
+
 class ToxicityModel:
     """A network's highest window score in a text, turned into a probability."""
 
-    def fit(self, texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-        """Learn from three quarters of the texts; the others show what a score is worth."""
+    def fit(self, texts: pa.Array, labels: np.ndarray, share: float) -> ToxicityModel:
+        """Learn from three quarters of the texts; the others show what a score is worth.
+
+        ``share`` is how often label 1 is among all texts, however often it is among these.
+        """
+        single = one_of_each(Words(texts))
+        texts, labels = texts.take(pa.array(single)), labels[single]
         own = np.arange(len(texts)) % 4 != 3
         words = Words(texts.filter(pa.array(own)))
         self.network = GRUClassifier(self.telling(words, labels[own])).fit(words, labels[own])
@@ -28,14 +46,16 @@ class ToxicityModel:
         # Newton steps of a logistic regression on the highest score, held back by two made-up rows.
         x = np.stack([np.append(best, [-2.0, 2.0]), np.ones(len(best) + 2)], 1)
         y, self.scale = np.append(labels[~own], [0.0, 1.0]), np.array([0.5, 0.0])
+        ones = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
+        weight = np.where(y == 1, share / ones, (1 - share) / (1 - ones))
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ self.scale, -30, 30)))
-            hessian = (x * (p * (1 - p))[:, None]).T @ x + np.eye(2) * 0.01
-            self.scale = self.scale + np.clip(np.linalg.solve(hessian, x.T @ (y - p) - 0.01 * self.scale), -1, 1)
+            hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(2) * 0.01
+            self.scale = self.scale + np.clip(np.linalg.solve(hessian, x.T @ (weight * (y - p)) - 0.01 * self.scale), -1, 1)
         return self
 
     @staticmethod
-    def telling(words: Words, labels: np.ndarray, least: float = 12.0) -> np.ndarray:
+    def telling(words: Words, labels: np.ndarray, least: float = 25.0) -> np.ndarray:
         """Words whose share of label 1 is higher than chance allows (by chi-squared), for the vocabulary."""
         texts = len(labels)
         text = np.repeat(np.arange(texts), np.diff(words.first))
@@ -66,7 +86,9 @@ def train(docs: DataFrame, labels: DataFrame, fold: Column, rows: int = 1500) ->
     text = F.substring("text", 1, TRAINING_BYTES // 2).alias("text")
     table = (docs.select("doc_id", text).join(F.broadcast(sample), "doc_id").select("doc_id", "_label", "text")
                  .toArrow().sort_by([("doc_id", "ascending"), ("_label", "ascending"), ("text", "ascending")]))
-    return ToxicityModel().fit(table["text"], table["_label"].to_numpy().astype(float))
+    known = labels.where(F.col("toxic").isin(0, 1) & ~fold)
+    share = min(0.99, max(0.01, known.agg(F.avg("toxic")).first()[0] or 0.0))
+    return ToxicityModel().fit(table["text"], table["_label"].to_numpy().astype(float), share)
 
 
 def scored(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
