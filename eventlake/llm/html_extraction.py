@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.html_blocks import blocks
-from eventlake.session import read_table
+from eventlake.session import new_work_dir, read_table
 
 _BLOCK = pa.struct([("place", pa.string()), ("content", pa.bool_()), ("text", pa.string())])
 
@@ -29,21 +29,29 @@ def _parsed() -> F.Column:
 def templates(tokens: DataFrame, pages: int = 5, share: float = 0.5) -> DataFrame:
     """``host, template``: the tokens of each host's frequent equivalence classes.
 
-    ``tokens`` has ``host, page, token`` and a row for each occurrence. The occurrence vector
-    is summed up as one number, to which every page adds its hash times its count, so a host
-    with any number of pages is counted in parallel. A class is frequent if it is on at least
-    ``pages`` pages and on that ``share`` of the host's pages.
+    ``tokens`` has ``host, page, token`` and a row for each occurrence, besides one row with
+    a null token for each page. The occurrence vector is summed up as one number, to which
+    every page adds its hash times its count, so a host with any number of pages is counted
+    in parallel. A class is frequent if it is on at least ``pages`` pages and on that
+    ``share`` of the host's pages.
     """
+    spark = tokens.sparkSession
     counts = tokens.groupBy("host", "page", "token").agg(F.count("*").alias("n"))
     # Decimals hold sums of hashes that would overflow a long.
     weight = F.xxhash64("page").cast("decimal(20,0)") * F.col("n")
     vectors = counts.groupBy("host", "token").agg(F.sum(weight).alias("vector"), F.count("*").alias("pages"))
-    sizes = tokens.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
-    frequent = (vectors.where(F.col("pages") >= pages).join(sizes, "host")
-                       .where(F.col("pages") >= share * F.col("all_pages")))
+    folder = new_work_dir(spark, "templates")
+    vectors.where((F.col("pages") >= pages) | F.col("token").isNull()).write.parquet(f"{folder}/vectors")
+    vectors = spark.read.parquet(f"{folder}/vectors")
+    sizes = vectors.where("token IS NULL").select("host", F.col("pages").alias("all_pages"))
+    frequent = (vectors.where("token IS NOT NULL").join(sizes, "host")
+                       .where((F.col("pages") >= pages) & (F.col("pages") >= share * F.col("all_pages"))))
     # A page has room for few tokens of which half of all pages hold a copy: the lists stay short.
     classes = frequent.groupBy("host", "vector").agg(F.collect_list("token").alias("members"))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("template"))
+    classes.groupBy("host").agg(F.flatten(F.collect_list("members")).alias("template")).write.parquet(f"{folder}/templates")
+    # Read from a file, the table has a known size: while it is small, Spark takes it to the
+    # pages, which then need no shuffle.
+    return spark.read.parquet(f"{folder}/templates")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -57,9 +65,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     parsed = pages.select("page_id", "url", host.alias("host"), _parsed().alias("blocks"))
-    block = F.col("block")
-    tokens = (parsed.select("host", F.struct("page_id", "url").alias("page"), F.explode("blocks").alias("block"))
-                    .where(~block["content"]).select("host", "page", F.xxhash64(block["place"], block["text"]).alias("token")))
+    around = F.transform(F.filter("blocks", lambda b: ~b["content"]), lambda b: F.xxhash64(b["place"], b["text"]))
+    tokens = parsed.select("host", F.struct("page_id", "url").alias("page"),
+                           F.explode(F.concat(F.array(F.lit(None).cast("long")), around)).alias("token"))
     own = F.filter("blocks", lambda b: b["content"] | F.col("template").isNull()
                    | ~F.array_contains("template", F.xxhash64(b["place"], b["text"])))
     text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
