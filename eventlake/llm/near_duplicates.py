@@ -4,7 +4,9 @@ A text's pieces are its runs of five words, each labelled with how often it came
 that repeats count. For every sketch the pieces of least hash are picked and kept in text
 order: texts get equal sketches if they share pieces in the same order, which edits leave
 alone and shuffling does not. Texts with an equal sketch are compared with the first of
-them; a banded alignment of their pieces decides. Linked texts form a class.
+them; a banded alignment of their pieces decides. Texts that differ from it, as most of those
+written on one template do, are compared with all that share enough of their rarest pieces.
+Linked texts form a class.
 """
 
 from __future__ import annotations
@@ -24,8 +26,6 @@ PIECE_WORDS = 5
 SKETCHES = 16
 #: Pieces per sketch.
 PICKED = 2
-#: Sketches that must agree in each turn of comparisons.
-DEPTHS = (1, 1, 1, 2, 2)
 
 
 def pieces(column) -> tuple[np.ndarray, np.ndarray]:
@@ -125,32 +125,82 @@ def _version(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def _keys(texts: DataFrame, depth: int) -> DataFrame:
-    """A row for each text and run of ``depth`` consecutive sketches, counted round."""
-    turned = [F.xxhash64(F.lit(i), *[F.get("sketch", F.lit((i + j) % SKETCHES)) for j in range(depth)])
-              for i in range(SKETCHES)]
-    return texts.select("version", F.explode(F.array(*turned)).alias("key"))
+def _distinct_pieces(text: str) -> Column:
+    def each(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in arrays.slices(texts):
+            grams, edges = pieces(part)
+            out += [np.unique(grams[a:b]).view(np.int64) for a, b in zip(edges[:-1], edges[1:])]
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return F.arrow_udf(each, "array<long>").asNondeterministic()(text)
+
+
+def _keys(texts: DataFrame) -> DataFrame:
+    """A row for each text and sketch."""
+    keys = [F.xxhash64(F.lit(i), F.get("sketch", F.lit(i))) for i in range(SKETCHES)]
+    return texts.select("version", F.explode(F.array(*keys)).alias("key"))
 
 
 def _with_company(texts: DataFrame) -> DataFrame:
     """Texts that have a sketch in common with others, and how many others over all sketches."""
-    keys = _keys(texts, 1)
+    keys = _keys(texts)
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     return texts.join(keys.join(shared, "key").groupBy("version").agg(F.sum("n").alias("company")), "version")
 
 
-def _candidates(leaders: DataFrame, followers: DataFrame, depth: int, turn: int) -> DataFrame:
-    """Pairs of each follower with the first leader that has the same ``depth`` consecutive sketches.
+def _pairs(matches: DataFrame) -> DataFrame:
+    return matches.select(F.least("version", "other").alias("one"), F.greatest("version", "other").alias("two")).distinct()
+
+
+def _with_leaders(texts: DataFrame) -> DataFrame:
+    """Pairs of each text with the first one that has the same sketch.
 
-    At first, leaders with most company come first: of a text and its edits that is the text,
-    which is closer to each edit than they are to each other. Later every group of equal
-    sketches has a random order of its own.
+    Texts with most company come first: of a text and its edits that is the text, which is
+    closer to each edit than they are to each other.
     """
-    rank = F.xxhash64("version", "key", F.lit(turn)) if turn else -F.col("company")
-    keys = _keys(leaders, depth) if turn else _keys(leaders, depth).join(leaders.select("version", "company"), "version")
-    first = keys.groupBy("key").agg(F.min(F.struct(rank.alias("rank"), F.col("version").alias("other"))).alias("first"))
-    return (_keys(followers, depth).join(first.select("key", "first.other"), "key").where(F.col("version") != F.col("other"))
-                .select(F.least("version", "other").alias("one"), F.greatest("version", "other").alias("two")).distinct())
+    rank = F.struct(-F.col("company"), F.col("version").alias("other"))
+    keys = _keys(texts)
+    first = (keys.join(texts.select("version", "company"), "version")
+                 .groupBy("key").agg(F.min(rank).alias("first")).select("key", "first.other"))
+    return _pairs(keys.join(first, "key").where(F.col("version") != F.col("other")))
+
+
+def _by_rarest(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of a doubtful text and one of another ``label`` that can be similar enough.
+
+    ``sets`` has ``version, label, doubtful, pieces``. With the pieces of every text in one
+    order, rarest first, two texts have no more in common than what follows their first
+    common piece. So that piece is among the first fifth of both (at a similarity of 0.8), and
+    among the first ninth of the smaller text. What a template gives to all its texts comes
+    later, unless they are so close to it that they are near copies of each other.
+    """
+    each = sets.select("version", F.explode("pieces").alias("piece"))
+    common = each.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = (each.join(common, "piece").groupBy("version")
+                  .agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("common")))
+    size = F.size("pieces")
+    rows = (sets.join(ranked, "version")
+                .select("version", "label", "doubtful", size.alias("size"), (size - F.size("common")).alias("before"),
+                        F.posexplode("common").alias("at", "found"))
+                .select("version", "label", "doubtful", "size", F.col("found.piece").alias("piece"),
+                        (F.col("size") - F.col("before") - F.col("at")).alias("left"))
+                .where(F.col("left") >= similarity * F.col("size") - 1e-6))
+    # Where all texts with a piece are of one label already, there is nothing to compare.
+    mixed = (rows.groupBy("piece").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.max("doubtful").alias("any"))
+                 .where("a != b AND any").select("piece"))
+    rows = rows.join(mixed, "piece").checkpoint()
+    needed = 2 * similarity / (1 + similarity)
+    early = F.col("left") >= needed * F.col("size") - 1e-6
+    smaller, larger = F.when(early, F.lit(True)), F.lit(False)
+    one = rows.where("doubtful").select("*", F.explode(F.array_compact(F.array(smaller, larger))).alias("is_smaller"))
+    two = rows.select(F.col("version").alias("other"), F.col("label").alias("other_label"), F.col("size").alias("other_size"),
+                      F.col("left").alias("other_left"), "piece",
+                      F.explode(F.array_compact(F.array(F.when(early, F.lit(False)), F.lit(True)))).alias("is_smaller"))
+    enough = ((1 + similarity) * F.least("left", "other_left")
+              >= similarity * (F.col("size") + F.col("other_size")) - 1e-6)
+    in_order = F.col("is_smaller") == (F.col("size") <= F.col("other_size"))
+    return _pairs(one.join(two, ["piece", "is_smaller"]).where((F.col("label") != F.col("other_label")) & in_order & enough))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -164,9 +214,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     without a word are linked to none but their exact copies; null counts as empty. Other
     columns are ignored; an empty table gives an empty table.
 
-    Each text is compared with the first of every group of equal sketches, and where that
-    one proves different, with others of the group in the later turns. Groups therefore cost
-    as many comparisons as they have members, whatever their size.
+    Each text is compared with the first of every group of equal sketches, so a group of near
+    copies costs as many comparisons as it has members. Where that one proves different, the
+    text is compared with every other one that can be similar enough and is not linked yet.
     """
     work_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id"), "text", _version().alias("version"))
@@ -175,24 +225,30 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                  .groupBy("version").agg(F.min(F.struct("id", "sketch")).alias("first"))
                  .select("version", "first.*").checkpoint())
     body = docs.select("version", order.alias("id"), "text").repartition("version", "id")
-    links = docs.sparkSession.createDataFrame([], "one binary, two binary")
-    leaders = _with_company(texts.where(F.get("sketch", F.lit(0)) != 0)).checkpoint()
-    followers, seen = leaders, links
-    for turn, depth in enumerate(DEPTHS):
-        pairs = _candidates(leaders, followers, depth, turn).join(seen, ["one", "two"], "left_anti")
-        for side in ("one", "two"):
-            known = texts.select(F.col("version").alias(side), F.col("id").alias(f"{side}_id"))
-            pairs = pairs.join(known, side)
-        for side in ("one", "two"):
-            own = body.select(F.col("version").alias(side), F.col("id").alias(f"{side}_id"),
-                              F.col("text").alias(f"{side}_text"))
-            pairs = pairs.join(own, [side, f"{side}_id"])
-        judged = pairs.select("one", "two", _alike("one_text", "two_text", similarity).alias("alike")).distinct().checkpoint()
-        links = links.union(judged.where("alike").select("one", "two"))
-        seen = seen.union(judged.select("one", "two"))
-        # Texts that differ from a group's first may still have near copies in the group.
-        doubtful = judged.where(~F.col("alike")).select(F.explode(F.array("one", "two")).alias("version")).distinct()
-        followers = followers.join(doubtful, "version", "left_semi")
+
+    def with_text(chosen: DataFrame, side: str) -> DataFrame:
+        known = texts.select(F.col("version").alias(side), F.col("id").alias(f"{side}_id"))
+        own = body.select(F.col("version").alias(side), F.col("id").alias(f"{side}_id"), F.col("text").alias(f"{side}_text"))
+        return chosen.join(known, side).join(own, [side, f"{side}_id"])
+
+    def judged(pairs: DataFrame) -> DataFrame:
+        both = with_text(with_text(pairs, "one"), "two")
+        return both.select("one", "two", _alike("one_text", "two_text", similarity).alias("alike")).distinct().checkpoint()
+
+    company = _with_company(texts.where(F.get("sketch", F.lit(0)) != 0)).checkpoint()
+    first = judged(_with_leaders(company))
+    links = first.where("alike").select("one", "two")
+    doubtful = first.where(~F.col("alike")).select(F.explode(F.array("one", "two")).alias("version")).distinct()
+    groups = _keys(company.join(doubtful, "version", "left_semi")).select("key").distinct()
+    near = _keys(company).join(groups, "key", "left_semi").select("version").distinct()
+    label = connected_components(links, "one", "two").withColumnRenamed("node", "version")
+    sets = (with_text(near.withColumnRenamed("version", "one"), "one")
+            .select(F.col("one").alias("version"), _distinct_pieces("one_text").alias("pieces")).dropDuplicates(["version"])
+            .join(label, "version", "left").join(doubtful.withColumn("doubtful", F.lit(True)), "version", "left")
+            .select("version", F.coalesce("component", "version").alias("label"),
+                    F.coalesce("doubtful", F.lit(False)).alias("doubtful"), "pieces").checkpoint())
+    rest = judged(_by_rarest(sets, similarity).join(first, ["one", "two"], "left_anti"))
+    links = links.union(rest.where("alike").select("one", "two"))
     label = connected_components(links, "one", "two").withColumnRenamed("node", "version")
     labelled = texts.select("version", "id").join(label, "version", "left").select(
         "version", "id", F.coalesce("component", "version").alias("component"))

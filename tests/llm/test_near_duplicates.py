@@ -41,6 +41,20 @@ def test_classes_hold_all_links(spark):
     assert sum(r["chosen"] for r in rows) == len(set(own))
 
 
+def test_pairs_within_a_large_template_family(spark):
+    rng = random.Random(5)
+    template = prose(rng, 300, 5000).split()
+    texts = []
+    for _ in range(1500):
+        at = rng.randrange(250)
+        text = " ".join(template[:at] + prose(rng, 45, 10 ** 6).split() + template[at + 45:])
+        texts += [text, edited(rng, text, 4)]
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    found = {r["doc_id"]: r["class_id"] for r in rows}
+    wrong = sum(found[i] != i - i % 2 for i in range(len(texts)))
+    assert wrong == 0
+
+
 def test_odd_rows_keep_one_of_each_class(spark):
     texts = odd_texts()
     docs = documents(spark, texts)
