@@ -50,3 +50,17 @@ def remove_matching(df: DataFrame, reference: DataFrame, col: str) -> DataFrame:
     """
     keys = reference.where(F.col(col).isNotNull()).select(col).distinct()
     return df.join(keys, col, "left_anti")
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``table``, which has at most one row per ``key``, without a hot task.
+
+    A key that a thousandth of all rows or more hold would gather them in one task. There are
+    at most a thousand such keys, so their part of ``table`` is broadcast; the other rows are
+    shuffled by key. ``rows`` is read several times and is best checkpointed. The key comes first.
+    """
+    total = rows.count()
+    hot = F.broadcast(rows.groupBy(key).agg(F.count("*").alias("_rows"))
+                          .where((F.col("_rows") * 1000 >= total) & F.col(key).isNotNull()).select(key))
+    popular = rows.join(hot, key, "left_semi").join(F.broadcast(table.join(hot, key, "left_semi")), key, how)
+    return popular.union(rows.join(hot, key, "left_anti").join(table, key, how))
