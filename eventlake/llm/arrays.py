@@ -38,10 +38,18 @@ def string_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     ).cast(pa.string())
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the n + 1 offsets of the texts' words."""
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z lower-cased and all else as it is."""
+    table = np.arange(256, dtype=np.uint8)
+    table[0x41:0x5B] += 0x20
+    return table[data]
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               gaps: bytes = b" \t\n\v\f\r") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the n + 1 offsets of the texts' words. ``gaps`` part words."""
     space = np.zeros(256, bool)
-    space[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+    space[list(gaps)] = True
     inside = np.zeros(len(data) + 2, bool)
     np.logical_not(space[data], out=inside[1:-1])
     edge = np.zeros(len(data) + 1, bool)
