@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.time import utc_date
@@ -18,13 +18,16 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "social_events")
 
 
+def acting_user() -> Column:
+    """The user who did what an event records: wrote, reacted or subscribed."""
+    return (F.when(F.col("event_type") == "message", F.col("event.message_from"))
+             .when(F.col("event_type") == "reaction", F.col("event.reaction_from"))
+             .when(F.col("event_type") == "subscription", F.col("event.subscription_user")))
+
+
 def author_daily_activity(events: DataFrame) -> DataFrame:
     """Messages written, reactions given and subscriptions made per (user, directory date)."""
-    e = events
-    actor = (F.when(F.col("event_type") == "message", F.col("event.message_from"))
-              .when(F.col("event_type") == "reaction", F.col("event.reaction_from"))
-              .when(F.col("event_type") == "subscription", F.col("event.subscription_user")))
-    acts = (e.select(actor.alias("user_id"), "date", "event_type", "event_id")
+    acts = (events.select(acting_user().alias("user_id"), "date", "event_type", "event_id")
              .where(F.col("user_id").isNotNull())
              .distinct())
     return acts.groupBy("user_id", "date").agg(
