@@ -42,7 +42,7 @@ def _words(batch: pa.RecordBatch):
     """For parts of a batch of ``lang, text``: words' ids and spans, whether the next word follows
     in the same piece of text, the bytes, and each word's text."""
     at = 0
-    for part in arrays.slices(batch.column("text"), 8 << 20):
+    for part in arrays.slices(batch.column("text")):
         data, offsets = arrays.text_bytes(part)
         data = arrays.lower(data)
         starts, ends, first = arrays.word_spans(data, offsets, b" \t" + _BREAKS)
@@ -52,7 +52,7 @@ def _words(batch: pa.RecordBatch):
         ids = arrays.mix(arrays.word_hashes(data, starts, ends) + langs[text - at])
         breaks = np.zeros(256, np.int32)
         breaks[list(_BREAKS)] = 1
-        passed = np.concatenate([[0], np.cumsum(breaks[data], dtype=np.int64)])
+        passed = np.concatenate([np.zeros(1, np.int32), np.cumsum(breaks[data], dtype=np.int32)])
         follows = np.zeros(len(ids), bool)
         follows[:-1] = (text[1:] == text[:-1]) & (passed[starts[1:]] == passed[ends[:-1]])
         yield ids, starts, ends, follows, data, text
