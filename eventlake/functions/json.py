@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,15 @@ def keep_last_of_repeated_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """``rows`` with a parsed value that is computed once per row.
+
+    The optimiser would repeat a costly expression wherever a later column uses it. It doesn't
+    look through the unfolding of an array, here one with a single element.
+    """
+    return rows.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def parse_document(text: Column | str) -> Column:
     """JSON text of any shape to a VARIANT; NULL when the text is not exactly one JSON value.
 

@@ -52,15 +52,23 @@ def remove_matching(df: DataFrame, reference: DataFrame, col: str) -> DataFrame:
     return df.join(keys, col, "left_anti")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None) -> DataFrame:
     """``rows`` joined with ``table``, which has at most one row per ``key``, without a hot task.
 
-    A key that a thousandth of all rows or more hold would gather them in one task. There are
-    at most a thousand such keys, so their part of ``table`` is broadcast; the other rows are
-    shuffled by key. ``rows`` is read several times and is best checkpointed. The key comes first.
+    A key that a thousandth of all rows or more hold is dealt in as many parts as it holds
+    thousandths, each with its own copy of the key's row in ``table``: two thousand copies at most.
+    ``keys`` has the key of every row, if it is cheaper to count than ``rows``; it is read twice and
+    best checkpointed.
     """
-    total = rows.count()
-    hot = F.broadcast(rows.groupBy(key).agg(F.count("*").alias("_rows"))
-                          .where((F.col("_rows") * 1000 >= total) & F.col(key).isNotNull()).select(key))
-    popular = rows.join(hot, key, "left_semi").join(F.broadcast(table.join(hot, key, "left_semi")), key, how)
-    return popular.union(rows.join(hot, key, "left_anti").join(table, key, how))
+    spark, counted = rows.sparkSession, rows if keys is None else keys
+    total = counted.count()
+    parts = F.ceil(F.count("*") * 1000 / max(total, 1)).cast("int")
+    hot = counted.where(F.col(key).isNotNull()).groupBy(key).agg(parts.alias("_parts")).where("_parts > 1")
+    found = hot.collect()
+    if not found:
+        return rows.join(table, key, how)
+    hot = F.broadcast(spark.createDataFrame(found, hot.schema))
+    number = F.coalesce("_parts", F.lit(1))
+    dealt = (rows.join(hot, key, "left").withColumn("_part", F.pmod(F.xxhash64(*rows.columns), number).cast("int")).drop("_parts"))
+    copies = table.join(hot, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), number - 1))).drop("_parts")
+    return dealt.join(copies, [key, "_part"], how).drop("_part")

@@ -143,3 +143,28 @@ def channel_recommendations_query(spark: SparkSession, tables_dir: str) -> DataF
              .select(F.col("event.subscription_user").alias("user_id"), F.col("event.subscription_channel").alias("channel"))
              .dropna().distinct())
     return channel_recommendations(pairs)
+
+
+def subscriber_activation(events: DataFrame, short_days: int = 7, long_days: int = 84) -> DataFrame:
+    """How many subscribers of each channel write in it within 7 and within 84 days of subscribing.
+
+    Times are those of the events. A user's first subscription to a channel counts, and messages
+    from before it don't.
+    """
+    e = F.col("event")
+    timed = events.where(e["datetime"].isNotNull()).select("event_type", "event", F.unix_micros(e["datetime"]).alias("at"))
+    subscribed = timed.where("event_type = 'subscription'").select(
+        e["subscription_channel"].alias("channel_id"), e["subscription_user"].alias("user_id"), "at").dropna()
+    wrote = timed.where("event_type = 'message'").select(
+        e["message_channel_to"].alias("channel_id"), e["message_from"].alias("user_id"), "at").dropna()
+    start = subscribed.groupBy("channel_id", "user_id").agg(F.min("at").alias("start"))
+    # The first message after the start decides about both spans.
+    first = (wrote.join(start, ["channel_id", "user_id"]).where("at >= start")
+                  .groupBy("channel_id", "user_id").agg(F.min(F.col("at") - F.col("start")).alias("after")))
+    within = lambda days: F.count_if(F.col("after") < days * 86_400_000_000)
+    return start.join(first, ["channel_id", "user_id"], "left").groupBy("channel_id").agg(
+        F.count("*").alias("subscribers"), within(short_days).alias("active_7d"), within(long_days).alias("active_84d"))
+
+
+def subscriber_activation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscriber_activation(_events(spark, tables_dir))

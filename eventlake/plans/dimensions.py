@@ -23,10 +23,10 @@ def document_updates(documents: DataFrame) -> DataFrame:
                      .select("key", F.to_json("doc").alias("value")))
 
 
-def put_documents(store: KeyedTable, updates: DataFrame) -> int:
+def put_documents(store: KeyedTable, updates: DataFrame) -> None:
     """Bulk put: each key's value is replaced by the update's; other keys are untouched."""
     latest = updates.groupBy("key").agg(F.last("value").alias("value"))
-    return store.upsert(latest)
+    store.upsert(latest)
 
 
 def renamed_users(documents: DataFrame, suffix: str) -> DataFrame:

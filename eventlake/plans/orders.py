@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.json import (
-    as_array, as_object, decode_utf8, has_key, keep_last_of_repeated_keys, parse_document, strict_utf8,
+    as_array, as_object, decode_utf8, has_key, keep_last_of_repeated_keys, parse_document, strict_utf8, with_parsed,
 )
 from eventlake.functions.time import utc_date
 from eventlake.operators.relational import first_by_order, top_k_per_group
@@ -72,7 +72,7 @@ def decode_orders(records: DataFrame) -> DataFrame:
     """
     keep_last_of_repeated_keys(records.sparkSession)
     doc = parse_document(strict_utf8("value"))
-    d = records.select("partition", "offset", F.col("timestamp").alias("broker_time"), "value", doc.alias("doc"))
+    d = with_parsed(records.select("partition", "offset", F.col("timestamp").alias("broker_time"), "value"), "doc", doc)
     obj = as_object("doc")
     arr = as_array("doc")
     skipped = F.coalesce(F.is_variant_null("doc") | (F.size(obj) == 0) | (F.size(arr) == 0), F.lit(False))
@@ -126,8 +126,7 @@ def order_staging_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Key-value documents to ``(key, name, login, has_name, has_login)``; bad JSON has neither."""
-    doc = F.try_parse_json("value")
-    d = documents.select("key", doc.alias("doc"))
+    d = with_parsed(documents.select("key", "value"), "doc", F.try_parse_json("value"))
     is_obj = as_object("doc").isNotNull()
     return d.select(
         "key",
@@ -192,18 +191,20 @@ def enriched_orders(classified: DataFrame) -> DataFrame:
         F.to_json(F.try_variant_get(p, "$.order_items", "variant")).alias("products"))
 
 
-def enriched_message(enriched: DataFrame) -> DataFrame:
-    """One JSON message value per enriched order, without a key, in the published shape."""
+def enriched_message(classified: DataFrame) -> DataFrame:
+    """One JSON message value per published record, without a key. What the payload holds is
+    passed on as it came: a long decimal keeps its digits, a number stays a number."""
+    sent = lambda path: F.try_variant_get("payload", path, "variant")
     payload = F.struct(
-        F.col("object_id").alias("id"), F.col("order_date").alias("date"), "cost", "payment", "status",
-        F.struct(F.col("restaurant_id").alias("id"), F.col("restaurant_name").alias("name")).alias("restaurant"),
-        F.struct(F.col("user_id").alias("id"), F.col("user_name").alias("name"),
-                 F.col("user_login").alias("login")).alias("user"),
-        F.parse_json("products").alias("products"))
-    value = F.to_json(F.struct("object_id", "object_type", payload.alias("payload")),
+        F.col("object_id").alias("id"), sent("$.date").alias("date"), sent("$.cost").alias("cost"),
+        sent("$.payment").alias("payment"), sent("$.final_status").alias("status"),
+        F.struct(sent("$.restaurant.id").alias("id"), F.col("restaurant_name").alias("name")).alias("restaurant"),
+        F.struct(sent("$.user.id").alias("id"), F.col("user_name").alias("name"), F.col("user_login").alias("login")).alias("user"),
+        sent("$.order_items").alias("products"))
+    value = F.to_json(F.struct("object_id", F.lit("order").alias("object_type"), payload.alias("payload")),
                       {"ignoreNullFields": "false"})
-    return enriched.select(F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"),
-                           "partition", "offset")
+    return classified.where(F.col("outcome") == "published").select(
+        F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"), "partition", "offset")
 
 
 def rejected_orders(classified: DataFrame) -> DataFrame:
@@ -282,7 +283,7 @@ def staging_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_typed_view(staging: DataFrame) -> DataFrame:
     """The staging table with typed columns drawn from the JSON payload."""
-    p = F.try_parse_json("payload")
+    staging, p = with_parsed(staging, "_parsed", F.try_parse_json("payload")), F.col("_parsed")
     date_text = F.try_variant_get(p, "$.date", "string")
     order_date = F.when(date_text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
                         date_text.try_cast("timestamp_ntz"))

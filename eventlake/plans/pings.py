@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.geo import haversine_km
-from eventlake.functions.json import as_number, as_text, decode_utf8, keep_last_of_repeated_keys, parse_fields
+from eventlake.functions.json import as_number, as_text, decode_utf8, keep_last_of_repeated_keys, parse_fields, with_parsed
 from eventlake.functions.time import epoch_to_second, utc_date, utc_hour
 from eventlake.operators.relational import first_by_order
 from eventlake.operators.sessions import consecutive_sum, sessionize
@@ -31,7 +31,8 @@ def decode_pings(records: DataFrame) -> DataFrame:
     """
     keep_last_of_repeated_keys(records.sparkSession)
     p = parse_fields(decode_utf8("value"), PING_FIELDS)
-    return (records.select("partition", "offset", F.col("timestamp").alias("broker_time"), p.alias("p"))
+    values = records.select("partition", "offset", F.col("timestamp").alias("broker_time"), "value")
+    return (with_parsed(values, "p", p)
                    .select("partition", "offset", "broker_time",
                            as_number(F.col("p.lat")).alias("lat"), as_number(F.col("p.lon")).alias("lon"),
                            epoch_to_second(as_number(F.col("p.timestamp"))).alias("timestamp"),

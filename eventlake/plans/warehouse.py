@@ -139,3 +139,30 @@ def order_star_schema_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = new_work_dir(spark, "warehouse")
     load_star_schema(staging, read_table(spark, tables_dir, "kv_documents"), warehouse)
     return read_star_schema(spark, warehouse)
+
+
+def order_price_audit(staging: DataFrame, history: DataFrame) -> DataFrame:
+    """Ordered items whose price isn't the menu's at the time of the order, read as UTC.
+
+    ``menu_price`` is null if the restaurant's menu didn't list the dish then. ``history`` comes from
+    ``menu_price_history``.
+    """
+    orders = order_typed_view(staging).select("object_id", "restaurant_id", "order_date")
+    items = (order_items_flat(staging).where("item_id IS NOT NULL AND price IS NOT NULL")
+             .join(orders.where("restaurant_id IS NOT NULL AND order_date IS NOT NULL"), "object_id"))
+    # The session's time zone doesn't matter: both times are counted in microseconds.
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', order_date)")
+    periods = history.select("restaurant_id", "item_id", F.col("price").alias("menu_price"),
+                             F.unix_micros("valid_from").alias("start"), F.unix_micros("valid_to").alias("end"))
+    # A dish has one period at a time, so one lookup by restaurant and dish finds it.
+    menus = periods.groupBy("restaurant_id", "item_id").agg(F.collect_list(F.struct("start", "end", "menu_price")).alias("periods"))
+    at = F.filter("periods", lambda p: (p["start"].isNull() | (p["start"] <= F.col("at"))) & (p["end"].isNull() | (F.col("at") < p["end"])))
+    priced = (items.withColumn("at", micros).join(menus, ["restaurant_id", "item_id"], "left")
+                   .withColumn("menu_price", F.get(at, F.lit(0))["menu_price"]))
+    return priced.where(F.col("menu_price").isNull() | (F.col("menu_price") != F.col("price"))).select(
+        "object_id", "item_index", "restaurant_id", "item_id", "order_date", "quantity", "price", "menu_price")
+
+
+def order_price_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staging = order_staging(read_table(spark, tables_dir, "order_messages"), read_table(spark, tables_dir, "staged_orders"))
+    return order_price_audit(staging, menu_price_history_query(spark, tables_dir))

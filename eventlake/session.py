@@ -67,6 +67,13 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def newest_finished(spark: SparkSession, root: str) -> str | None:
+    """Name of the sub-folder of ``root`` whose job finished last, or None."""
+    fs, pattern = hadoop_fs(spark, f"{root.rstrip('/')}/*/_SUCCESS")
+    done = [(st.getModificationTime(), st.getPath().getParent().getName()) for st in fs.globStatus(pattern) or []]
+    return max(done)[1] if done else None
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can open a local path."""
     return path[5:] if path.startswith("file:") else path
@@ -74,5 +81,5 @@ def local_path(path: str) -> str:
 
 __all__ = [
     "table_path", "read_table", "work_root", "new_work_dir", "stable_work_dir",
-    "hadoop_fs", "path_exists", "list_dir_names", "local_path"
+    "hadoop_fs", "path_exists", "list_dir_names", "newest_finished", "local_path"
 ]

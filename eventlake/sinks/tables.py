@@ -1,16 +1,11 @@
-"""Keyed Parquet tables for upserts without a table format.
+"""Tables that are replaced as a whole: an upsert joins the old rows with the new ones and writes the result.
 
-An upsert writes its own rows, and only those, to a new folder ``v=N``. Readers take, for
-each key, the row of the highest number; rows of the base folder that no upsert names
-stay as they are. A folder counts once its job has committed (its ``_SUCCESS`` marker), so
-readers never see half an upsert, and one that stopped leaves the table as it was.
-Applying the same rows twice gives the same content, so a retried micro-batch is harmless.
+A table has two folders. The one whose job finished last is the table; the next write goes to the
+other one. So readers never see half a table, and a write that stops leaves it as it was. A reader
+that is still busy two writes later has to start again.
 
-:meth:`KeyedTable.compact` folds all upserts into a new base; run it now and then, as a job
-of its own. One job at a time may write to a table. Old folders are left in place.
-
-For targets that need transactions across tables, a relational database with one
-``MERGE`` per batch (see :mod:`eventlake.sinks.jdbc`) is the alternative.
+One job at a time may write to a table. For targets that change often and in small parts, a
+relational database with one ``MERGE`` per batch (see :mod:`eventlake.sinks.jdbc`) is the alternative.
 """
 
 from __future__ import annotations
@@ -18,59 +13,38 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.operators.relational import first_by_order
-from eventlake.session import list_dir_names, path_exists
+from eventlake.session import newest_finished
 
-_BASE, _UPSERT = "base=", "v="
+FOLDERS = ("copy=0", "copy=1")
 
 
 class KeyedTable:
+    """Rows with a key, in Parquet files."""
+
     def __init__(self, spark: SparkSession, root: str, key_cols: Sequence[str], schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key_cols = list(key_cols)
         self.schema = schema
 
-    def _folders(self) -> tuple[str | None, list[str], int]:
-        """The newest base, the upserts after it, and the next free number."""
-        names = [n for n in list_dir_names(self.spark, self.root) if n.startswith((_BASE, _UPSERT))]
-        number = {n: int(n.split("=")[1]) for n in names}
-        done = [n for n in names if path_exists(self.spark, f"{self.root}/{n}/_SUCCESS")]
-        base = max((n for n in done if n.startswith(_BASE)), key=number.get, default=None)
-        upserts = [n for n in done if n.startswith(_UPSERT) and (base is None or number[n] > number[base])]
-        return base, upserts, max(number.values(), default=-1) + 1
-
-    def _write(self, rows: DataFrame, kind: str) -> int:
-        number = self._folders()[2]
-        rows.select(*self.schema.names).write.parquet(f"{self.root}/{kind}{number:010d}")
-        return number
-
     def initialize(self, rows: DataFrame) -> None:
-        """Write ``rows`` as the base unless the table already holds something."""
-        base, upserts, _ = self._folders()
-        if base is None and not upserts:
-            self._write(rows, _BASE)
+        """Write ``rows`` unless the table exists already."""
+        if newest_finished(self.spark, self.root) is None:
+            self._replace(rows)
 
-    def upsert(self, updates: DataFrame) -> int:
-        """Replace rows by key with ``updates`` (one row per key); returns the folder's number."""
-        return self._write(updates, _UPSERT)
+    def upsert(self, updates: DataFrame) -> None:
+        """Replace rows by key with ``updates`` (one row per key). The same updates again change nothing."""
+        kept = self.read().join(updates.select(*self.key_cols), self.key_cols, "left_anti")
+        self._replace(kept.select(*self.schema.names).union(updates.select(*self.schema.names)))
 
     def read(self) -> DataFrame:
-        base, upserts, _ = self._folders()
-        rows = (self.spark.createDataFrame([], self.schema) if base is None
-                else self.spark.read.schema(self.schema).parquet(f"{self.root}/{base}"))
-        if not upserts:
-            return rows
-        log = (self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("v", T.LongType())]))
-                   .option("basePath", self.root).parquet(*[f"{self.root}/{n}" for n in upserts]))
-        values = [n for n in self.schema.names if n not in self.key_cols]
-        latest = first_by_order(log, self.key_cols, ["v"], values, latest=True).select(*self.schema.names)
-        kept = rows.join(latest.select(*self.key_cols), self.key_cols, "left_anti").select(*self.schema.names)
-        return kept.unionByName(latest)
-
-    def compact(self) -> int:
-        """Write the current rows as a new base, so that reads need not merge older upserts."""
-        return self._write(self.read(), _BASE)
+        current = newest_finished(self.spark, self.root)
+        if current is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{current}")
+
+    def _replace(self, rows: DataFrame) -> None:
+        current = newest_finished(self.spark, self.root)
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.root}/{FOLDERS[current == FOLDERS[0]]}")

@@ -70,10 +70,9 @@ class OrderService:
                     bad = classified.where("outcome = 'rejected'").select("partition", "offset", "reason").first()
                     if bad is not None:
                         raise ValueError(f"order record {bad['partition']}/{bad['offset']} rejected: {bad['reason']}")
-                enriched = order_plans.enriched_orders(classified)
-                publish_messages(order_plans.enriched_message(enriched), self.published, self.kafka_options, tag)
+                publish_messages(order_plans.enriched_message(classified), self.published, self.kafka_options, tag)
                 if self.enriched is not None:
-                    enriched.write.mode("overwrite").parquet(f"{self.enriched}/batch={tag}")
+                    order_plans.enriched_orders(classified).write.mode("overwrite").parquet(f"{self.enriched}/batch={tag}")
                 order_plans.rejected_orders(classified).write.mode("overwrite").parquet(f"{self.rejects}/batch={tag}")
                 order_plans.order_outcomes(classified).write.mode("overwrite").parquet(f"{self.outcomes}/batch={tag}")
             finally:

@@ -31,12 +31,14 @@ LAKE_FILE_SCHEMA = T.StructType([
 ])
 
 
-def lake_stream(spark: SparkSession, lake_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of the lake as a stream; ``date`` and ``event_type`` come from the path."""
+def lake_stream(spark: SparkSession, lake_root: str, max_files_per_trigger: int | None = None,
+                event_type: str | None = None) -> DataFrame:
+    """New files of the lake, of one event type or all, as a stream; ``date`` and ``event_type`` come from the path."""
     r = spark.readStream.schema(LAKE_FILE_SCHEMA).option("basePath", lake_root)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(f"{lake_root.rstrip('/')}/date=*")
+    types = f"/event_type={event_type}" if event_type else ""
+    return r.parquet(f"{lake_root.rstrip('/')}/date=*{types}")
 
 
 def stream_tag_candidates(spark: SparkSession, events: DataFrame, verified: DataFrame, pairs_root: str,
@@ -74,6 +76,9 @@ def stream_tag_candidates(spark: SparkSession, events: DataFrame, verified: Data
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("date").parquet(output))
 
+    # A micro-batch is read with all columns it is given, so texts and other fields are left out before.
+    used = F.struct(*[F.col(f"event.{name}").alias(name) for name in ("message_from", "message_channel_to", "tags")])
+    events = events.select("event_id", "date", "event_type", used.alias("event"))
     return drain(events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint),
                  spark, partitions)
 

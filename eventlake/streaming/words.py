@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.text import split_tokens
 from eventlake.functions.time import utc_hour
-from eventlake.session import list_dir_names, path_exists
+from eventlake.session import newest_finished
 from eventlake.streaming.runner import drain
 
 
@@ -38,12 +38,12 @@ def _complete(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def read_complete_output(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The newest committed complete result written under ``output``."""
-    done = [n for n in list_dir_names(spark, output)
-            if n.startswith("batch=") and path_exists(spark, f"{output.rstrip('/')}/{n}/_SUCCESS")]
-    if not done:
+    """The complete result that was written last under ``output``, by this run or, after a fresh
+    checkpoint, by a later one whose batches count from 0 again."""
+    newest = newest_finished(spark, output)
+    if newest is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{output.rstrip('/')}/{max(done)}")
+    return spark.read.schema(schema).parquet(f"{output.rstrip('/')}/{newest}")
 
 
 def stream_word_count(lines: DataFrame, output: str, checkpoint: str,

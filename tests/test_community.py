@@ -110,3 +110,22 @@ def test_blocks_of_a_busy_user_pair_up_all_channels(spark):
         users[c].add(u)
     assert common == {(a, b): len(users[a] & users[b]) for a in range(40) for b in range(40) if a != b}
     assert_same(spark_rows(community.channel_recommendations(frame)), rows(plain_recommendations(pairs)))
+
+
+def test_subscriber_activation(spark, events):
+    tables, raw = events
+    timed = [r for r in raw if field(r, "datetime") is not None]
+    start, wrote = {}, defaultdict(list)
+    for r in timed:
+        if r["event_type"] == "subscription":
+            key = field(r, "subscription_channel"), field(r, "subscription_user")
+            if None not in key:
+                start[key] = min(field(r, "datetime"), start.get(key, field(r, "datetime")))
+        elif r["event_type"] == "message":
+            wrote[field(r, "message_channel_to"), field(r, "message_from")].append(field(r, "datetime"))
+    counts = defaultdict(lambda: [0, 0, 0])
+    for key, first in start.items():
+        after = [(t - first).total_seconds() / 86400 for t in wrote[key] if t >= first]
+        for i, days in enumerate((float("inf"), 7, 84)):
+            counts[key[0]][i] += i == 0 or any(a < days for a in after)
+    assert_same(spark_rows(community.subscriber_activation_query(spark, tables)), rows((c, *n) for c, n in counts.items()))

@@ -98,3 +98,15 @@ def test_per_client_windows_are_split_by_time_bucket(spark):
     first_window = text[text.rfind("Window ["):]
     assert "_bucket" in first_window.split("\n")[0]
     assert out.where("client = 'gateway'").count() == 1
+
+
+PING_QUERIES = [pings.latest_client_location_query, pings.client_daily_pings_query, pings.ping_quality_report_query,
+                pings.ping_late_arrivals_query, pings.client_sessions_query, pings.ping_grid_density_query,
+                pings.client_daily_distance_query, pings.approx_active_clients_query]
+
+
+@pytest.mark.parametrize("query", PING_QUERIES, ids=lambda q: q.__name__)
+def test_every_ping_is_parsed_once(spark, small_tables, query):
+    """Two calls make up one strict parse."""
+    text = query(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= text.count("from_json") <= 2

@@ -195,26 +195,20 @@ def test_tag_scoring_separates_held_out_tags(spark):
         scored.where("tag LIKE 'u%'").agg(F.avg("score")).first()[0]
 
 
-def test_upsert_writes_its_own_rows_alone(spark, tmp_path):
+def test_an_upsert_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["object_id"], STAGING_SCHEMA)
+    assert table.read().count() == 0
     table.upsert(spark.createDataFrame([(i, "order", None, "{}") for i in range(200)], STAGING_SCHEMA))
-    v = table.upsert(spark.createDataFrame([(5, "order_update", None, "{}")], STAGING_SCHEMA))
-    assert spark.read.parquet(str(tmp_path / "t" / f"v={v:010d}")).count() == 1
-    # An upsert that stopped before its commit does not count.
-    spark.createDataFrame([(6, "lost", None, "{}")], STAGING_SCHEMA).write.parquet(str(tmp_path / "t" / f"v={v + 1:010d}"))
-    (tmp_path / "t" / f"v={v + 1:010d}" / "_SUCCESS").unlink()
+    table.upsert(spark.createDataFrame([(5, "order_update", None, "{}")], STAGING_SCHEMA))
 
     def content():
         return {r["object_id"]: r["object_type"] for r in table.read().collect()}
 
     before = content()
     assert len(before) == 200 and before[5] == "order_update" and before[6] == "order"
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        base = table.compact()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert len(list((tmp_path / "t" / f"base={base:010d}").glob("part-*"))) > 1
+    # A write that never finished has no marker.
+    spark.createDataFrame([(6, "lost", None, "{}")], STAGING_SCHEMA).write.mode("overwrite").parquet(str(tmp_path / "t" / "copy=0"))
+    (tmp_path / "t" / "copy=0" / "_SUCCESS").unlink()
     assert content() == before
     table.upsert(spark.createDataFrame([(7, "order_update", None, "{}")], STAGING_SCHEMA))
     assert content() == before | {7: "order_update"}

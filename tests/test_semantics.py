@@ -235,8 +235,8 @@ def test_order_outcomes_account_for_every_record(spark):
 
 def test_enriched_message_shape(spark):
     records, docs, _ = _order_case(spark)
-    enriched = orders.enriched_orders(orders.classify_orders(orders.decode_orders(records), docs))
-    msg = orders.enriched_message(enriched.where("offset = 0")).first()
+    classified = orders.classify_orders(orders.decode_orders(records), docs)
+    msg = orders.enriched_message(classified.where("offset = 0")).first()
     assert msg["key"] is None
     assert json.loads(msg["value"]) == {
         "object_id": 1, "object_type": "order",
@@ -246,6 +246,17 @@ def test_enriched_message_shape(spark):
                     "products": [{"id": "p1", "quantity": 2}]}}
 
 
+def test_published_values_are_passed_on_as_they_came(spark):
+    _, docs, _ = _order_case(spark)
+    payload = ('"date":"2024-01-01","cost":12345678901234567.89,"payment":7,"final_status":7,'
+               '"order_items":[{"id":"p1","price":0.10}],"user":{"id":"u1"},"restaurant":{"id":"r1"}')
+    value = f'{{"object_id":1,"object_type":"order","sent_dttm":"2024-01-01 10:00:00","payload":{{{payload}}}}}'
+    record = spark.createDataFrame([(0, 0, dt.datetime(2024, 1, 1), bytearray(value.encode()))],
+                                   "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY")
+    message = orders.enriched_message(orders.classify_orders(orders.decode_orders(record), docs)).first()["value"].decode()
+    assert '"cost":12345678901234567.89,"payment":7,"status":7' in message
+
+
 def test_top_authors_share_and_ties(spark):
     rows = [(i, D("2024-01-01"), "message", event(a, 1)) for i, a in enumerate([5, 5, 3, 3, 4], start=1)]
     got = [tuple(r) for r in activity.top_authors_daily(events_frame(spark, rows), k=2).orderBy("rank").collect()]
@@ -285,3 +296,13 @@ def test_ping_decoding_matches_brute_force_on_odd_rows(spark, odd_tables):
         actual = got[(r["partition"], r["offset"])]
         for a, e in zip(actual, expected):
             assert (a is None and e is None) or a == e or (math.isnan(a) and math.isnan(e))
+
+
+def test_lookup_of_popular_keys(spark):
+    from eventlake.operators.relational import lookup
+
+    rows = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(3000)] + [(None, -1)], "k long, v long")
+    table = spark.createDataFrame([(i, f"name {i}") for i in range(0, 3000, 2)] + [(1, "one")], "k long, name string")
+    for how in ("inner", "left"):
+        expected = sorted(map(tuple, rows.join(table, "k", how).collect()), key=repr)
+        assert sorted(map(tuple, lookup(rows, table, "k", how).collect()), key=repr) == expected

@@ -38,6 +38,16 @@ def test_word_count_across_batches_and_restart(spark, scratch):
     assert final == {"a": 3, "b": 1, "c": 1, " b": 1, "": 1, "d": 1}
 
 
+def test_word_count_is_current_after_a_fresh_checkpoint(spark, scratch):
+    src, out = (os.path.join(scratch, n) for n in ("in", "out"))
+    for i, text in enumerate(["a", "b", "c"]):
+        _write_text(f"{src}/f{i}.txt", [text], 1_700_000_000 + i)
+    word_stream.stream_word_count(text_file_stream(spark, src, 1), out, os.path.join(scratch, "ck1"))
+    _write_text(f"{scratch}/other/f.txt", ["z"], 1_700_000_100)
+    word_stream.stream_word_count(text_file_stream(spark, f"{scratch}/other", 1), out, os.path.join(scratch, "ck2"))
+    assert [tuple(r) for r in word_stream.read_complete_output(spark, out, "words STRING, count BIGINT").collect()] == [("z", 1)]
+
+
 def test_unknown_words_read_dictionary_each_batch(spark, scratch):
     src, out, ck, dict_path = (os.path.join(scratch, n) for n in ("in", "out", "ck", "dict"))
     spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "id BIGINT, words STRING").write.parquet(dict_path)

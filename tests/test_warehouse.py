@@ -108,3 +108,26 @@ def test_a_missing_dimension_row_is_an_error(spark, scratch):
     spark.createDataFrame([], "user_id string, name string").write.mode("overwrite").parquet(f"{path}/users")
     with pytest.raises(ValueError, match="users has 0 rows"):
         warehouse.check_star_schema(spark, path)
+
+
+def test_price_audit(spark, tables):
+    staging = warehouse.order_staging(read_table(spark, tables, "order_messages"), read_table(spark, tables, "staged_orders"))
+    documents, changes = read_table(spark, tables, "kv_documents"), read_table(spark, tables, "document_changes")
+    history = {}
+    utc = [F.date_format(F.to_utc_timestamp("put_at", F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("put_at")]
+    changes = changes.select("key", "value", "change_id", *utc)
+    for restaurant, item, price, start, end in plain_price_history(documents.collect(), changes.collect()):
+        history.setdefault((restaurant, item), []).append((start or "", end or "9", price))
+    expected = []
+    items = {(r["object_id"], r["item_index"]): r for r in warehouse.order_items_flat(staging).collect()}
+    orders = {r["object_id"]: r for r in warehouse.order_typed_view(staging).collect()}
+    for (object_id, index), item in items.items():
+        order = orders[object_id]
+        if None in (item["item_id"], item["price"], order["restaurant_id"], order["order_date"]):
+            continue
+        at = order["order_date"].strftime("%Y-%m-%d %H:%M:%S.%f")
+        listed = [p for start, end, p in history.get((order["restaurant_id"], item["item_id"]), []) if start <= at < end]
+        if listed != [item["price"]]:
+            expected.append((object_id, index, order["restaurant_id"], item["item_id"], order["order_date"], item["quantity"],
+                             item["price"], listed[0] if listed else None))
+    assert_same(spark_rows(warehouse.order_price_audit_query(spark, tables)), rows(expected))
