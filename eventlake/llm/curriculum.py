@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlake.llm.columns import set_apart
 from eventlake.session import read_table
 
 Schedule = Sequence[tuple[float, float]]
@@ -94,7 +95,7 @@ def mix_sources(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, most
     Running sums go through ``buckets`` hash ranges per source, so that no task sees a
     source as a whole.
     """
-    docs = docs.drop(*_RESULTS)
+    docs, restored = set_apart(docs.drop(*_RESULTS), "doc_id", "text", "source")
     order = F.xxhash64("doc_id", "text")
     sized = docs.select("*", _word_count("text").alias("size"), F.col("source").alias("_source"),
                         order.alias("_order"))
@@ -125,7 +126,7 @@ def mix_sources(docs: DataFrame, schedules: Sequence[Schedule] = SCHEDULES, most
                    .select(*docs.columns, "size", "source_size", "target", "taken",
                            F.get("positions", F.lit(0)).alias("position"), "positions"))
     # The second key spreads the documents that are never read, which have no position.
-    return mixed.orderBy(F.col("position").asc_nulls_last(), F.xxhash64("doc_id"))
+    return restored(mixed).orderBy(F.col("position").asc_nulls_last(), F.xxhash64("doc_id"))
 
 
 def mix_query(spark: SparkSession, tables_dir: str) -> DataFrame:

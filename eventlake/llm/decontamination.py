@@ -20,20 +20,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm import arrays
+from eventlake.llm.columns import set_apart
 from eventlake.session import read_table
 
 _GAP = 0xFF
+#: Bytes of letters, digits and non-ASCII characters.
+_WORD = np.array([chr(b).isalnum() if b < 128 else b != _GAP for b in range(256)])
 
 
 @dataclass(frozen=True)
 class Limits:
     gram: int = 10
-    #: Characters of a piece; an excerpt of 1.5 times this always holds a whole one.
-    piece: int = 120
+    #: Characters of a piece, and how far apart pieces start: an excerpt as long as both together holds a whole one.
+    piece: int = 60
+    step: int = 15
     #: One edit is allowed per so many characters.
     per_edit: int = 15
-    #: Shorter items are too common to tell a leak from chance and are not searched.
-    shortest: int = 40
+    #: Items with fewer characters must be there to the letter, as whole words. Those without
+    #: a single q-gram, a word or two, tell nothing about a leak and are not searched.
+    exact_below: int = 40
 
 
 def normalised(data: np.ndarray, offsets: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,15 +74,16 @@ class PieceIndex:
         for item, text in items:
             raw = np.frombuffer(text.encode(), np.uint8)
             plain = normalised(raw, np.array([0, len(raw)]), 0)[0].tobytes().strip()
-            if len(plain) < limits.shortest:
+            if len(plain) < limits.gram:
                 continue
             last = max(0, len(plain) - limits.piece)
-            for at in sorted({*range(0, last, limits.piece // 2), last}):
+            for at in sorted({*range(0, last, limits.step), last}):
                 pieces.append(plain[at:at + limits.piece])
                 self.items.append(item)
                 self.starts.append(at)
         self.lengths = np.array([len(p) for p in pieces], np.int64)
-        self.edits = self.lengths // limits.per_edit
+        self.exact = self.lengths < limits.exact_below
+        self.edits = np.where(self.exact, 0, self.lengths // limits.per_edit)
         self.bound = np.maximum(1, self.lengths + 1 - limits.gram - self.edits * limits.gram)
         self.text = np.full((len(pieces), limits.piece), _GAP, np.uint8)
         for row, piece in zip(self.text, pieces):
@@ -129,7 +135,8 @@ class PieceIndex:
         good = shared >= self.bound[piece]
         piece, start = piece[good], start[good]
         edits, end = self.align(text, piece, start)
-        for i in np.flatnonzero(edits <= self.edits[piece]):
+        inside = _WORD[text[end - self.lengths[piece] - 1]] | _WORD[text[np.minimum(end, len(text) - 1)]]
+        for i in np.flatnonzero((edits <= self.edits[piece]) & ~(self.exact[piece] & inside)):
             row = int(np.searchsorted(edges, end[i], "right"))
             row = min(max(row - 1, 0), len(column) - 1)
             last = int(origin[end[i] - 1]) + 1
@@ -173,7 +180,7 @@ def _item_blocks(benchmark: DataFrame, limits: Limits, block: int):
     Any number of items can be searched: every block costs one more look at the documents.
     """
     spark = benchmark.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= limits.shortest)
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.octet_length("text") >= limits.gram)
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // block + 1
     for n in range(blocks):
@@ -202,9 +209,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), bloc
     """One row per document and benchmark item in it: ``doc_id, item_id, start, end, edits``.
 
     An item is in a document if one of its pieces is, with at most one edit per
-    ``limits.per_edit`` characters. ``start`` and ``end`` are about where the found pieces
+    ``limits.per_edit`` characters; short items must be there unchanged. ``start`` and ``end`` are about where the found pieces
     begin and end, in bytes; ``edits`` is the fewest of any piece. Null texts hold nothing and
-    items that are null or short are not searched. A repeated row is reported again. Items
+    items that are null or have less than ``limits.gram`` characters are not searched. A repeated row is reported again. Items
     with one id count as one. No items or no documents give an empty table.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -217,10 +224,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), bloc
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), block: int = 2_000_000) -> DataFrame:
     """The rows of ``docs``, unchanged, that hold no benchmark item in the sense of ``leaks``."""
+    docs, restored = set_apart(docs, "text")
     for items in _item_blocks(benchmark, limits, block):
-        held = "_held_items"
-        docs = docs.select("*", F.size(_holds(items, limits)).alias(held)).where(F.col(held) == 0).drop(held)
-    return docs
+        docs = docs.select("*", F.size(_holds(items, limits)).alias("held")).where("held = 0").drop("held")
+    return restored(docs)
 
 
 def leaks_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from eventlake.llm import arrays, repeats
 from eventlake.llm.fm_index import FMIndex
+from eventlake.llm.columns import set_apart
 from eventlake.session import read_table
 
 #: Words in the piece by which windows are routed.
@@ -139,7 +140,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 35) -> DataFrame:
     replaced. A null text counts as empty and stays null. Repeated rows are copies of each
     other, whatever their ids. An empty table gives an empty table.
     """
-    docs = docs.drop("n_words", "n_removed", repeats.GROUP)
+    docs, restored = set_apart(docs.drop("n_words", "n_removed"), "doc_id", "text")
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
     steps = _Segments(words)
@@ -166,7 +167,7 @@ def remove_repeated_passages(docs: DataFrame, words: int = 35) -> DataFrame:
 
     grouped, count = repeats.in_groups(docs)
     answers = repeats.answered(grouped, count, steps.cut, steps.prepare, steps.pack, steps.solve)
-    return repeats.applied(grouped, answers, cut_out, schema)
+    return restored(repeats.applied(grouped, answers, cut_out, schema))
 
 
 def repeated_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.llm import curriculum, decontamination, html_extraction, rule_ledger
+from eventlake.llm import curriculum, decontamination, html_extraction, near_duplicates, passage_dedup, rule_ledger
 from tests.llm.corpora import documents, odd_texts, prose
 import random
 
@@ -104,3 +104,28 @@ def test_main_text_of_pages(spark):
     assert out[8]["text"] == "Same on all pages\nTitle 8\nOne & two three\nfour five"
     assert out[3]["text"] == "Title 3"  # the rest is alike on every page of this host
     assert [out[n]["text"] for n in (9, 10, 11)] == ["", "", "cut o"] and out[11]["n_chars"] == 5
+
+
+def test_short_items_and_short_excerpts_are_found(spark):
+    rng = random.Random(21)
+    item = " ".join(prose(rng, 80).split())
+    short = "What is the capital of Mauritius?"
+    around = [prose(rng, 30) for _ in range(2)]
+    excerpts = [f"{around[0]} {item[at:at + 100]} {around[1]}" for at in range(0, len(item) - 100, 3)]
+    texts = [*excerpts, f"Quiz. what is the\ncapital of MAURITIUS? {around[0]}", "What is the capital of Mauritania?",
+             f"Somewhat is the capital of Mauritius? {around[1]}"]
+    benchmark = spark.createDataFrame([(1, item), (2, short), (3, "Paris"), (4, None)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(i, 1) for i in range(len(excerpts))} | {(len(excerpts), 2)}
+
+
+def test_columns_of_the_caller_come_back(spark):
+    """Names that the operators might take for their own."""
+    names = ["_source", "_order", "_held_items", "held", "_id", "_version", "_n", "_text_group", "_shard", "_quality"]
+    texts = [prose(random.Random(i), 60) for i in range(6)]
+    rows = [(i, t, "s", *[f"{name}{i}" for name in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    benchmark = spark.createDataFrame([(1, prose(random.Random(99), 40))], "item_id long, text string")
+    for out in (curriculum.mix_sources(docs), decontamination.without_leaks(docs, benchmark),
+                near_duplicates.without_near_duplicates(docs), passage_dedup.remove_repeated_passages(docs)):
+        assert sorted(tuple(r) for r in out.select(*docs.columns).collect()) == rows
