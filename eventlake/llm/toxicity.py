@@ -12,9 +12,6 @@ from eventlake.llm.gru import GRUClassifier, Words
 from eventlake.llm.quality_classifier import THRESHOLD, labelled_sample, remainder
 from eventlake.session import read_table
 
-#: Most bytes of a text that training looks at. Scoring always reads whole texts.
-TRAINING_BYTES = 6000
-
 
 def one_of_each(words: Words) -> np.ndarray:
     """Numbers of the texts to learn from: one of those whose least pair of words, by hash, is the same.
@@ -79,12 +76,11 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, fold: Column, rows: int = 1500) -> ToxicityModel:
     """Fit the model to up to ``rows`` labelled documents outside ``fold`` and as many toxic ones.
 
-    The driver gets up to ``TRAINING_BYTES`` of each of their texts.
+    The driver gets their whole texts, since a few words anywhere can make a text toxic.
     """
     toxic = labels.where("toxic = 1")
     sample = labelled_sample(labels, "toxic", fold, rows).union(labelled_sample(toxic, "toxic", fold, rows)).distinct()
-    text = F.substring("text", 1, TRAINING_BYTES // 2).alias("text")
-    table = (docs.select("doc_id", text).join(F.broadcast(sample), "doc_id").select("doc_id", "_label", "text")
+    table = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "_label", "text")
                  .toArrow().sort_by([("doc_id", "ascending"), ("_label", "ascending"), ("text", "ascending")]))
     known = labels.where(F.col("toxic").isin(0, 1) & ~fold)
     share = min(0.99, max(0.01, known.agg(F.avg("toxic")).first()[0] or 0.0))
