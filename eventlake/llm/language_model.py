@@ -9,6 +9,7 @@ read the pages they need and no process holds the model.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,13 @@ from eventlake.session import local_path, new_work_dir, read_table
 _FLUSH = 2_000_000
 _START, _END = np.uint64(1), np.uint64(2)
 _LOW = np.uint64((1 << 48) - 1)
-_WORD = np.dtype([("word", "<u8"), ("follows", "<u4"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4"),
-                  ("contexts", "<u4"), ("count", "<u4")])
-_STATS = _WORD.names[1:]
-#: Counts of bigrams up to here are exact; larger ones share 16 bits on a log scale.
-_EXACT = 32768
+_STATS = ("follows", "once", "twice", "more", "contexts", "count")
+_WORD = np.dtype([("word", "<u8"), *[(name, "<u8") for name in _STATS]])
+#: A bigram's count has 16 bits beside its hash. Where this stands, the count is in a table of its own.
+_OFTEN = 65535
+_COUNT = np.dtype([("pair", "<u8"), ("count", "<u8")])
+#: Model files that a task keeps open.
+_OPEN = 256
 
 
 def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -144,9 +147,10 @@ def count_model(docs: DataFrame, folder: str) -> int:
         before, token, times = (np.concatenate(x) for x in zip(*[_unpacked(d.as_buffer(), 3) for d in table["data"]]))
         pair, at, times = _summed(bigram(before, token), times)
         before, token = before[at], token[at]
-        large = _EXACT + np.log2(np.maximum(times, _EXACT) / _EXACT) * 512
-        code = np.where(times < _EXACT, times, np.minimum(large, 65535).astype(np.uint64))
-        _write(f"{folder}/bigrams-{key[0].as_py()}", _spread(times), pair << np.uint64(16) | code)
+        often = np.empty((times >= _OFTEN).sum(), _COUNT)
+        often["pair"], often["count"] = pair[times >= _OFTEN], times[times >= _OFTEN]
+        _write(f"{folder}/often-{key[0].as_py()}", np.zeros(0), often)
+        _write(f"{folder}/bigrams-{key[0].as_py()}", _spread(times), pair << np.uint64(16) | np.minimum(times, np.uint64(_OFTEN)))
         none = np.zeros(len(pair), np.uint64)
         one = none + np.uint64(1)
         rows = [np.concatenate(x) for x in (
@@ -159,7 +163,7 @@ def count_model(docs: DataFrame, folder: str) -> int:
         word, _, *sums = _summed(*[np.concatenate(x) for x in zip(*[_unpacked(d.as_buffer(), 7) for d in table["data"]])])
         rows = np.empty(len(word), _WORD)
         for name, values in zip(_WORD.names, [word, *sums]):
-            rows[name] = np.minimum(values, (1 << 32) - 1) if name != "word" else values
+            rows[name] = values
         totals = [int(sums[5].sum()), int((sums[5] > 0).sum()), int(sums[4].sum()), int((sums[4] > 2).sum())]
         _write(f"{folder}/words-{key[0].as_py()}", np.concatenate([totals, _spread(sums[4])]), rows)
         return pa.table({"shard": pa.array([key[0].as_py()], pa.int64())})
@@ -182,28 +186,35 @@ def _discounts(spread: np.ndarray) -> np.ndarray:
 class LanguageModel:
     """The model files of a folder, mapped into memory."""
 
+    #: Numbers before the rows of each kind of file, and the rows' type.
+    KINDS = {"bigrams": (4, np.dtype("<u8")), "words": (8, _WORD), "often": (0, _COUNT)}
+
     def __init__(self, folder: str, shards: int):
-        self.shards, self.pairs, self.words = shards, [], []
+        self.folder, self.shards = folder, shards
+        self.file = lru_cache(_OPEN)(self._open)
         pairs, words = np.zeros(4, np.int64), np.zeros(8, np.int64)
-        for kind, dtype, files, total in (("bigrams", np.dtype("<u8"), self.pairs, pairs), ("words", _WORD, self.words, words)):
+        for kind, total in (("bigrams", pairs), ("words", words)):
             for n in range(shards):
-                path = f"{folder}/{kind}-{n}"
-                if not os.path.exists(path):  # no key fell into this range
-                    files.append(np.zeros(0, dtype))
-                    continue
-                total += np.fromfile(path, np.int64, len(total))
-                rows = (os.path.getsize(path) - total.nbytes) // dtype.itemsize
-                files.append(np.memmap(path, dtype, "r", total.nbytes, (rows,)) if rows else np.zeros(0, dtype))
+                if os.path.exists(f"{folder}/{kind}-{n}"):
+                    total += np.fromfile(f"{folder}/{kind}-{n}", np.int64, len(total))
         self.tokens, self.types, self.continuations, more = words[:4].tolist()
         self.discount, self.low_discount = _discounts(pairs), _discounts(words[4:])
         kept = self.low_discount[1:] @ [words[4], words[5], more]
         self.uniform = (kept / self.continuations if self.continuations else 1.0) / (self.types + 1)
 
-    def _find(self, files: list, keys: np.ndarray, field: str | None, shift: int):
+    def _open(self, kind: str, n: int) -> np.ndarray:
+        path, (head, dtype) = f"{self.folder}/{kind}-{n}", self.KINDS[kind]
+        if not os.path.exists(path):  # no key fell into this range
+            return np.zeros(0, dtype)
+        rows = (os.path.getsize(path) - 8 * head) // dtype.itemsize
+        return np.memmap(path, dtype, "r", 8 * head, (rows,)) if rows else np.zeros(0, dtype)
+
+    def _find(self, kind: str, keys: np.ndarray, field: str | None, shift: int):
         """For ascending keys: (rows of keys, file, places in it) per shard."""
         cuts = np.searchsorted(_shard(keys, self.shards), np.arange(self.shards + 1))
-        for file, a, b in zip(files, cuts[:-1], cuts[1:]):
-            if b > a and len(file):
+        for n in np.flatnonzero(np.diff(cuts)).tolist():
+            file, a, b = self.file(kind, n), cuts[n], cuts[n + 1]
+            if len(file):
                 column = file[field] if field else file
                 at = np.minimum(np.searchsorted(column, keys[a:b] << np.uint64(shift)), len(file) - 1)
                 same = column[at] >> np.uint64(shift) == keys[a:b]
@@ -215,7 +226,7 @@ class LanguageModel:
         before = contexts(token, edges)
         known, own = np.unique(np.concatenate([token, before]), return_inverse=True)
         info = np.zeros(len(known), _WORD)
-        for rows, file, at in self._find(self.words, known, "word", 0):
+        for rows, file, at in self._find("words", known, "word", 0):
             info[rows] = file[at]
         info = {name: info[name].astype(float) for name in _STATS}
         word, context = own[:len(token)], own[len(token):]
@@ -223,9 +234,11 @@ class LanguageModel:
         key = bigram(before, token)
         order = np.argsort(key)
         times = np.zeros(len(key))
-        for rows, file, at in self._find(self.pairs, key[order], None, 16):
+        for rows, file, at in self._find("bigrams", key[order], None, 16):
             times[order[rows]] = file[at] & np.uint64(0xFFFF)
-        times = np.where(times < _EXACT, times, _EXACT * 2 ** ((times - _EXACT) / 512))
+        order = order[times[order] == _OFTEN]
+        for rows, file, at in self._find("often", key[order], "pair", 0):
+            times[order[rows]] = file["count"][at]
 
         held = info["contexts"]
         low = (held - self.low_discount[np.minimum(held, 3).astype(int)]) / max(1, self.continuations) + self.uniform

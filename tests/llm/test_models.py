@@ -80,7 +80,10 @@ def test_network_gradients():
         assert math.isclose((high - low) / 2e-3, g[name].reshape(-1)[3], rel_tol=0.02, abs_tol=1e-6)
 
 
-def test_probabilities_match_the_formula(spark):
+@pytest.mark.parametrize("often", [65535, 3])
+def test_probabilities_match_the_formula(spark, monkeypatch, often):
+    """Also where the counts of frequent pairs have a table of their own."""
+    monkeypatch.setattr(language_model, "_OFTEN", often)
     rng = random.Random(9)
     # Few words, so that all counts of counts are there.
     texts = [" ".join(f"w{min(rng.randrange(1, 60), rng.randrange(1, 60))}" for _ in range(60)) for _ in range(40)]
