@@ -22,6 +22,7 @@ _NAMED = frozenset("ad ads advert advertisement adverts advertising sponsor spon
                    "notices alert popup modal newsletter subscribe subscription signup login search comment comments "
                    "disqus replies share sharing social related recommended "
                    "ad-slot ad-container ad-wrapper cookie-banner cookie-notice main-nav main-menu main-navigation "
+                   "topnav top-nav subnav site-header masthead commentlist comment-respond "
                    "site-nav site-navigation site-footer page-footer search-form login-form comment-list comments-area "
                    "comments-section share-buttons social-links related-posts related-articles newsletter-signup".split())
 #: Elements that end an open one of the same set.
@@ -71,6 +72,12 @@ class _Blocks(HTMLParser):
                         break
                     if other not in _INLINE:
                         break
+                if tag in _CONTENT:
+                    # No menu holds an article, so one that is still open was never closed.
+                    for i, e in enumerate(self.open):
+                        if e.tag in ("nav", "menu"):
+                            self.close_from(i)
+                            break
         elif tag == "br":
             self.parts.append((self.open[-1].within if self.open else (), " "))
         if tag in _VOID:
