@@ -31,15 +31,15 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         via_neighbours = (adj.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
                              .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
         stepped = (labels.join(via_neighbours, "node", "left")
-                         .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                         .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"),
+                                 F.col("label").alias("before")))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (stepped.join(parent, "label", "left")
-                         .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                         .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"), "before")
+                         .select("node", "label", (F.col("label") != F.col("before")).alias("changed"))
                          .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                         .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where("changed").isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -52,17 +52,17 @@ def remove_matching(df: DataFrame, reference: DataFrame, col: str) -> DataFrame:
     return df.join(keys, col, "left_anti")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None,
+           part: int = 1000) -> DataFrame:
     """``rows`` joined with ``table``, which has at most one row per ``key``, without a hot task.
 
-    A key that a thousandth of all rows or more hold is dealt in as many parts as it holds
-    thousandths, each with its own copy of the key's row in ``table``: two thousand copies at most.
+    A key that more than a thousandth of all rows hold, and more than ``part``, is dealt in parts of
+    that size, each with its own copy of the key's row in ``table``: two thousand copies at most.
     ``keys`` has the key of every row, if it is cheaper to count than ``rows``; it is read twice and
     best checkpointed.
     """
     spark, counted = rows.sparkSession, rows if keys is None else keys
-    total = counted.count()
-    parts = F.ceil(F.count("*") * 1000 / max(total, 1)).cast("int")
+    parts = F.ceil(F.count("*") / max(counted.count() / 1000, part)).cast("int")
     hot = counted.where(F.col(key).isNotNull()).groupBy(key).agg(parts.alias("_parts")).where("_parts > 1")
     found = hot.collect()
     if not found:

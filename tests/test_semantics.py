@@ -305,4 +305,4 @@ def test_lookup_of_popular_keys(spark):
     table = spark.createDataFrame([(i, f"name {i}") for i in range(0, 3000, 2)] + [(1, "one")], "k long, name string")
     for how in ("inner", "left"):
         expected = sorted(map(tuple, rows.join(table, "k", how).collect()), key=repr)
-        assert sorted(map(tuple, lookup(rows, table, "k", how).collect()), key=repr) == expected
+        assert sorted(map(tuple, lookup(rows, table, "k", how, part=100).collect()), key=repr) == expected
