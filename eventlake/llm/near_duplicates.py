@@ -4,8 +4,13 @@ A text's pieces are its runs of five words, each labelled with how often it came
 that repeats count. For every sketch the pieces of least hash are picked and kept in text
 order: texts get equal sketches if they share pieces in the same order, which edits leave
 alone and shuffling does not. Texts with an equal sketch are compared with the first of
-them; a banded alignment of their pieces decides. Texts that differ from it, as most of those
-written on one template do, are compared with all that share enough of their rarest pieces.
+them; a banded alignment of their pieces decides.
+
+Texts that differ from it may still be near copies of each other, as those written on one
+template are. They form a family around its centre, and each is described by how it differs
+from the centre. Near copies must differ from it in the same way, at least as much as they stand
+apart from it on average, so only texts that share enough of their rarest differences are
+compared. What a template gives to all its texts is no difference, and brings none together.
 Linked texts form a class.
 """
 
@@ -19,7 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm import arrays
+from eventlake.llm.columns import set_apart
 from eventlake.operators.graph import connected_components
+from eventlake.operators.relational import lookup
 from eventlake.session import read_table, work_root
 
 PIECE_WORDS = 5
@@ -125,15 +132,43 @@ def _version(text: str = "text") -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def _distinct_pieces(text: str) -> Column:
-    def each(texts: pa.Array) -> pa.Array:
-        out = []
-        for part in arrays.slices(texts):
-            grams, edges = pieces(part)
-            out += [np.unique(grams[a:b]).view(np.int64) for a, b in zip(edges[:-1], edges[1:])]
-        return pa.array(out, pa.list_(pa.int64()))
+def difference(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Pieces that only one of two texts has, and twice those that both have but not in the same order."""
+    a, at_a = np.unique(one, return_index=True)
+    b, at_b = np.unique(two, return_index=True)
+    common, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    order = np.argsort(at_a[i])
+    common, place = common[order], at_b[j][order]
+    moved = common[:0]
+    if not (np.diff(place) > 0).all():
+        ends, last, before = [], [], np.full(len(place), -1)
+        for n, v in enumerate(place.tolist()):
+            at = bisect_right(ends, v)
+            before[n] = last[at - 1] if at else -1
+            ends[at:at + 1], last[at:at + 1] = [v], [n]
+        kept, n = np.zeros(len(place), bool), last[-1]
+        while n >= 0:
+            kept[n], n = True, before[n]
+        moved = common[~kept]
+    return np.concatenate([np.setxor1d(a, b, assume_unique=True), moved, arrays.mix(moved)])
+
+
+def _compared(one: str, two: str) -> Column:
+    """Distinct pieces of either text, and their difference."""
+    def each(ones: pa.Array, twos: pa.Array) -> pa.Array:
+        sizes, changed, at = [], [], 0
+        for part in arrays.slices(ones):
+            (a, x), (b, y) = pieces(part), pieces(twos.slice(at, len(part)))
+            for i in range(len(part)):
+                own, other = a[x[i]:x[i + 1]], b[y[i]:y[i + 1]]
+                sizes.append((len(np.unique(own)), len(np.unique(other))))
+                changed.append(difference(own, other).view(np.int64))
+            at += len(part)
+        sizes = np.array(sizes, np.int64).reshape(-1, 2)
+        return pa.StructArray.from_arrays([pa.array(sizes[:, 0]), pa.array(sizes[:, 1]), pa.array(changed, pa.list_(pa.int64()))],
+                                          ["size", "centre_size", "changed"])
 
-    return F.arrow_udf(each, "array<long>").asNondeterministic()(text)
+    return F.arrow_udf(each, "struct<size: long, centre_size: long, changed: array<long>>").asNondeterministic()(one, two)
 
 
 def _keys(texts: DataFrame) -> DataFrame:
@@ -149,12 +184,8 @@ def _with_company(texts: DataFrame) -> DataFrame:
     return texts.join(keys.join(shared, "key").groupBy("version").agg(F.sum("n").alias("company")), "version")
 
 
-def _pairs(matches: DataFrame) -> DataFrame:
-    return matches.select(F.least("version", "other").alias("one"), F.greatest("version", "other").alias("two")).distinct()
-
-
 def _with_leaders(texts: DataFrame) -> DataFrame:
-    """Pairs of each text with the first one that has the same sketch.
+    """Each text (``one``) with the first one that has the same sketch (``two``).
 
     Texts with most company come first: of a text and its edits that is the text, which is
     closer to each edit than they are to each other.
@@ -163,44 +194,60 @@ def _with_leaders(texts: DataFrame) -> DataFrame:
     keys = _keys(texts)
     first = (keys.join(texts.select("version", "company"), "version")
                  .groupBy("key").agg(F.min(rank).alias("first")).select("key", "first.other"))
-    return _pairs(keys.join(first, "key").where(F.col("version") != F.col("other")))
+    return (keys.join(first, "key").where(F.col("version") != F.col("other"))
+                .select(F.col("version").alias("one"), F.col("other").alias("two")).distinct())
 
 
-def _by_rarest(sets: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of a doubtful text and one of another ``label`` that can be similar enough.
+def _families(pairs: DataFrame, label: DataFrame, company: DataFrame) -> DataFrame:
+    """Texts that were compared with each other, over others too, but aren't all linked: ``version, label, centre``.
 
-    ``sets`` has ``version, label, doubtful, pieces``. With the pieces of every text in one
-    order, rarest first, two texts have no more in common than what follows their first
-    common piece. So that piece is among the first fifth of both (at a similarity of 0.8), and
-    among the first ninth of the smaller text. What a template gives to all its texts comes
-    later, unless they are so close to it that they are near copies of each other.
+    The centre of a family is the text with most company.
+    """
+    family = connected_components(pairs, "one", "two").withColumnRenamed("node", "version")
+    member = (family.join(label, "version", "left").join(company.select("version", "company"), "version")
+                    .select("version", F.col("component").alias("family"), F.coalesce("label", "version").alias("label"), "company")
+                    .checkpoint())
+    centre = (member.groupBy("family").agg(F.min(F.struct(-F.col("company"), "version")).alias("first"),
+                                           F.min("label").alias("a"), F.max("label").alias("b"))
+                    .where("a != b").select("family", F.col("first.version").alias("centre")))
+    return member.join(centre, "family").select("version", "label", "centre")
+
+
+def _alike_differences(members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts of a family, not linked yet, that can be similar enough.
+
+    ``members`` has ``version, label, centre, size, centre_size, changed``. A text's excess is the
+    number of its differences less the share of its size that near copies may differ in. Two texts are
+    only similar enough if they have as many differences in common as their excesses are on average.
+    One of them must be too far from the centre to be its near copy, so that number is above 0, and with
+    the differences of every text in one order, rarest first, the first common one comes early.
     """
-    each = sets.select("version", F.explode("pieces").alias("piece"))
-    common = each.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = (each.join(common, "piece").groupBy("version")
-                  .agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("common")))
-    size = F.size("pieces")
-    rows = (sets.join(ranked, "version")
-                .select("version", "label", "doubtful", size.alias("size"), (size - F.size("common")).alias("before"),
-                        F.posexplode("common").alias("at", "found"))
-                .select("version", "label", "doubtful", "size", F.col("found.piece").alias("piece"),
-                        (F.col("size") - F.col("before") - F.col("at")).alias("left"))
-                .where(F.col("left") >= similarity * F.col("size") - 1e-6))
-    # Where all texts with a piece are of one label already, there is nothing to compare.
-    mixed = (rows.groupBy("piece").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.max("doubtful").alias("any"))
-                 .where("a != b AND any").select("piece"))
-    rows = rows.join(mixed, "piece").checkpoint()
-    needed = 2 * similarity / (1 + similarity)
-    early = F.col("left") >= needed * F.col("size") - 1e-6
-    smaller, larger = F.when(early, F.lit(True)), F.lit(False)
-    one = rows.where("doubtful").select("*", F.explode(F.array_compact(F.array(smaller, larger))).alias("is_smaller"))
-    two = rows.select(F.col("version").alias("other"), F.col("label").alias("other_label"), F.col("size").alias("other_size"),
-                      F.col("left").alias("other_left"), "piece",
-                      F.explode(F.array_compact(F.array(F.when(early, F.lit(False)), F.lit(True)))).alias("is_smaller"))
-    enough = ((1 + similarity) * F.least("left", "other_left")
-              >= similarity * (F.col("size") + F.col("other_size")) - 1e-6)
-    in_order = F.col("is_smaller") == (F.col("size") <= F.col("other_size"))
-    return _pairs(one.join(two, ["piece", "is_smaller"]).where((F.col("label") != F.col("other_label")) & in_order & enough))
+    slack = (1 - similarity) / (1 + similarity)
+    count = F.size("changed")
+    members = members.select("*", (count - slack * F.col("size")).alias("excess"),
+                             (count > slack * (F.col("size") + F.col("centre_size"))).alias("far")).checkpoint()
+    near_centre = members.where(~F.col("far")).select(F.col("version").alias("one"), F.col("centre").alias("two")).where("one != two")
+    least = members.groupBy("centre").agg(F.min("excess").alias("least"), F.min(F.when(F.col("far"), F.col("excess"))).alias("least_far"))
+    known = members.join(least.where("least_far IS NOT NULL"), "centre").checkpoint()
+    # In each family a difference has a key of its own.
+    each = known.select("version", F.explode("changed").alias("piece"), "centre").select(
+        F.xxhash64("centre", "piece").alias("key"), "version")
+    common = each.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = (each.join(common, "key").groupBy("version")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("common")))
+    rows = (known.join(ranked, "version")
+                 .select("version", "label", "excess", "far", "least", "least_far", F.size("common").alias("left"),
+                         F.posexplode("common").alias("at", "found"))
+                 .select("version", "label", "excess", "far", "least", "least_far", F.col("found.key").alias("key"),
+                         (F.col("left") - F.col("at")).alias("left")))
+    room = F.col("left") + 1e-6
+    one = rows.where(F.col("far") & (room >= (F.col("excess") + F.col("least")) / 2)).select("key", "version", "label", "excess", "left")
+    two = rows.where(room >= (F.col("excess") + F.col("least_far")) / 2).select(
+        "key", F.col("version").alias("other"), F.col("label").alias("other_label"), F.col("excess").alias("other_excess"),
+        F.col("left").alias("other_left"))
+    enough = F.least("left", "other_left") + 1e-6 >= (F.col("excess") + F.col("other_excess")) / 2
+    found = one.join(two, "key").where((F.col("label") != F.col("other_label")) & enough)
+    return found.select(F.col("version").alias("one"), F.col("other").alias("two")).union(near_centre).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -216,7 +263,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Each text is compared with the first of every group of equal sketches, so a group of near
     copies costs as many comparisons as it has members. Where that one proves different, the
-    text is compared with every other one that can be similar enough and is not linked yet.
+    text is compared with every other one that differs from the centre of its family in much the
+    same way and is not linked yet.
     """
     work_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id"), "text", _version().alias("version"))
@@ -224,30 +272,28 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = (docs.select("version", order.alias("id"), _sketched().alias("sketch"))
                  .groupBy("version").agg(F.min(F.struct("id", "sketch")).alias("first"))
                  .select("version", "first.*").checkpoint())
-    body = docs.select("version", order.alias("id"), "text").repartition("version", "id")
+    # One row per different text: of exact copies the one with the least id.
+    body = (docs.select("version", order.alias("id"), "text").repartition("version", "id")
+                .join(texts.select("version", "id"), ["version", "id"], "left_semi").select("version", "text"))
 
-    def with_text(chosen: DataFrame, side: str) -> DataFrame:
-        known = texts.select(F.col("version").alias(side), F.col("id").alias(f"{side}_id"))
-        own = body.select(F.col("version").alias(side), F.col("id").alias(f"{side}_id"), F.col("text").alias(f"{side}_text"))
-        return chosen.join(known, side).join(own, [side, f"{side}_id"])
+    def with_texts(pairs: DataFrame) -> DataFrame:
+        one, two = (body.select(F.col("version").alias(side), F.col("text").alias(f"{side}_text")) for side in ("one", "two"))
+        # The first text of a large group stands in as many pairs as the group has members.
+        return lookup(pairs.join(one, "one"), two, "two", keys=pairs)
 
     def judged(pairs: DataFrame) -> DataFrame:
-        both = with_text(with_text(pairs, "one"), "two")
+        both = with_texts(pairs.checkpoint())
         return both.select("one", "two", _alike("one_text", "two_text", similarity).alias("alike")).distinct().checkpoint()
 
     company = _with_company(texts.where(F.get("sketch", F.lit(0)) != 0)).checkpoint()
     first = judged(_with_leaders(company))
     links = first.where("alike").select("one", "two")
-    doubtful = first.where(~F.col("alike")).select(F.explode(F.array("one", "two")).alias("version")).distinct()
-    groups = _keys(company.join(doubtful, "version", "left_semi")).select("key").distinct()
-    near = _keys(company).join(groups, "key", "left_semi").select("version").distinct()
-    label = connected_components(links, "one", "two").withColumnRenamed("node", "version")
-    sets = (with_text(near.withColumnRenamed("version", "one"), "one")
-            .select(F.col("one").alias("version"), _distinct_pieces("one_text").alias("pieces")).dropDuplicates(["version"])
-            .join(label, "version", "left").join(doubtful.withColumn("doubtful", F.lit(True)), "version", "left")
-            .select("version", F.coalesce("component", "version").alias("label"),
-                    F.coalesce("doubtful", F.lit(False)).alias("doubtful"), "pieces").checkpoint())
-    rest = judged(_by_rarest(sets, similarity).join(first, ["one", "two"], "left_anti"))
+    label = connected_components(links, "one", "two").withColumnRenamed("node", "version").withColumnRenamed("component", "label")
+    family = _families(first, label, company).checkpoint()
+    both = with_texts(family.withColumnRenamed("version", "one").withColumnRenamed("centre", "two"))
+    members = (both.select(F.col("one").alias("version"), "label", F.col("two").alias("centre"), _compared("one_text", "two_text").alias("c"))
+                   .select("version", "label", "centre", "c.*").dropDuplicates(["version"]))
+    rest = judged(_alike_differences(members, similarity).join(first, ["one", "two"], "left_anti"))
     links = links.union(rest.where("alike").select("one", "two"))
     label = connected_components(links, "one", "two").withColumnRenamed("node", "version")
     labelled = texts.select("version", "id").join(label, "version", "left").select(
@@ -262,6 +308,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one row of each class that ``near_duplicates`` finds, all columns unchanged."""
+    docs, restored = set_apart(docs, "doc_id", "text")
     found = near_duplicates(docs, similarity).where("chosen")
     id_, version = F.col("doc_id"), _version()
     keep = found.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.count("*").alias("_n"))
@@ -269,7 +316,7 @@ def without_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFra
     # Only rows that stand in the table more than once still need to be told apart.
     single = kept.where("_n = 1").select(*docs.columns)
     repeated = kept.where("_n > 1").dropDuplicates(["_id", "_version"]).select(*docs.columns)
-    return single.union(repeated)
+    return restored(single.union(repeated))
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
