@@ -33,6 +33,8 @@ PIECE_WORDS = 5
 SKETCHES = 16
 #: Pieces per sketch.
 PICKED = 2
+#: Of its sketches, a text has at least this many in common with any near copy, but for one pair in thousands.
+COMMON = 4
 
 
 def pieces(column) -> tuple[np.ndarray, np.ndarray]:
@@ -178,10 +180,12 @@ def _keys(texts: DataFrame) -> DataFrame:
 
 
 def _with_company(texts: DataFrame) -> DataFrame:
-    """Texts that have a sketch in common with others, and how many others over all sketches."""
+    """Texts that have a sketch in common with others: how many others over all sketches, and how
+    many of its sketches are those of three texts or more, of which some aren't compared with each other."""
     keys = _keys(texts)
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    return texts.join(keys.join(shared, "key").groupBy("version").agg(F.sum("n").alias("company")), "version")
+    return texts.join(keys.join(shared, "key").groupBy("version").agg(
+        F.sum("n").alias("company"), F.count_if(F.col("n") > 2).alias("crowded")), "version")
 
 
 def _with_leaders(texts: DataFrame) -> DataFrame:
@@ -203,7 +207,9 @@ def _families(pairs: DataFrame, label: DataFrame, company: DataFrame) -> DataFra
 
     The centre of a family is the text with most company.
     """
-    family = connected_components(pairs, "one", "two").withColumnRenamed("node", "version")
+    # A passage that many texts share gives them a sketch or two in common, not more.
+    crowded = company.where(F.col("crowded") >= COMMON).select(F.col("version").alias("one"))
+    family = connected_components(pairs.join(crowded, "one", "left_semi"), "one", "two").withColumnRenamed("node", "version")
     member = (family.join(label, "version", "left").join(company.select("version", "company"), "version")
                     .select("version", F.col("component").alias("family"), F.coalesce("label", "version").alias("label"), "company")
                     .checkpoint())
