@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.html_blocks import blocks
 from eventlake.operators.relational import lookup
-from eventlake.session import new_work_dir, read_table, work_root
+from eventlake.session import read_table, work_root
 
 _BLOCK = pa.struct([("place", pa.string()), ("content", pa.bool_()), ("text", pa.string())])
 
@@ -75,13 +75,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     empty text; a null or odd ``url`` counts as a host of its own name; repeated rows are extracted
     alike. Other columns are ignored; an empty table gives an empty table.
     """
-    spark = pages.sparkSession
-    work_root(spark)
+    work_root(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
-    folder = new_work_dir(spark, "pages")
-    pages.select("page_id", "url", host.alias("host"), F.xxhash64("page_id", "url").alias("page"),
-                 _parsed().alias("blocks")).write.parquet(folder)
-    parsed = spark.read.parquet(folder)
+    # Pages are parsed again for the result: to keep their blocks would take more disk than the pages do.
+    parsed = pages.select("page_id", "url", host.alias("host"), F.xxhash64("page_id", "url").alias("page"), _parsed().alias("blocks"))
 
     def token(kind: str, *parts: Column):
         return F.struct(F.xxhash64(*parts).alias("token"), F.lit(kind).alias("kind"))
