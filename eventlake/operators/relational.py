@@ -52,6 +52,15 @@ def remove_matching(df: DataFrame, reference: DataFrame, col: str) -> DataFrame:
     return df.join(keys, col, "left_anti")
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` for a join that shuffles it instead of sending it whole to every task.
+
+    Sizes estimated from compressed files, or from a few columns, can be a tenth of what a table
+    takes in the driver's memory. This is for tables that grow with the data.
+    """
+    return df.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", keys: DataFrame | None = None,
            part: int = 1000) -> DataFrame:
     """``rows`` joined with ``table``, which has at most one row per ``key``, without a hot task.

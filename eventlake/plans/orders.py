@@ -23,7 +23,7 @@ from eventlake.functions.json import (
     as_array, as_object, decode_utf8, has_key, keep_last_of_repeated_keys, parse_document, strict_utf8, with_parsed,
 )
 from eventlake.functions.time import utc_date
-from eventlake.operators.relational import first_by_order, top_k_per_group
+from eventlake.operators.relational import first_by_order, shuffled, top_k_per_group
 from eventlake.session import read_table
 
 STAGING_COLUMNS = ["object_id", "object_type", "sent_dttm", "payload"]
@@ -111,7 +111,7 @@ def latest_staged(decoded: DataFrame) -> DataFrame:
 
 def merge_staging(current: DataFrame, latest: DataFrame) -> DataFrame:
     """Upsert: rows of ``latest`` replace rows of ``current`` with the same object_id."""
-    kept = current.select(*STAGING_COLUMNS).join(latest.select("object_id"), "object_id", "left_anti")
+    kept = current.select(*STAGING_COLUMNS).join(shuffled(latest.select("object_id")), "object_id", "left_anti")
     return kept.unionByName(latest.select(*STAGING_COLUMNS))
 
 

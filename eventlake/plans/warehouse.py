@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.json import as_array, as_number, as_object, keep_last_of_repeated_keys, parse_document
-from eventlake.operators.relational import first_by_order
+from eventlake.operators.relational import first_by_order, shuffled
 from eventlake.plans.orders import order_items_flat, order_staging, order_typed_view
 from eventlake.session import new_work_dir, read_table
 
@@ -65,7 +65,7 @@ def menu_price_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_facts(staging: DataFrame) -> DataFrame:
     """One row per ordered item, with the ids of its user, restaurant and dish."""
     orders = order_typed_view(staging).select("object_id", "user_id", "restaurant_id")
-    return order_items_flat(staging).join(orders, "object_id").select(
+    return order_items_flat(staging).join(shuffled(orders), "object_id").select(
         "object_id", "item_index", "user_id", "restaurant_id", "item_id", "price", "quantity")
 
 
@@ -73,7 +73,7 @@ def named_keys(facts: DataFrame, key: str, documents: DataFrame) -> DataFrame:
     """A row for each ``key`` that the facts name, with the name in its document, if there is one."""
     ids = facts.where(F.col(key).isNotNull()).select(key).distinct()
     names = documents.select(F.col("key").alias(key), _text(_object("value"), "$.name").alias("name"))
-    return ids.join(names, key, "left")
+    return ids.join(shuffled(names), key, "left")
 
 
 def _object(value: str) -> Column:
@@ -85,12 +85,12 @@ def _object(value: str) -> Column:
 def dishes(facts: DataFrame, documents: DataFrame) -> DataFrame:
     """A row for each dish of a restaurant that the facts name, with its category on the menu."""
     ids = facts.where("restaurant_id IS NOT NULL AND item_id IS NOT NULL").select("restaurant_id", "item_id").distinct()
-    needed = documents.join(ids.select(F.col("restaurant_id").alias("key")).distinct(), "key", "left_semi")
+    needed = documents.join(shuffled(ids.select(F.col("restaurant_id").alias("key")).distinct()), "key", "left_semi")
     menu = needed.select(F.col("key").alias("restaurant_id"), F.posexplode(
         as_array(F.try_variant_get(_object("value"), "$.menu", "variant"))).alias("place", "dish"))
     entries = menu.select("restaurant_id", "place", _text("dish", "$.id").alias("item_id"), _text("dish", "$.category").alias("category"))
     listed = first_by_order(entries.where("item_id IS NOT NULL"), ["restaurant_id", "item_id"], ["place"], ["category"])
-    return ids.join(listed, ["restaurant_id", "item_id"], "left")
+    return ids.join(shuffled(listed), ["restaurant_id", "item_id"], "left")
 
 
 def load_star_schema(staging: DataFrame, documents: DataFrame, warehouse: str) -> None:
@@ -119,7 +119,7 @@ def check_star_schema(spark: SparkSession, warehouse: str) -> None:
     for table, keys in DIMENSIONS.items():
         named = facts.select(*keys).dropna().distinct().withColumn("facts", F.lit(1))
         rows = spark.read.parquet(f"{warehouse}/{table}").groupBy(*keys).agg(F.count("*").alias("rows"))
-        wrong = named.join(rows, keys, "left").where(F.coalesce("rows", F.lit(0)) != 1).first()
+        wrong = named.join(shuffled(rows), keys, "left").where(F.coalesce("rows", F.lit(0)) != 1).first()
         if wrong is not None:
             raise ValueError(f"{table} has {wrong['rows'] or 0} rows for {[wrong[k] for k in keys]}")
 
@@ -127,9 +127,10 @@ def check_star_schema(spark: SparkSession, warehouse: str) -> None:
 def read_star_schema(spark: SparkSession, warehouse: str) -> DataFrame:
     """The facts joined with their dimensions, one row per ordered item."""
     read = lambda table: spark.read.parquet(f"{warehouse}/{table}")
-    return (read("items").join(read("users").withColumnRenamed("name", "user_name"), "user_id", "left")
-            .join(read("restaurants").withColumnRenamed("name", "restaurant_name"), "restaurant_id", "left")
-            .join(read("dishes"), ["restaurant_id", "item_id"], "left")
+    dimension = lambda table: shuffled(read(table))
+    return (read("items").join(dimension("users").withColumnRenamed("name", "user_name"), "user_id", "left")
+            .join(dimension("restaurants").withColumnRenamed("name", "restaurant_name"), "restaurant_id", "left")
+            .join(dimension("dishes"), ["restaurant_id", "item_id"], "left")
             .select("object_id", "item_index", "user_id", "user_name", "restaurant_id", "restaurant_name",
                     "item_id", "category", "price", "quantity"))
 

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from eventlake.operators.relational import shuffled
 from eventlake.session import newest_finished
 
 FOLDERS = ("copy=0", "copy=1")
@@ -36,7 +37,7 @@ class KeyedTable:
 
     def upsert(self, updates: DataFrame) -> None:
         """Replace rows by key with ``updates`` (one row per key). The same updates again change nothing."""
-        kept = self.read().join(updates.select(*self.key_cols), self.key_cols, "left_anti")
+        kept = self.read().join(shuffled(updates.select(*self.key_cols)), self.key_cols, "left_anti")
         self._replace(kept.select(*self.schema.names).union(updates.select(*self.schema.names)))
 
     def read(self) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlake.plans import warehouse
+from eventlake.plans.orders import order_staging
 from eventlake.session import read_table
 from tests.helpers import assert_same, rows, spark_rows
 
@@ -131,3 +132,13 @@ def test_price_audit(spark, tables):
             expected.append((object_id, index, order["restaurant_id"], item["item_id"], order["order_date"], item["quantity"],
                              item["price"], listed[0] if listed else None))
     assert_same(spark_rows(warehouse.order_price_audit_query(spark, tables)), rows(expected))
+
+
+def test_tables_that_grow_are_never_broadcast(spark, small_tables, tmp_path):
+    staging = order_staging(read_table(spark, small_tables, "order_messages"), read_table(spark, small_tables, "staged_orders"))
+    documents = read_table(spark, small_tables, "kv_documents")
+    warehouse.load_star_schema(staging, documents, str(tmp_path))
+    facts = spark.read.parquet(str(tmp_path / "items"))
+    for table in (warehouse.item_facts(staging), warehouse.named_keys(facts, "user_id", documents),
+                  warehouse.dishes(facts, documents), warehouse.read_star_schema(spark, str(tmp_path))):
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
