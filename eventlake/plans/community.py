@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlake.operators.relational import top_k_per_group
 from eventlake.plans.activity import acting_user
+from eventlake.python_tasks import pickle_package_by_value
 from eventlake.session import read_table, work_root
 
 DAMPING = 0.85
 #: Channels of one user that are paired up with each other in one piece of work.
 BLOCK = 1000
+#: Neighbours of users' channels that are summed up at a time.
+NEIGHBOURS = 2_000_000
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,26 +121,81 @@ def common_subscribers(subscriptions: DataFrame, block: int = BLOCK) -> DataFram
     return pairs.union(pairs.select("other", "channel", "common"))
 
 
-def channel_recommendations(subscriptions: DataFrame, size: int = 5, salts: int = 64) -> DataFrame:
+def _summed(keys: np.ndarray, amounts: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys``, all below ``span``, with the sums of their ``amounts``."""
+    if span <= 4 * len(keys):
+        sums = np.bincount(keys, amounts, span)
+        found = np.flatnonzero(sums)
+        return found, sums[found]
+    found, place = np.unique(keys, return_inverse=True)
+    return found, np.bincount(place, amounts)
+
+
+def _best_channels(size: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For some users' subscriptions and the neighbours of their channels, each user's ``size`` best neighbours."""
+    def best(own: pa.Table, near: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if own.num_rows and near.num_rows:
+            lists = {name: near[name].combine_chunks() for name in ("others", "common", "subscribers")}
+            flat = {name: column.flatten().to_numpy() for name, column in lists.items()}
+            others, first, other = np.unique(flat["others"], return_index=True, return_inverse=True)
+            subscribers = flat["subscribers"][first]
+            channels = near["channel"].to_numpy()
+            lengths = lists["others"].value_lengths().to_numpy()
+            starts = np.cumsum(lengths) - lengths
+            order = np.argsort(channels)
+            users, user = np.unique(own["user_id"].to_numpy(), return_inverse=True)
+            by_user = np.argsort(user, kind="stable")
+            user, channel = user[by_user], own["channel"].to_numpy()[by_user]
+            row = order[np.minimum(np.searchsorted(channels, channel, sorter=order), len(order) - 1)]
+            count = np.where(channels[row] == channel, lengths[row], 0)
+            # What a user has already, as keys of user and channel.
+            place = np.minimum(np.searchsorted(others, channel), len(others) - 1)
+            held = others[place] == channel
+            has, holder = (user * len(others) + place)[held], user[held]
+            # Whole users, with some NEIGHBOURS neighbours at a time.
+            piece = (np.cumsum(count) // NEIGHBOURS)[np.searchsorted(user, user)]
+            for part in np.split(np.arange(len(user)), np.flatnonzero(np.diff(piece)) + 1):
+                n, base = count[part], user[part[0]]
+                at = np.arange(n.sum()) + np.repeat(starts[row[part]] - (np.cumsum(n) - n), n)
+                keys, overlap = _summed(np.repeat(user[part] - base, n) * len(others) + other[at], flat["common"][at],
+                                        int(user[part[-1]] - base + 1) * len(others))
+                held_here = slice(*np.searchsorted(holder, [base, user[part[-1]] + 1]))
+                new = ~np.isin(keys + base * len(others), has[held_here])
+                who, which = np.divmod(keys[new], len(others))
+                score = overlap[new] * overlap[new] / subscribers[which]
+                ranked = np.lexsort((which, -score, who))
+                rank = np.arange(len(ranked)) - np.searchsorted(who, who[ranked])
+                top = ranked[rank < size]
+                found.append((users[who[top] + base], others[which[top]], score[top]))
+        return pa.table(dict(zip(("user_id", "channel_id", "score"), map(np.concatenate, zip(*found)))))
+    return best
+
+
+def channel_recommendations(subscriptions: DataFrame, size: int = 5, block: int = 200_000, near: int = 1_000_000) -> DataFrame:
     """The ``size`` channels that share most subscribers with a user's own: ``user_id, rank, channel_id, score``.
 
     ``subscriptions`` has distinct ``user_id, channel``. The overlap of a channel with the user's own
     is squared and divided by the channel's subscribers, so that large channels don't win by size.
-    Subscribers of popular channels are dealt to ``salts`` tasks, each with the channel's neighbours.
+    This is a product of two sparse matrices, users by channels and channels by channels. A task
+    multiplies some ``block`` subscriptions with some ``near`` pairs of channels and passes on each
+    user's best, so the products themselves are never shuffled.
     """
     work_root(subscriptions.sparkSession)
-    own = subscriptions.checkpoint()
-    total = own.count()
-    sizes = own.groupBy("channel").agg(F.count("*").alias("subscribers")).checkpoint()
-    spread = F.when(F.col("subscribers") * 1000 > total, F.lit(salts)).otherwise(1)
-    common = (common_subscribers(own).join(sizes, "channel")
-              .select("channel", "other", "common", F.explode(F.sequence(F.lit(0), spread - 1)).alias("salt")))
-    dealt = own.join(sizes, "channel").select("user_id", "channel", F.pmod(F.xxhash64("user_id"), spread).cast("int").alias("salt"))
-    overlap = (dealt.join(common, ["channel", "salt"]).groupBy("user_id", F.col("other").alias("channel"))
-                    .agg(F.sum("common").alias("overlap")).join(own, ["user_id", "channel"], "left_anti"))
-    scored = overlap.join(sizes, "channel").select(
-        "user_id", F.col("channel").alias("channel_id"),
-        (F.col("overlap").cast("double") * F.col("overlap") / F.col("subscribers")).alias("score"))
+    pickle_package_by_value()
+    own = subscriptions.select(F.col("user_id").cast("long"), F.col("channel").cast("long")).checkpoint()
+    sizes = own.groupBy("channel").agg(F.count("*").alias("subscribers"))
+    common = common_subscribers(own).join(sizes.withColumnRenamed("channel", "other"), "other").checkpoint()
+    user_blocks, channel_blocks = own.count() // block + 1, common.count() // near + 1
+    part = F.pmod(F.xxhash64("other"), F.lit(channel_blocks)).alias("part")
+    neighbours = common.groupBy("channel", part).agg(F.collect_list(F.struct("other", "common", "subscribers")).alias("n")).select(
+        "channel", "part", F.col("n.other").alias("others"), F.col("n.common").alias("common"), F.col("n.subscribers").alias("subscribers"))
+    dealt = own.withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(user_blocks)))
+    wanted = dealt.select(F.col("channel").alias("channel"), F.col("users").alias("users")).distinct()
+    needed = wanted.join(neighbours, "channel")
+    everywhere = dealt.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(channel_blocks - 1).cast("long"))))
+    scored = everywhere.groupBy("users", "part").cogroup(needed.groupBy("users", "part")).applyInArrow(
+        _best_channels(size), "user_id LONG, channel_id LONG, score DOUBLE")
     ranked = top_k_per_group(scored, ["user_id"], [F.desc("score"), F.asc("channel_id")], size)
     return ranked.select("user_id", "rank", "channel_id", "score")
 

@@ -112,6 +112,15 @@ def test_blocks_of_a_busy_user_pair_up_all_channels(spark):
     assert_same(spark_rows(community.channel_recommendations(frame)), rows(plain_recommendations(pairs)))
 
 
+@pytest.mark.parametrize("step", [1, 997])
+def test_recommendations_from_small_blocks(spark, step):
+    # Channels far apart in number, some of them without common subscribers; products are summed in many pieces.
+    pairs = [(u * 31, c * step) for u in range(60) for c in range(50) if (u * c + u + c) % 11 == 0] + [(7, -5)]
+    frame = spark.createDataFrame(pairs, "user_id long, channel long")
+    got = community.channel_recommendations(frame, block=40, near=150)
+    assert_same(spark_rows(got), rows(plain_recommendations(pairs)))
+
+
 def test_subscriber_activation(spark, events):
     tables, raw = events
     timed = [r for r in raw if field(r, "datetime") is not None]
