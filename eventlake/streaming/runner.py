@@ -12,17 +12,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 @contextmanager
 def shuffle_partitions(spark: SparkSession | None, n: int | None):
     """Run a query with ``n`` shuffle partitions (the state partitions of a stateful stream,
-    fixed by its first run), restoring the session's value afterwards."""
+    fixed by its first run), restoring the session's values afterwards.
+
+    As many tasks look up the files of a micro-batch; by default Spark starts a task for each file.
+    """
     if spark is None or n is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    old = {key: spark.conf.get(key) for key in keys}
+    for key in keys:
+        spark.conf.set(key, str(n))
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for key, value in old.items():
+            spark.conf.set(key, value)
 
 
 def drain(writer: DataStreamWriter, spark: SparkSession | None = None,

@@ -15,6 +15,7 @@ from eventlake.sources.topic import RECORD_SCHEMA, record_file_stream
 from eventlake.streaming import orders as order_stream
 from eventlake.streaming import pings as ping_stream
 from eventlake.streaming import words as word_stream
+from eventlake.streaming.runner import shuffle_partitions
 
 
 def _write_text(path: str, lines: list[str], mtime: int) -> None:
@@ -178,3 +179,11 @@ def test_bounded_ping_dedup_drops_repeats_and_late_pings(spark, scratch):
     # since input rows are checked against the previous batch's watermark).
     assert [t for t in got if t >= 0] == [0, 5, 10, 20, 30]
     assert -9000 not in got and len(got) == len(set(got))
+
+
+def test_arriving_files_are_looked_up_by_few_tasks(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    with shuffle_partitions(spark, 3):
+        assert spark.conf.get(key) == "3"
+    assert spark.conf.get(key) == before
