@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlake.functions.json import keep_last_of_repeated_keys
 from eventlake.plans import orders as order_plans
 from eventlake.sinks.files import publish_messages
 from eventlake.sinks.tables import KeyedTable
@@ -81,6 +82,8 @@ class OrderService:
             decoded.unpersist()
 
     def writer(self, records: DataFrame, checkpoint: str):
+        # The stream runs in a copy of the session. Only if both parse alike does Spark find persisted rows again.
+        keep_last_of_repeated_keys(self.spark)
         return records.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
 
     def run(self, records: DataFrame, checkpoint: str) -> StreamingQuery:

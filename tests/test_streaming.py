@@ -135,6 +135,24 @@ def test_order_service_retry_and_replay_converge(spark, scratch):
     assert orders.STAGING_COLUMNS == svc.staging().columns
 
 
+def test_order_service_parses_each_record_once(spark, scratch, monkeypatch):
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    first, _ = _order_values()
+    src, base = os.path.join(scratch, "topic"), os.path.join(scratch, "svc")
+    _record_file(spark, src, first, 0, 1_700_000_000)
+    docs = spark.createDataFrame([("u1", '{"name":"U","login":"u"}')], "key STRING, value STRING")
+    outcomes, plans = orders.order_outcomes, []
+
+    def planned(classified):
+        plans.append(classified._jdf.queryExecution().withCachedData().toString())
+        return outcomes(classified)
+
+    monkeypatch.setattr(orders, "order_outcomes", planned)
+    order_stream.OrderService(spark, f"{base}/staging", lambda: docs, f"{base}/published", f"{base}/rejects",
+                              f"{base}/outcomes").run(record_file_stream(spark, src, 1), f"{base}/ck")
+    assert len(plans) == 1 and plans[0].startswith("InMemoryRelation")
+
+
 def test_stream_state_partitions_are_set_per_query(spark, scratch):
     src, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
     _write_text(f"{src}/f1.txt", ["a,b,a"], 1_700_000_000)
