@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.time import lookback_dates, parse_date
 from eventlake.plans import tags as tag_plans
-from eventlake.session import hadoop_fs, path_exists
+from eventlake.session import OPEN_FOLDERS, configured, hadoop_fs, path_exists
 from eventlake.sources.events import RAW_LINE_SCHEMA, lake_projection
 from eventlake.sources.lake import (
     TIMESTAMP_FORMAT, day_dir, latest_lake_date, partition_dates, read_lake, read_lake_days, read_raw_day,
@@ -154,7 +154,8 @@ def lake_backfill(spark: SparkSession, raw_root: str, lake_root: str, parallel_d
     the days written by this run.
     """
     todo = [d for d in (dates or partition_dates(spark, raw_root)) if not day_complete(spark, lake_root, d)]
-    return convert_days(spark, raw_root, lake_root, todo, days_per_job, parallel_days)
+    with configured(spark, OPEN_FOLDERS):
+        return convert_days(spark, raw_root, lake_root, todo, days_per_job, parallel_days)
 
 
 def read_lake_rows(spark: SparkSession, lake_root: str) -> DataFrame:

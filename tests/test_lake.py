@@ -162,3 +162,11 @@ def test_tag_trend_windows_match_exact_counts_for_closed_days(spark, scratch):
             expected.setdefault((key_day, tag), set()).add(ev[1])
     closed = {k: len(v) for k, v in expected.items() if k[0] < dt.date(2024, 1, 3)}
     assert got == closed
+
+
+def test_backfill_does_not_sort_rows_by_folder(spark, small_tables, scratch, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    monkeypatch.setattr(lake, "convert_days", lambda *_: seen.append(int(spark.conf.get(setting))))
+    before = spark.conf.get(setting)
+    lake.lake_backfill(spark, scratch, f"{scratch}/lake", dates=[dt.date(2024, 1, 1)])
+    assert seen[0] > 0 and spark.conf.get(setting) == before
