@@ -25,9 +25,8 @@ NO_EVENTS = T.StructType([T.StructField("event_id", T.LongType()), T.StructField
 _PREPARED, _PUBLISHED = "_PREPARED", "_PUBLISHED"
 
 
-def _with_erased(rows: DataFrame, users: DataFrame) -> tuple[DataFrame, Column]:
-    """``rows`` joined with the ids to erase, and the condition that a row is of such a user."""
-    ids = users.select(F.col(users.columns[0]).cast("long").alias("id")).where(F.col("id").isNotNull()).distinct()
+def _with_erased(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, Column]:
+    """``rows`` joined with the ids to erase (``id``, each once), and the condition that a row is of such a user."""
     hit = F.lit(False)
     for name in USER_FIELDS:
         rows = rows.join(ids.withColumnRenamed("id", f"_{name}"), F.col(f"event.{name}") == F.col(f"_{name}"), "left")
@@ -52,7 +51,17 @@ def _folder(spark: SparkSession, date, event_type: str | None) -> str:
 
 def _prepare(spark: SparkSession, lake_root: str, users: DataFrame, run: str) -> None:
     """Count the rows to erase per folder, and copy what stays in the folders that have any."""
-    rows, hit = _with_erased(_files(spark, lake_root).select("date", "event_type", "event"), users)
+    ids = users.select(F.col(users.columns[0]).cast("long").alias("id")).where(F.col("id").isNotNull()).distinct().persist()
+    try:
+        # Once the ids are counted Spark knows their size, and only shuffles all events to join them if it must.
+        ids.count()
+        _copy_without(spark, lake_root, ids, run)
+    finally:
+        ids.unpersist()
+
+
+def _copy_without(spark: SparkSession, lake_root: str, ids: DataFrame, run: str) -> None:
+    rows, hit = _with_erased(_files(spark, lake_root).select("date", "event_type", "event"), ids)
     counts = (rows.groupBy("date", "event_type").agg(F.count_if(hit).alias("erased"), F.count_if(~hit).alias("kept"))
                   .where("erased > 0"))
     counts.coalesce(1).write.mode("overwrite").parquet(f"{run}/counts")
@@ -60,7 +69,7 @@ def _prepare(spark: SparkSession, lake_root: str, users: DataFrame, run: str) ->
     if affected:
         paths = [f"{lake_root}/{_folder(spark, r['date'], r['event_type'])}" for r in affected]
         stored = _files(spark, lake_root, paths)
-        rows, hit = _with_erased(stored, users)
+        rows, hit = _with_erased(stored, ids)
         rows.where(~hit).select(*stored.columns).write.mode("overwrite").partitionBy("date", "event_type").parquet(f"{run}/rows")
 
 

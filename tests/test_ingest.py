@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlake.plans import erasure, ingest
 from eventlake.plans.lake import lake_backfill
@@ -91,3 +92,12 @@ def test_a_stopped_erasure_is_finished_by_the_next(spark, scratch, lake, monkeyp
     assert remaining(spark, lake) == before
     erasure.erase_users(spark, lake, users(spark), runs)
     assert remaining(spark, lake) == [r for r in before if r[0] % 10 != 0]
+
+
+def test_size_of_the_ids_is_known_before_events_are_joined(spark, scratch, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(erasure, "_copy_without", lambda spark, lake, ids, run: sizes.append(
+        ids.select("id")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    events = spark.range(1_000_000).select(F.explode(F.array("id", "id")).alias("user_id"))
+    erasure._prepare(spark, scratch, events.where("user_id % 100000 = 0"), scratch)
+    assert sizes[0] < 10_000

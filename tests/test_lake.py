@@ -164,9 +164,9 @@ def test_tag_trend_windows_match_exact_counts_for_closed_days(spark, scratch):
     assert got == closed
 
 
-def test_backfill_does_not_sort_rows_by_folder(spark, small_tables, scratch, monkeypatch):
+def test_backfill_does_not_sort_rows_by_folder(spark, scratch, monkeypatch):
     setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
-    monkeypatch.setattr(lake, "convert_days", lambda *_: seen.append(int(spark.conf.get(setting))))
+    monkeypatch.setattr(lake_plans, "convert_days", lambda *_: seen.append(int(spark.conf.get(setting))))
     before = spark.conf.get(setting)
-    lake.lake_backfill(spark, scratch, f"{scratch}/lake", dates=[dt.date(2024, 1, 1)])
+    lake_plans.lake_backfill(spark, scratch, f"{scratch}/lake", dates=[D("2024-01-01")])
     assert seen[0] > 0 and spark.conf.get(setting) == before
