@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 
@@ -69,6 +70,21 @@ def test_odd_rows_keep_one_of_each_class(spark):
     assert near_duplicates.without_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_shuffled_texts_do_not_stay_on_disk(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 2000, 5000) for _ in range(200)]
+    docs = documents(spark, texts + [edited(rng, text, 3) for text in texts]).checkpoint()
+
+    def stored():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return sum(f.stat().st_size for d in folders for f in Path(d).rglob("shuffle_*"))
+
+    before = stored()
+    found = near_duplicates.near_duplicates(docs)
+    assert stored() - before < sum(map(len, texts))
+    assert found.where("n_texts = 2").count() == len(docs.collect())
+
+
 def test_order_counts_in_alignment():
     pieces = np.arange(100, dtype=np.uint64)
     assert near_duplicates.aligned_share(pieces, pieces, 0.8) == 1
