@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.json import keep_last_of_repeated_keys
 from eventlake.plans import orders as order_plans
+from eventlake.session import stored
 from eventlake.sinks.files import publish_messages
 from eventlake.sinks.tables import KeyedTable
 from eventlake.streaming.runner import drain, run_paced
@@ -61,8 +62,7 @@ class OrderService:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"{self.run_tag}-{batch_id:010d}"
-        decoded = order_plans.decode_orders(batch).persist()
-        try:
+        with stored(order_plans.decode_orders(batch)) as decoded:
             latest = order_plans.latest_staged(decoded)
             staging_table(self.spark, self.staging_root).upsert(latest)
             classified = order_plans.classify_orders(decoded, self.load_documents()).persist()
@@ -78,8 +78,6 @@ class OrderService:
                 order_plans.order_outcomes(classified).write.mode("overwrite").parquet(f"{self.outcomes}/batch={tag}")
             finally:
                 classified.unpersist()
-        finally:
-            decoded.unpersist()
 
     def writer(self, records: DataFrame, checkpoint: str):
         # The stream runs in a copy of the session. Only if both parse alike does Spark find persisted rows again.

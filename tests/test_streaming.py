@@ -163,6 +163,23 @@ def test_stream_state_partitions_are_set_per_query(spark, scratch):
     assert sorted(os.listdir(state))[:3] == ["0", "1", "2"] and "3" not in os.listdir(state)
 
 
+def test_order_service_stores_decoded_records_before_it_uses_them(spark, scratch, monkeypatch):
+    first, _ = _order_values()
+    src, base = os.path.join(scratch, "topic"), os.path.join(scratch, "svc")
+    _record_file(spark, src, first, 0, 1_700_000_000)
+    docs = spark.createDataFrame([("u1", '{"name":"U","login":"u"}')], "key STRING, value STRING")
+    latest, whole = orders.latest_staged, []
+
+    def seen(decoded):
+        whole.append(decoded._jdf.queryExecution().withCachedData().cacheBuilder().isCachedColumnBuffersLoaded())
+        return latest(decoded)
+
+    monkeypatch.setattr(orders, "latest_staged", seen)
+    order_stream.OrderService(spark, f"{base}/staging", lambda: docs, f"{base}/published", f"{base}/rejects",
+                              f"{base}/outcomes").run(record_file_stream(spark, src, 1), f"{base}/ck")
+    assert whole == [True]
+
+
 def test_order_service_can_stop_on_the_first_reject(spark, scratch):
     import pytest
 
