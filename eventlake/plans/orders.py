order_rejects: know how few the document keys are before joining them with all documents

Symptom: from ten to a hundred times sf0.1, shuffled data grew faster than the tables: 226 MB to 2428 MB.
Evidence: Spark couldn't tell how few users and restaurants a micro-batch names, so it shuffled all documents for each one before it sent the keys to every task anyway.
Fix: the keys are stored and counted before the join. Each micro-batch collects them once instead of twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 824 -> 703 s, shuffle 2.34 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 29.63 -> 23.65 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 3616 -> 2541 s, shuffle 13.63 -> 14.43 GB, spill 4.30 -> 4.03 GB, read 208.65 -> 142.05 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 768 -> 675 s, shuffle 2.34 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 29.72 -> 23.65 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -139,14 +139,14 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
 def needed_documents(keys: DataFrame, documents: DataFrame) -> DataFrame:
     """Documents whose key is in ``keys`` (one column ``key``), before any JSON is parsed."""
-    return documents.join(keys.where(F.col("key").isNotNull()).distinct(), "key", "left_semi")
+    return documents.join(keys, "key", "left_semi")
 
 
 def referenced_keys(decoded: DataFrame) -> DataFrame:
-    """User and restaurant ids referenced by the payloads of decoded records."""
+    """User and restaurant ids referenced by the payloads of decoded records, each once."""
     users = decoded.select(F.try_variant_get("payload", "$.user.id", "string").alias("key"))
     rests = decoded.select(F.try_variant_get("payload", "$.restaurant.id", "string").alias("key"))
-    return users.unionByName(rests)
+    return users.unionByName(rests).where(F.col("key").isNotNull()).distinct()
 
 
 def classify_orders(decoded: DataFrame, documents: DataFrame) -> DataFrame:

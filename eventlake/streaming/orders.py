@@ -65,8 +65,9 @@ class OrderService:
         with stored(order_plans.decode_orders(batch)) as decoded:
             latest = order_plans.latest_staged(decoded)
             staging_table(self.spark, self.staging_root).upsert(latest)
-            classified = order_plans.classify_orders(decoded, self.load_documents()).persist()
-            try:
+            # Once the keys are counted Spark knows their size, and only shuffles all documents to join them if it must.
+            with (stored(order_plans.referenced_keys(decoded)),
+                  stored(order_plans.classify_orders(decoded, self.load_documents())) as classified):
                 if self.on_error == "fail":
                     bad = classified.where("outcome = 'rejected'").select("partition", "offset", "reason").first()
                     if bad is not None:
@@ -76,8 +77,6 @@ class OrderService:
                     order_plans.enriched_orders(classified).write.mode("overwrite").parquet(f"{self.enriched}/batch={tag}")
                 order_plans.rejected_orders(classified).write.mode("overwrite").parquet(f"{self.rejects}/batch={tag}")
                 order_plans.order_outcomes(classified).write.mode("overwrite").parquet(f"{self.outcomes}/batch={tag}")
-            finally:
-                classified.unpersist()
 
     def writer(self, records: DataFrame, checkpoint: str):
         # The stream runs in a copy of the session. Only if both parse alike does Spark find persisted rows again.
