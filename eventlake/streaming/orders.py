@@ -66,8 +66,11 @@ class OrderService:
             latest = order_plans.latest_staged(decoded)
             staging_table(self.spark, self.staging_root).upsert(latest)
             # Once the keys are counted Spark knows their size, and only shuffles all documents to join them if it must.
-            with (stored(order_plans.referenced_keys(decoded)),
-                  stored(order_plans.classify_orders(decoded, self.load_documents())) as classified):
+            # Both lookups find the stored documents again, so all documents are read once.
+            documents = self.load_documents()
+            with (stored(order_plans.referenced_keys(decoded)) as keys,
+                  stored(order_plans.needed_documents(keys, documents)),
+                  stored(order_plans.classify_orders(decoded, documents)) as classified):
                 if self.on_error == "fail":
                     bad = classified.where("outcome = 'rejected'").select("partition", "offset", "reason").first()
                     if bad is not None:

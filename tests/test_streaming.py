@@ -180,22 +180,24 @@ def test_order_service_stores_decoded_records_before_it_uses_them(spark, scratch
     assert whole == [True]
 
 
-def test_order_service_counts_the_document_keys_before_it_joins_them(spark, scratch, monkeypatch):
+def test_order_service_counts_the_document_keys_and_joins_them_once(spark, scratch, monkeypatch):
     first, _ = _order_values()
     src, base = os.path.join(scratch, "topic"), os.path.join(scratch, "svc")
     _record_file(spark, src, first, 0, 1_700_000_000)
     docs = spark.createDataFrame([("u1", '{"name":"U","login":"u"}')], "key STRING, value STRING")
-    classify, plans = orders.classify_orders, []
+    needed, plans = orders.needed_documents, []
 
-    def planned(decoded, documents):
-        classified = classify(decoded, documents)
-        plans.append(classified._jdf.queryExecution().withCachedData().toString())
-        return classified
+    def planned(keys, documents):
+        found = needed(keys, documents)
+        plans.append(found._jdf.queryExecution().withCachedData().toString())
+        return found
 
-    monkeypatch.setattr(orders, "classify_orders", planned)
+    monkeypatch.setattr(orders, "needed_documents", planned)
     order_stream.OrderService(spark, f"{base}/staging", lambda: docs, f"{base}/published", f"{base}/rejects",
                               f"{base}/outcomes").run(record_file_stream(spark, src, 1), f"{base}/ck")
-    assert len(plans) == 1 and plans[0].count("InMemoryRelation [key#") == 2
+    join, again = plans
+    assert "LeftSemi" in join.splitlines()[1] and "InMemoryRelation [key#" in join
+    assert again.startswith("InMemoryRelation [key#")
 
 
 def test_order_service_can_stop_on_the_first_reject(spark, scratch):
